@@ -389,3 +389,8 @@ def merge_visitor_day_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from loglens.operators.visitors import merge_day_sets
 
     return merge_day_sets(read_visitor_days(spark, tables_dir))
+
+
+def top_referers_from_raw(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` referers with most hits over usable raw access lines."""
+    return referers.top_referers(referers.referer_counts(_kept(spark, tables_dir)), n)
