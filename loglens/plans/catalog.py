@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import safe_ratio
-from loglens.operators import cleaning, geo, quality, referers, retention, traffic
+from loglens.operators import actions, cleaning, geo, quality, referers, retention, traffic
 from loglens.operators.joins import broadcast_if_small
 from loglens.sources.access import parse_clean_access, parse_raw_access
+from loglens.sources.actions import parse_action_log
 from loglens.sources.geo import geo_table
 from loglens.sources.saved import parse_referer_counts, parse_visitor_days
 from loglens.sources.writers import render_clean_lines
@@ -394,3 +395,58 @@ def merge_visitor_day_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_referers_from_raw(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` referers with most hits over usable raw access lines."""
     return referers.top_referers(referers.referer_counts(_kept(spark, tables_dir)), n)
+
+
+# ---------------------------------------------------------------- user actions
+
+
+def read_action_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User action head and tail lines with decoded JSON parameters."""
+    return parse_action_log(TableFolder(spark, tables_dir).lines("action_log"))
+
+
+def action_totals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and action type: started actions, users, coins and money."""
+    return actions.action_totals_by_day(read_action_log(spark, tables_dir))
+
+
+def match_action_head_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each action's start and completion paired by action id."""
+    return actions.match_head_tail(read_action_log(spark, tables_dir)).drop("head_day")
+
+
+def action_completion_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per head day and action type: finished well, failed or never finished."""
+    return actions.completion_by_type(actions.match_head_tail(read_action_log(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- state and backfill
+
+
+def upsert_visitor_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored day sets (merged saved runs) brought up to date with the clean log files."""
+    from loglens.operators.visitors import upsert_day_sets
+
+    stored = merge_visitor_day_sets(spark, tables_dir).select("mid", "user_id", "active_dates")
+    return upsert_day_sets(stored, visitor_days_stage(spark, tables_dir))
+
+
+def merge_geo_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact-IP table after applying dated update files to the base files."""
+    from loglens.plans.state import merge_geo_updates as merged_table
+
+    return merged_table(TableFolder(spark, tables_dir).lines("geo_lines"))
+
+
+def resume_clean_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every log day one day at a time into a fresh resumable output.
+
+    The output goes to a new folder under the session's checkpoint folder;
+    the published days are read back.
+    """
+    from loglens.plans.backfill import backfill_clean
+    from loglens.session import scratch_folder
+
+    t = TableFolder(spark, tables_dir)
+    out = backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), scratch_folder(spark, "backfill"))
+    return out if out is not None else _clean(spark, tables_dir).limit(0)

@@ -696,3 +696,141 @@ REFERENCE_SQL = {
     "geo_coverage_by_day": GEO_COVERAGE_BY_DAY_SQL,
     "clean_access_logs_by_range": CLEAN_ACCESS_LOGS_BY_RANGE_SQL,
 }
+
+# User action lines of 7+ fields with kind, day and decoded parameters.
+ACTION_CTE = f"""
+act_fields AS (
+    SELECT path, line_no, string_split(rtrim(line, {TAB}), {TAB}) AS f,
+        CASE WHEN line = '' THEN 1 WHEN rtrim(line, {TAB}) = '' THEN 0
+             ELSE len(string_split(rtrim(line, {TAB}), {TAB})) END AS n
+    FROM action_log
+),
+act AS (
+    SELECT path, line_no,
+        nullif(regexp_extract(path, '/ugc/(head|tail)/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1), '') AS kind,
+        CAST(try_strptime(regexp_extract(path, '/ugc/(head|tail)/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 2), '%Y/%m/%d')
+             AS DATE) AS log_date,
+        f[1] AS app_id, f[2] AS ip, f[3] AS mid, f[4] AS seid, f[5] AS user_id,
+        CASE WHEN trim(f[6]) LIKE '{{%}}' AND json_valid(trim(f[6])) AND json_type(trim(f[6])) = 'OBJECT'
+             THEN TRY_CAST(CAST(trim(f[6]) AS JSON) AS MAP(VARCHAR, VARCHAR)) END AS param,
+        CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS time_ms
+    FROM act_fields WHERE n >= 7
+),
+act_typed AS (
+    SELECT *, param['ugctype'] AS ugctype FROM act
+)"""
+
+READ_ACTION_LOG_SQL = (
+    _with(ACTION_CTE)
+    + """
+SELECT path, line_no, kind, log_date, app_id, ip, mid, seid, user_id, param, ugctype, time_ms FROM act_typed"""
+)
+
+ACTION_TOTALS_BY_DAY_SQL = (
+    _with(ACTION_CTE)
+    + """
+, heads AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seid ORDER BY path, line_no) AS rn
+        FROM act_typed WHERE kind = 'head' AND ugctype IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT log_date, ugctype, count(*) AS actions, count(DISTINCT user_id) FILTER (WHERE user_id <> '0') AS users,
+    CAST(coalesce(sum(CASE WHEN regexp_full_match(param['coin'], '[+-]?[0-9]+') THEN TRY_CAST(param['coin'] AS BIGINT) END), 0)
+         AS BIGINT) AS coin_total,
+    CAST(coalesce(sum(CASE WHEN regexp_full_match(param['rmb'], '[+-]?[0-9]+') THEN TRY_CAST(param['rmb'] AS BIGINT) END), 0)
+         AS BIGINT) AS rmb_total
+FROM heads GROUP BY log_date, ugctype"""
+)
+
+ACTION_MATCH_CTE = """
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY seid, kind ORDER BY path, line_no) AS rn
+    FROM act_typed WHERE kind IN ('head', 'tail')
+),
+matched AS (
+    SELECT s.seid,
+        coalesce(CASE WHEN h.seid IS NOT NULL THEN h.ugctype END, CASE WHEN h.seid IS NULL THEN t.ugctype END) AS ugctype,
+        (SELECT min(time_ms) FROM act_typed x WHERE x.seid = s.seid AND x.kind = 'head') AS head_time,
+        (SELECT min(time_ms) FROM act_typed x WHERE x.seid = s.seid AND x.kind = 'tail') AS tail_time,
+        CASE WHEN h.seid IS NOT NULL AND t.seid IS NOT NULL THEN 'complete'
+             WHEN h.seid IS NOT NULL THEN 'no_tail' ELSE 'no_head' END AS state,
+        t.param['result'] AS result,
+        h.log_date AS head_day
+    FROM (SELECT DISTINCT seid FROM act_typed WHERE kind IN ('head', 'tail')) s
+    LEFT JOIN ranked h ON h.seid = s.seid AND h.kind = 'head' AND h.rn = 1
+    LEFT JOIN ranked t ON t.seid = s.seid AND t.kind = 'tail' AND t.rn = 1
+)"""
+
+MATCH_ACTION_HEAD_TAIL_SQL = (
+    _with(ACTION_CTE, ACTION_MATCH_CTE)
+    + """
+SELECT seid, ugctype, head_time, tail_time, tail_time - head_time AS duration_ms, state, result FROM matched"""
+)
+
+ACTION_COMPLETION_BY_TYPE_SQL = (
+    _with(ACTION_CTE, ACTION_MATCH_CTE)
+    + """
+SELECT head_day AS log_date, ugctype, count(*) AS started,
+    count(*) FILTER (WHERE result = 'ok') AS succeeded,
+    count(*) FILTER (WHERE result = 'fail') AS failed,
+    count(*) FILTER (WHERE state = 'no_tail') AS unfinished,
+    count(*) FILTER (WHERE NOT (coalesce(result, '') IN ('ok', 'fail')) AND state <> 'no_tail') AS other,
+    CAST(count(*) FILTER (WHERE result = 'ok') AS DOUBLE) / count(*) AS completion_rate
+FROM matched WHERE state <> 'no_head' GROUP BY head_day, ugctype"""
+)
+
+UPSERT_VISITOR_DAYS_SQL = (
+    _with(CLEAN_LOG_CTE, VISITOR_DAY_CTE)
+    + """
+, stored AS (SELECT DISTINCT mid, user_id, d FROM vd_dates),
+fresh AS (SELECT DISTINCT mid, user_id, log_date AS d FROM saved_clean),
+keys AS (SELECT DISTINCT mid, user_id FROM stored)
+SELECT u.mid, u.user_id, list_sort(list(DISTINCT u.d)) AS active_dates,
+       bool_and(k.mid IS NULL) AS is_new
+FROM (SELECT * FROM stored UNION ALL SELECT * FROM fresh) u
+LEFT JOIN keys k ON u.mid = k.mid AND u.user_id = k.user_id
+GROUP BY u.mid, u.user_id"""
+)
+
+MERGE_GEO_UPDATES_SQL = f"""
+WITH g AS (
+    SELECT path, line_no, string_split(rtrim(line, {TAB}), {TAB}) AS f FROM geo_lines
+    WHERE line <> '' AND rtrim(line, {TAB}) <> ''
+),
+ev AS (
+    SELECT f[1] AS ip, f[2] AS province, f[3] AS city, path, line_no,
+        CASE WHEN contains(path, '/geo/base/') THEN 0 ELSE 1 END AS stage,
+        CASE WHEN contains(path, '/geo/updates/') THEN
+            CAST(try_strptime(regexp_extract(path, '/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d') AS DATE) END AS file_date
+    FROM g WHERE len(f) = 3 AND (contains(path, '/geo/base/') OR contains(path, '/geo/updates/'))
+),
+base AS (
+    SELECT ip, province, city, 0 AS stage, CAST(NULL AS DATE) AS file_date, '' AS path, CAST(0 AS BIGINT) AS line_no
+    FROM (SELECT *, row_number() OVER (PARTITION BY ip ORDER BY path DESC, line_no DESC) AS rn FROM ev WHERE stage = 0)
+    WHERE rn = 1
+),
+seq AS (
+    SELECT *, lag(province) OVER w AS p_prov, lag(city) OVER w AS p_city,
+              row_number() OVER w AS pos, count(*) OVER (PARTITION BY ip) AS total
+    FROM (SELECT ip, province, city, stage, file_date, path, line_no FROM base
+          UNION ALL SELECT ip, province, city, stage, file_date, path, line_no FROM ev WHERE stage = 1)
+    WINDOW w AS (PARTITION BY ip ORDER BY stage, file_date, path, line_no)
+)
+SELECT ip,
+    max(province) FILTER (WHERE pos = total) AS province,
+    max(city) FILTER (WHERE pos = total) AS city,
+    max(file_date) FILTER (WHERE stage = 1 AND (p_prov IS NULL OR p_prov <> province OR p_city <> city)) AS updated_on
+FROM seq GROUP BY ip"""
+
+REFERENCE_SQL.update(
+    {
+        "read_action_log": READ_ACTION_LOG_SQL,
+        "action_totals_by_day": ACTION_TOTALS_BY_DAY_SQL,
+        "match_action_head_tail": MATCH_ACTION_HEAD_TAIL_SQL,
+        "action_completion_by_type": ACTION_COMPLETION_BY_TYPE_SQL,
+        "upsert_visitor_days": UPSERT_VISITOR_DAYS_SQL,
+        "merge_geo_updates": MERGE_GEO_UPDATES_SQL,
+        "resume_clean_backfill": CLEAN_ACCESS_LOGS_SQL,
+    }
+)
