@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import safe_ratio
-from loglens.operators import actions, cleaning, geo, quality, referers, retention, traffic
+from loglens.operators import actions, approx, cleaning, geo, graph, quality, referers, retention, traffic
 from loglens.operators.joins import broadcast_if_small
 from loglens.sources.access import parse_clean_access, parse_raw_access
 from loglens.sources.actions import parse_action_log
@@ -450,3 +450,76 @@ def resume_clean_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableFolder(spark, tables_dir)
     out = backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), scratch_folder(spark, "backfill"))
     return out if out is not None else _clean(spark, tables_dir).limit(0)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_daily_active_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct visitors per log day (HyperLogLog++, 1% standard error)."""
+    return approx.approx_daily_visitors(_kept(spark, tables_dir))
+
+
+def approx_distinct_addresses_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct client addresses per log day."""
+    return approx.approx_daily_addresses(_kept(spark, tables_dir))
+
+
+def approx_heavy_referers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Referers carrying at least 1% of all hits, found with bounded memory per task."""
+    return approx.approx_heavy_referers(_kept(spark, tables_dir), 0.01)
+
+
+def approx_visitor_hits_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: visitors and approximate median, p90 and p99 of hits per visitor."""
+    return approx.visitor_hits_quantiles(_kept(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- graphs
+
+
+def visitor_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices linked transitively through shared logged accounts."""
+    return graph.identity_groups(_kept(spark, tables_dir))
+
+
+def page_rank_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of pages over observed referer-to-target moves."""
+    return graph.page_rank(graph.page_links(_clean_without_place(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- learned scores
+
+# Training and scoring periods of the next-day return model.
+RETURN_TRAIN_UNTIL = dt.date(2024, 3, 20)
+RETURN_SCORE_FROM = dt.date(2024, 3, 21)
+RETURN_SCORE_UNTIL = dt.date(2024, 3, 27)
+
+
+def bot_device_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Automated-traffic score of every device, learned from reviewed devices.
+
+    The fitted model and its cross-validated AUC are saved in a new folder
+    under the session's checkpoint folder.
+    """
+    from loglens.operators.models import train_bot_classifier
+    from loglens.session import scratch_folder
+
+    labels = TableFolder(spark, tables_dir).table("device_labels")
+    scores, _ = train_bot_classifier(_kept(spark, tables_dir), labels, scratch_folder(spark, "bot-model"))
+    return scores
+
+
+def next_day_return_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that a visitor active on a scored day comes back the next day."""
+    from loglens.operators.models import train_return_model
+    from loglens.session import scratch_folder
+
+    scores, _ = train_return_model(
+        _kept(spark, tables_dir),
+        RETURN_TRAIN_UNTIL,
+        RETURN_SCORE_FROM,
+        RETURN_SCORE_UNTIL,
+        scratch_folder(spark, "return-model"),
+    )
+    return scores
