@@ -172,14 +172,24 @@ def geo_updates_job(
 ) -> DataFrame:
     """Apply location files to the stored exact-IP table and commit the result.
 
-    Without a stored state, the base files of the inputs start it.
+    Without a stored state, the base files of the inputs start it.  Update
+    files already applied (recorded by path beside the table) are skipped, so
+    applying a file again, even after newer ones, changes nothing.
     """
+    table_root = os.path.join(state_root, "table")
+    applied_root = os.path.join(state_root, "applied")
     lines = read_lines(spark, expand_inputs(geo_inputs), fmt)
-    stored = read_state(spark, state_root)
+    events = _geo_events(lines)
+    stored = read_state(spark, table_root)
+    applied = read_state(spark, applied_root)
+    updates = events.filter(F.col("stage") == 1)
+    if applied is not None:
+        updates = updates.join(applied, "path", "left_anti")
     if stored is None:
         merged = merge_geo_updates(lines)
     else:
-        updates = _geo_events(lines).filter(F.col("stage") == 1)
         merged = apply_geo_updates(stored, updates)
-    commit_state(spark, merged, state_root)
-    return read_state(spark, state_root)
+    commit_state(spark, merged, table_root)
+    new_paths = updates.select("path").distinct()
+    commit_state(spark, new_paths if applied is None else applied.unionByName(new_paths).distinct(), applied_root)
+    return read_state(spark, table_root)
