@@ -99,7 +99,7 @@ def _version_after(ua: Column, marker: str) -> Column:
     """Text after the first ``marker`` up to the next space or the end.
 
     Without the marker the text starts at the marker's length + 1, which is
-    what the original parser did when a name came without a slash.
+    how the rule treats a browser name written without a slash.
     """
     start = F.instr(ua, marker) + F.lit(len(marker))
     tail = F.substr(ua, start)

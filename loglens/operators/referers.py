@@ -31,7 +31,7 @@ def top_referers(counts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_referers_legacy(counts: DataFrame, n: int = 10) -> DataFrame:
-    """The ranking as the original job computed it.
+    """The legacy ranking kept for compatibility with older reports.
 
     Counts are compared as decimal text (so 9 outranks 61) and each distinct
     count keeps only its smallest referer.

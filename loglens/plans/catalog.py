@@ -173,7 +173,7 @@ def top_referer_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 
 
 def top_referer_job_legacy(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The referer ranking as the original code computed it (counts as text)."""
+    """The legacy referer ranking: counts compared as text, one referer per count."""
     return referers.top_referers_legacy(referers.referer_counts(_clean_log(spark, tables_dir)), n)
 
 
