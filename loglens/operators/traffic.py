@@ -80,14 +80,26 @@ def top_targets(clean: DataFrame, n: int = 10) -> DataFrame:
     return counts.orderBy(F.desc("hits"), F.asc("http_request")).limit(max(n, 0))
 
 
+def _per_visitor(df: DataFrame, keys: list, **sums: F.Column) -> DataFrame:
+    """Pre-aggregate lines to one row per group key and visitor.
+
+    Reports with several distinct counts make Spark expand every input row
+    once per distinct aggregate; counting per visitor first (with partial
+    aggregation) leaves that expansion to the much smaller visitor table.
+    """
+    aggs = [F.count(F.lit(1)).alias("hits")] + [F.count_if(c).alias(n) for n, c in sums.items()]
+    return df.groupBy(*keys, "mid", "user_id").agg(*aggs)
+
+
 def daily_traffic_summary(clean: DataFrame) -> DataFrame:
     """Per day and app: hits, visitors, devices, accounts and error hits."""
-    return clean.groupBy("log_date", "app_id").agg(
-        _hits(),
-        _visitors(),
+    per = _per_visitor(clean, ["log_date", "app_id"], error_hits=F.col("status").between(400, 599))
+    return per.groupBy("log_date", "app_id").agg(
+        F.sum("hits").alias("hits"),
+        F.count(F.lit(1)).alias("visitors"),
         F.count_distinct("mid").alias("devices"),
         F.count_distinct(F.when(F.col("user_id") != "0", F.col("user_id"))).alias("accounts"),
-        F.count_if(F.col("status").between(400, 599)).alias("error_hits"),
+        F.sum("error_hits").alias("error_hits"),
     )
 
 
@@ -120,7 +132,10 @@ def platform_share_by_day(kept: DataFrame) -> DataFrame:
 
 
 def province_city_traffic(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("province", "city").agg(_hits(), _visitors(), F.count_distinct("mid").alias("devices"))
+    per = _per_visitor(clean, ["province", "city"])
+    return per.groupBy("province", "city").agg(
+        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("visitors"), F.count_distinct("mid").alias("devices")
+    )
 
 
 def hourly_traffic_profile(clean: DataFrame) -> DataFrame:
@@ -143,21 +158,28 @@ def error_rate_by_target(clean: DataFrame) -> DataFrame:
 
 
 def account_devices(kept: DataFrame) -> DataFrame:
-    """Per logged account: devices, addresses, hits, first and last day."""
-    return kept.filter(F.col("user_id") != "0").groupBy("user_id").agg(
+    """Per logged account: devices, addresses, hits, first and last day.
+
+    Lines are first reduced to one row per account, device and address.
+    """
+    per = kept.filter(F.col("user_id") != "0").groupBy("user_id", "mid", "ip").agg(
+        F.count(F.lit(1)).alias("hits"), F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date")
+    )
+    return per.groupBy("user_id").agg(
         F.count_distinct("mid").alias("devices"),
         F.count_distinct("ip").alias("addresses"),
-        _hits(),
-        F.min("log_date").alias("first_date"),
-        F.max("log_date").alias("last_date"),
+        F.sum("hits").alias("hits"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
 def shared_address_devices(kept: DataFrame) -> DataFrame:
     """Addresses (port removed) used by two or more devices."""
-    agg = kept.groupBy(address_part("ip").alias("ip")).agg(
+    per = _per_visitor(kept.withColumn("address", address_part("ip")), ["address"])
+    agg = per.groupBy(F.col("address").alias("ip")).agg(
         F.count_distinct("mid").alias("devices"),
         F.count_distinct(F.when(F.col("user_id") != "0", F.col("user_id"))).alias("accounts"),
-        _hits(),
+        F.sum("hits").alias("hits"),
     )
     return agg.filter(F.col("devices") >= 2)
