@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import as_col
 
-# An integer written with an optional sign and ASCII digits only: no
-# spaces, no decimal point, no exponent.  ``\A`` and ``\z`` anchor at the
-# very ends of the text; ``$`` would also accept a trailing ``\r``.
-STRICT_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-
 # The day of a file is the yyyy/MM/dd that follows ``access/`` in its path.
 PATH_DAY_PATTERN = r"access/([0-9]{4}/[0-9]{2}/[0-9]{2})"
 
@@ -29,25 +24,38 @@ def trailing_tabs_removed(line: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    """Fields of a line, trailing empty fields dropped (inner ones kept)."""
-    return F.split(trailing_tabs_removed(line), "\t", -1)
+    """The tab-separated fields of a line, as split by Spark (trailing empties kept).
+
+    Field ``i`` equals the writers' field ``i`` whenever
+    ``field_count(line) > i``; readers filter on the count, or guard with
+    :func:`field_at`, before reading a field.  Splitting the raw line avoids
+    trimming every line, which costs as much as the split itself.
+    """
+    return F.split(as_col(line), "\t", -1)
 
 
 def field_count(line: Column | str) -> Column:
     """Number of fields the way the log writers count them.
 
-    The empty line is one (empty) field; a line made only of tabs has none.
+    Trailing empty fields are dropped, the empty line is one (empty) field
+    and a line made only of tabs has none.  Only lines ending in a tab need
+    the trailing tabs trimmed; all others count the raw split.
     """
     line = as_col(line)
     trimmed = trailing_tabs_removed(line)
     return (
         F.when(line == "", F.lit(1))
-        .when(trimmed == "", F.lit(0))
-        .otherwise(F.size(F.split(trimmed, "\t", -1)))
+        .when(line.endswith("\t"), F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, "\t", -1))))
+        .otherwise(F.size(split_fields(line)))
         .cast("int")
     )
 
 
+def field_at(fields: Column | str, index: int, count: Column | str) -> Column:
+    """Field ``index`` of a split line, NULL when the line has ``count <= index`` fields."""
+    return F.when(as_col(count) > index, F.get(as_col(fields), index))
+
+
 def field(fields: Column | str, index: int) -> Column:
     """Field ``index`` (0-based) of a split line, NULL when the line is shorter."""
     return F.get(as_col(fields), index)
@@ -56,10 +64,16 @@ def field(fields: Column | str, index: int) -> Column:
 def strict_int(text: Column | str, type_name: str = "int") -> Column:
     """Parse text that is exactly an optionally signed ASCII integer.
 
-    Anything else (spaces, ``1.5``, ``2e2``, overflow) gives NULL.
+    Anything else (spaces, ``1.5``, ``2e2``, other digits, overflow) gives
+    NULL.  The check strips one leading sign and requires the rest to be
+    non-empty and made only of ASCII digits, with character functions rather
+    than a regular expression, since it runs on several fields of every line.
     """
     text = as_col(text)
-    return F.when(text.rlike(STRICT_INTEGER_PATTERN), text.try_cast(type_name))
+    signed = text.startswith("+") | text.startswith("-")
+    body = F.when(signed, F.substr(text, F.lit(2))).otherwise(text)
+    is_integer = (F.length(body) > 0) & (F.translate(body, "0123456789", "") == "")
+    return F.when(is_integer, text.try_cast(type_name))
 
 
 def path_day(path: Column | str) -> Column:

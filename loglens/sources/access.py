@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions.text import field, field_count, path_day, path_day_or_fail, split_fields, strict_int
+from loglens.functions.text import field, field_at, field_count, path_day, path_day_or_fail, split_fields, strict_int
 from loglens.schemas import CLEAN_FIELDS, RAW_FIELDS
 
 RAW_MIN_FIELDS = 10
@@ -27,9 +27,10 @@ def parse_raw_access(lines: DataFrame) -> DataFrame:
     fields past the tenth are ignored.  Text is kept exactly as written.
     """
     fields = split_fields("line")
-    cols = [field(fields, i).alias(name) for i, name in enumerate(RAW_FIELDS)]
+    count = field_count("line")
+    cols = [field_at(fields, i, count).alias(name) for i, name in enumerate(RAW_FIELDS)]
     extra = [c for c in lines.columns if c not in ("path", "line_no", "line")]
-    return lines.select("path", "line_no", *extra, field_count("line").alias("field_count"), *cols)
+    return lines.select("path", "line_no", *extra, count.alias("field_count"), *cols)
 
 
 def with_path_date(df: DataFrame, column: str = "log_date", strict: bool = False) -> DataFrame:

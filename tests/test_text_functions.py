@@ -19,16 +19,24 @@ def _one(spark, expr, value, schema="v string"):
     [
         ("", 1, [""]),
         ("a\tb\t\t", 2, ["a", "b"]),
-        ("\t\t", 0, None),
+        ("\t\t", 0, []),
         ("a\t\tb", 3, ["a", "", "b"]),
         ('a\t"b\tc', 3, ["a", '"b', "c"]),
         ("a\tb\t\r", 3, ["a", "b", "\r"]),
     ],
 )
-def test_split_drops_trailing_empty_fields(spark, line, count, fields):
+def test_field_count_drops_trailing_empty_fields(spark, line, count, fields):
     assert _one(spark, field_count("v"), line) == count
-    if fields is not None:
-        assert _one(spark, split_fields("v"), line) == fields
+    assert _one(spark, split_fields("v"), line)[:count] == fields
+
+
+def test_raw_fields_beyond_the_count_are_null(spark):
+    from loglens.sources.access import parse_raw_access
+
+    lines = spark.createDataFrame([("/access/2024/03/01/a", 1, "1000\t1.2.3.4\t\t")], "path string, line_no long, line string")
+    row = parse_raw_access(lines).first()
+    assert row.field_count == 2
+    assert (row.app_id, row.ip, row.mid, row.time) == ("1000", "1.2.3.4", None, None)
 
 
 @pytest.mark.parametrize(
