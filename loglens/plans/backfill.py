@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -19,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import storage
-from loglens.functions.text import path_day
 from loglens.operators import cleaning
 from loglens.session import checkpoint_root
 from loglens.sources.geo import geo_table
-from loglens.sources.lines import expand_inputs, read_lines
+from loglens.sources.lines import expand_inputs, read_lines, read_text_lines
 
 DONE = "_done"
 DAYS = "days"
@@ -47,14 +47,33 @@ def read_backfill(spark: SparkSession, output: str) -> DataFrame | None:
     return spark.read.parquet(*folders) if folders else None
 
 
-def days_present(lines: DataFrame, first_day: dt.date | None, last_day: dt.date | None) -> list[dt.date]:
-    """Distinct file days in the input within the range (a list of at most a few thousand dates)."""
-    days = lines.select(path_day("path").alias("d")).filter(F.col("d").isNotNull()).distinct()
-    if first_day is not None:
-        days = days.filter(F.col("d") >= F.lit(first_day))
-    if last_day is not None:
-        days = days.filter(F.col("d") <= F.lit(last_day))
-    return sorted(r["d"] for r in days.collect())
+def _file_day(path: str) -> dt.date | None:
+    m = re.search(r"access/([0-9]{4})/([0-9]{2})/([0-9]{2})/", path)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+    except ValueError:
+        return None
+
+
+def files_by_day(lines: DataFrame, fmt: str, raw_paths: list[str], spark: SparkSession) -> dict[dt.date, list[str]]:
+    """The log files of each day: file names only, never their contents.
+
+    Text inputs are listed from the file index without reading data.  For
+    line tables the distinct ``path`` values are read (one dictionary-encoded
+    column); their number is the number of log files, not of lines.
+    """
+    if fmt == "text":
+        names = spark.read.option("recursiveFileLookup", "true").text(raw_paths).inputFiles()
+    else:
+        names = [r["path"] for r in lines.select("path").distinct().collect()]
+    out: dict[dt.date, list[str]] = {}
+    for name in names:
+        day = _file_day(name)
+        if day is not None:
+            out.setdefault(day, []).append(name)
+    return out
 
 
 def backfill_clean(
@@ -66,25 +85,35 @@ def backfill_clean(
     last_day: dt.date | None = None,
     fmt: str = "parquet",
     after_day: Callable[[dt.date], None] | None = None,
+    geo_fmt: str | None = None,
 ) -> DataFrame | None:
     """Clean the days from ``first_day`` to ``last_day`` one at a time, resumably.
 
-    ``after_day`` is called after each day is published (for progress
-    reporting; raising from it stops the run like a crash would).
+    Each day reads only its own files: text inputs open just that day's
+    files, and line tables filter on that day's file paths, a filter Parquet
+    applies to row-group statistics.  ``after_day`` is called after each day
+    is published (for progress reporting; raising from it stops the run like
+    a crash would).  ``geo_fmt`` is the format of the location files when it
+    differs from the logs'.
     """
     raw_paths = expand_inputs(raw_inputs)
     storage.refuse_output_over_inputs(spark, output, raw_paths + expand_inputs(geo_inputs))
     lines = read_lines(spark, raw_paths, fmt)
     checkpoint_root(spark)
-    geo = geo_table(read_lines(spark, geo_inputs, fmt)).checkpoint(eager=True)
+    geo = geo_table(read_lines(spark, geo_inputs, geo_fmt or fmt)).checkpoint(eager=True)
     done = published_days(spark, output)
-    for day in days_present(lines, first_day, last_day):
+    by_day = files_by_day(lines, fmt, raw_paths, spark)
+    for day in sorted(by_day):
+        if (first_day is not None and day < first_day) or (last_day is not None and day > last_day):
+            continue
         key = day.isoformat()
         if key in done:
             continue
         folder = f"attempt-{uuid.uuid4().hex[:12]}"
-        marker = f"access/{day:%Y/%m/%d}/"
-        day_lines = lines.filter(F.col("path").contains(marker)).filter(path_day("path") == F.lit(day))
+        if fmt == "text":
+            day_lines = read_text_lines(spark, by_day[day])
+        else:
+            day_lines = lines.filter(F.col("path").isin(by_day[day]))
         clean = cleaning.clean_records(cleaning.kept_access_lines(day_lines, strict_day=True), geo)
         clean.write.parquet(os.path.join(output, DAYS, key, folder))
         storage.write_marker(spark, os.path.join(output, DONE, key), folder)

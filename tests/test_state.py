@@ -80,3 +80,19 @@ def test_geo_updates_applied_twice_change_nothing(spark, tables_odd, tmp_path):
     old_path = str(tmp_path / "old.parquet")
     lines.filter(F.col("path") == oldest).write.parquet(old_path)
     assert {tuple(r) for r in geo_updates_job(spark, root, old_path).collect()} == expected
+
+
+def test_backfill_of_text_files_reads_each_day(spark, tables_small, tmp_path):
+    raw = TableFolder(spark, tables_small).lines("access_log")
+    day_paths = sorted(r.path for r in raw.select("path").distinct().collect())[:3]
+    root = tmp_path / "logs"
+    for p in day_paths:
+        rows = sorted((r.line_no, r.line) for r in raw.filter(F.col("path") == p).dropDuplicates(["line_no"]).collect())
+        target = root / p.lstrip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("".join(line + "\n" for _, line in rows), encoding="utf-8")
+    geo_path = TableFolder(spark, tables_small).path("geo_lines")
+    out = backfill_clean(spark, str(root), geo_path, str(tmp_path / "b"), fmt="text", geo_fmt="parquet")
+    want = catalog.clean_access_logs(spark, tables_small).filter(F.col("path").isin(day_paths)).dropDuplicates(["path", "line_no"])
+    cols = ["log_date", "app_id", "province", "city", "mid", "user_id", "status", "http_request", "timestamp_ms"]
+    assert Counter(tuple(r) for r in out.select(*cols).collect()) == Counter(tuple(r) for r in want.select(*cols).collect())
