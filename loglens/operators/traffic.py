@@ -32,11 +32,15 @@ def _visitors() -> F.Column:
 MAX_EPOCH_MS = 253402300799999
 
 
+def event_instant(ms_col: str = "timestamp_ms") -> F.Column:
+    """The instant of epoch milliseconds; NULL outside the timestamp range."""
+    ms = F.col(ms_col)
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
+
+
 def _local_time(ms_col: str = "timestamp_ms") -> F.Column:
     """Wall-clock time in the log writers' zone for epoch milliseconds."""
-    ms = F.col(ms_col)
-    instant = F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
-    return F.from_utc_timestamp(instant, LOG_ZONE)
+    return F.from_utc_timestamp(event_instant(ms_col), LOG_ZONE)
 
 
 def event_date(ms_col: str = "timestamp_ms") -> F.Column:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.text import strict_int
 from loglens.operators import cleaning, quality, referers
-from loglens.operators.traffic import event_date
+from loglens.operators.traffic import event_date, event_instant
 from loglens.schemas import CLEAN_RECORD_COLUMNS, LOG_ZONE
 from loglens.sources.lines import LINE_SCHEMA
 from loglens.streaming.tables import BatchLog, BatchTable
@@ -155,7 +155,7 @@ def start_hourly_status_stream(
     """
     kept = cleaning.kept_access_lines(line_stream(spark, landing, files_per_batch))
     typed = cleaning.coerce_numeric_fields(kept).filter(F.col("timestamp_ms") >= 0)
-    timed = typed.withColumn("event_time", F.timestamp_millis("timestamp_ms"))
+    timed = typed.withColumn("event_time", event_instant()).filter(F.col("event_time").isNotNull())
     counts = (
         timed.withWatermark("event_time", LATENESS)
         .groupBy(F.window("event_time", "1 hour"), "status")
@@ -185,11 +185,24 @@ def start_dedupe_stream(
 ) -> StreamingQuery:
     """Pass each file position ``(path, line_no)`` once; re-delivered copies are dropped.
 
-    The seen positions live in the streaming state store (RocksDB in the
-    session defaults) and survive restarts with the checkpoint.
+    The state per path is the set of passed line numbers as merged ranges
+    (:mod:`loglens.streaming.positions`), so it grows with the number of
+    files, survives restarts with the checkpoint, and the Parquet sink
+    commits every batch once.
     """
-    lines = line_stream(spark, landing, files_per_batch).dropDuplicates(["path", "line_no"])
-    return _start(lines.writeStream.format("parquet"), checkpoint, available_now).start(output)
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from loglens.streaming import positions
+
+    lines = line_stream(spark, landing, files_per_batch)
+    passed = lines.groupBy("path").applyInPandasWithState(
+        positions.pass_new_positions,
+        positions.OUTPUT_SCHEMA,
+        positions.STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return _start(passed.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(output)
 
 
 # ---------------------------------------------------------------- next-day retention

@@ -85,3 +85,13 @@ def test_batch_table_skips_replayed_batches(spark, tmp_path):
     assert not table.commit(spark.createDataFrame([("a", 99)], "k string, n long"), 0)
     assert table.commit(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
     assert [tuple(r) for r in table.read().collect()] == [("a", 2)]
+
+
+def test_position_ranges():
+    import numpy as np
+
+    from loglens.streaming.positions import merge_ranges, runs, unseen
+
+    assert runs(np.array([1, 2, 3, 7, 8, 10])) == [(1, 3), (7, 8), (10, 10)]
+    assert merge_ranges([(5, 9), (1, 3), (4, 4), (20, 21)]) == [(1, 9), (20, 21)]
+    assert unseen(np.array([0, 1, 3, 4, 9, 10, 11]), [(1, 3), (9, 10)]).tolist() == [True, False, False, True, False, False, True]
