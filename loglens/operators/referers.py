@@ -71,3 +71,9 @@ def top_n_per_group(
     final = Window.partitionBy(*group_cols).orderBy(*order_cols)
     ranked = stage.withColumn(rank_col, F.row_number().over(final).cast("int"))
     return ranked.filter(F.col(rank_col) <= n)
+
+
+def top_referer_report(clean: DataFrame, n: int = 10, legacy: bool = False) -> DataFrame:
+    """Count referers of clean records and rank them: numeric, or the legacy text ranking."""
+    counts = referer_counts(clean)
+    return top_referers_legacy(counts, n) if legacy else top_referers(counts, n)

@@ -234,3 +234,8 @@ def next_day_retention_by_app(kept: DataFrame) -> DataFrame:
     return agg.select(
         "log_date", "app_id", "visitors", "retained", safe_ratio("retained", "visitors").alias("retention_rate")
     )
+
+
+def retention_job_report(clean: DataFrame) -> DataFrame:
+    """Visitor day sets of clean records turned into the day and day-pair report."""
+    return retention_report(visitor_days(clean))

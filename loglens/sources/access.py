@@ -7,7 +7,9 @@ with native expressions: one ``split`` per line, fields picked with ``get``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.text import field, field_at, field_count, path_day, path_day_or_fail, split_fields, strict_int
@@ -74,3 +76,17 @@ def parse_clean_access(lines: DataFrame, strict_day: bool = True) -> DataFrame:
             c = F.nullif(c, F.lit("null"))
         typed.append(c.alias(name))
     return parsed.select("path", "line_no", "log_date", *typed)
+
+
+def read_raw_access(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet") -> DataFrame:
+    """Raw access logs at ``paths`` split into the ten text fields plus ``field_count``."""
+    from loglens.sources.lines import union_inputs
+
+    return parse_raw_access(union_inputs(spark, paths, fmt))
+
+
+def read_clean_access(spark: SparkSession, paths: str | Iterable[str], fmt: str = "text") -> DataFrame:
+    """Clean 12-field log files at ``paths`` as typed records, day from the folder."""
+    from loglens.sources.lines import union_inputs
+
+    return parse_clean_access(union_inputs(spark, paths, fmt))

@@ -76,3 +76,8 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parq
     if fmt == "text":
         return read_text_lines(spark, paths)
     raise ValueError(f"unknown line format: {fmt}")
+
+
+def union_inputs(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet") -> DataFrame:
+    """UNION ALL of every input (comma-separated lists and globs allowed), as lines."""
+    return read_lines(spark, expand_inputs(paths), fmt)
