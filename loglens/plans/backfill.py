@@ -15,6 +15,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,7 @@ def backfill_clean(
     fmt: str = "parquet",
     after_day: Callable[[dt.date], None] | None = None,
     geo_fmt: str | None = None,
+    parallel_days: int = 4,
 ) -> DataFrame | None:
     """Clean the days from ``first_day`` to ``last_day`` one at a time, resumably.
 
@@ -94,7 +96,7 @@ def backfill_clean(
     applies to row-group statistics.  ``after_day`` is called after each day
     is published (for progress reporting; raising from it stops the run like
     a crash would).  ``geo_fmt`` is the format of the location files when it
-    differs from the logs'.
+    differs from the logs'; ``parallel_days`` days are cleaned at once.
     """
     raw_paths = expand_inputs(raw_inputs)
     storage.refuse_output_over_inputs(spark, output, raw_paths + expand_inputs(geo_inputs))
@@ -103,12 +105,14 @@ def backfill_clean(
     geo = geo_table(read_lines(spark, geo_inputs, geo_fmt or fmt)).checkpoint(eager=True)
     done = published_days(spark, output)
     by_day = files_by_day(lines, fmt, raw_paths, spark)
-    for day in sorted(by_day):
-        if (first_day is not None and day < first_day) or (last_day is not None and day > last_day):
-            continue
+    todo = [
+        day
+        for day in sorted(by_day)
+        if (first_day is None or day >= first_day) and (last_day is None or day <= last_day) and day.isoformat() not in done
+    ]
+
+    def clean_day(day: dt.date) -> dt.date:
         key = day.isoformat()
-        if key in done:
-            continue
         folder = f"attempt-{uuid.uuid4().hex[:12]}"
         if fmt == "text":
             day_lines = read_text_lines(spark, by_day[day])
@@ -117,6 +121,26 @@ def backfill_clean(
         clean = cleaning.clean_records(cleaning.kept_access_lines(day_lines, strict_day=True), geo)
         clean.write.parquet(os.path.join(output, DAYS, key, folder))
         storage.write_marker(spark, os.path.join(output, DONE, key), folder)
-        if after_day is not None:
-            after_day(day)
+        return day
+
+    # Days are independent and each is published on its own, so a few run
+    # at once as concurrent Spark jobs; a failure stops the run after the
+    # days in flight, each of which is either published whole or not at all.
+    if parallel_days <= 1:
+        for day in todo:
+            clean_day(day)
+            if after_day is not None:
+                after_day(day)
+        return read_backfill(spark, output)
+    with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+        pending = [pool.submit(clean_day, day) for day in todo]
+        try:
+            for fut in as_completed(pending):
+                day = fut.result()
+                if after_day is not None:
+                    after_day(day)
+        except BaseException:
+            for fut in pending:
+                fut.cancel()
+            raise
     return read_backfill(spark, output)

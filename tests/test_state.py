@@ -30,7 +30,7 @@ def test_backfill_resumes_without_losing_or_doubling(spark, tables_small, tmp_pa
             raise Stop()
 
     with pytest.raises(Stop):
-        backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), out, after_day=stop_after_two)
+        backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), out, after_day=stop_after_two, parallel_days=1)
     assert len(published_days(spark, out)) == 2
     result = backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), out)
     expected = catalog.clean_access_logs(spark, tables_small)
@@ -96,3 +96,20 @@ def test_backfill_of_text_files_reads_each_day(spark, tables_small, tmp_path):
     want = catalog.clean_access_logs(spark, tables_small).filter(F.col("path").isin(day_paths)).dropDuplicates(["path", "line_no"])
     cols = ["log_date", "app_id", "province", "city", "mid", "user_id", "status", "http_request", "timestamp_ms"]
     assert Counter(tuple(r) for r in out.select(*cols).collect()) == Counter(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_concurrent_backfill_resumes(spark, tables_small, tmp_path):
+    t = TableFolder(spark, tables_small)
+    out = str(tmp_path / "backfill")
+
+    def stop(day):
+        raise Stop()
+
+    with pytest.raises(Stop):
+        backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), out, after_day=stop, parallel_days=4)
+    assert 1 <= len(published_days(spark, out)) < 28
+    result = backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), out, parallel_days=4)
+    expected = catalog.clean_access_logs(spark, tables_small)
+    assert Counter(tuple(r) for r in result.select(*CLEAN_RECORD_COLUMNS).collect()) == Counter(
+        tuple(r) for r in expected.select(*CLEAN_RECORD_COLUMNS).collect()
+    )
