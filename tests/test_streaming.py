@@ -95,3 +95,24 @@ def test_position_ranges():
     assert runs(np.array([1, 2, 3, 7, 8, 10])) == [(1, 3), (7, 8), (10, 10)]
     assert merge_ranges([(5, 9), (1, 3), (4, 4), (20, 21)]) == [(1, 9), (20, 21)]
     assert unseen(np.array([0, 1, 3, 4, 9, 10, 11]), [(1, 3), (9, 10)]).tolist() == [True, False, False, True, False, False, True]
+
+
+def test_live_geo_stream_uses_committed_table(spark, tables_small, tmp_path):
+    t = TableFolder(spark, tables_small)
+    geo_lines = t.lines("geo_lines")
+    geo_landing = str(tmp_path / "geo-landing")
+    for p in sorted(r.path for r in geo_lines.select("path").distinct().collect()):
+        _land(spark, geo_lines, geo_landing, [p])
+    lines = t.lines("access_log")
+    landing = str(tmp_path / "landing")
+    first, second = _split_paths(lines)
+    _land(spark, lines, landing, first)
+    _land(spark, lines, landing, second)
+    geo_root, out = str(tmp_path / "geo"), str(tmp_path / "out")
+    jobs.await_all([jobs.start_geo_update_stream(spark, geo_landing, geo_root, str(tmp_path / "ck-geo"))])
+    exact = {tuple(r) for r in catalog.read_geo_table(spark, tables_small).collect()}
+    assert {(r.ip, r.province, r.city) for r in jobs.read_table(spark, geo_root).collect()} == exact
+    jobs.await_all([jobs.start_live_geo_clean_stream(spark, landing, geo_root, out, str(tmp_path / "ck-clean"))])
+    got = Counter(tuple(r) for r in jobs.read_log(spark, out).select(*CLEAN_RECORD_COLUMNS).collect())
+    want = Counter(tuple(r) for r in catalog.clean_access_logs(spark, tables_small).select(*CLEAN_RECORD_COLUMNS).collect())
+    assert got == want
