@@ -10,13 +10,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (timestamps are epoch
 # milliseconds and days are computed in explicit zones), adaptive execution
-# for runtime coalescing and skew splitting, and no web UI.
+# for runtime coalescing and skew splitting, streaming state kept in RocksDB
+# (off-heap, spilling to local disk, so per-day visitor state can outgrow
+# executor memory), and no web UI.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -16,7 +16,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.joins import broadcast_if_small
+from loglens import storage
+from loglens.operators.joins import DEFAULT_BROADCAST_ROWS
 
 LINE_COLUMNS = ["path", "line_no", "line"]
 LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -42,17 +43,40 @@ def read_line_table(spark: SparkSession, paths: str | Iterable[str]) -> DataFram
     return spark.read.parquet(*expand_inputs(paths)).select(*LINE_COLUMNS)
 
 
+def _conf_bytes(spark: SparkSession, key: str, default: int) -> int:
+    """A byte-size setting such as ``134217728``, ``128m`` or ``4MB``."""
+    text = str(spark.conf.get(key, str(default))).strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
+def _max_file_splits(spark: SparkSession, inputs: list[str], files: int) -> int:
+    """Upper bound on the file splits Spark makes: each split is at least
+    ``min(maxPartitionBytes, openCostInBytes)`` long, except one per file."""
+    smallest = min(
+        _conf_bytes(spark, "spark.sql.files.maxPartitionBytes", 128 << 20),
+        _conf_bytes(spark, "spark.sql.files.openCostInBytes", 4 << 20),
+    )
+    return files + storage.total_bytes(spark, inputs) // max(smallest, 1) + 1
+
+
 def read_text_lines(spark: SparkSession, paths: str | Iterable[str], recursive: bool = True) -> DataFrame:
     """Read text files into ``(path, line_no, line)``.
 
     Line numbers are computed without reading a file in one task: each split
     of a file is numbered locally with ``monotonically_increasing_id`` (which
     is consecutive inside a split), and the line counts of the earlier splits
-    of the same file are added from a small per-split table.  Directories are
-    read recursively so ``.../yyyy/MM/dd/`` layouts are found.
+    of the same file are added from a small per-split table.  That table has
+    one row per file split, at most files + bytes / split size, which is known
+    from the file listing; it is broadcast when that bound is small.
+    Directories are read recursively so ``.../yyyy/MM/dd/`` layouts are found.
     """
+    inputs = expand_inputs(paths)
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    raw = reader.text(expand_inputs(paths)).select(
+    text = reader.text(inputs)
+    raw = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
@@ -61,7 +85,10 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str], recursive:
     blocks = raw.groupBy("path", "block_start").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
     per_file = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(per_file), F.lit(0)))
-    numbered = raw.join(broadcast_if_small(blocks.select("path", "block_start", "first_id", "lines_before")), ["path", "block_start"])
+    blocks = blocks.select("path", "block_start", "first_id", "lines_before")
+    if _max_file_splits(spark, inputs, len(text.inputFiles())) <= DEFAULT_BROADCAST_ROWS:
+        blocks = F.broadcast(blocks)
+    numbered = raw.join(blocks, ["path", "block_start"])
     return numbered.select(
         "path",
         (F.col("row_id") - F.col("first_id") + F.col("lines_before") + 1).cast("bigint").alias("line_no"),

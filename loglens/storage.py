@@ -106,3 +106,16 @@ def refuse_output_over_inputs(spark: SparkSession, output: str, inputs: list[str
         inp = qualified(spark, raw.split("*")[0]).rstrip("/")
         if inp == out or inp.startswith(out + "/"):
             raise ValueError(f"output path {output} contains input {raw}")
+
+
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total length of the files under ``paths`` (globs allowed), from file metadata."""
+    total = 0
+    for path in paths:
+        fs, p = _path(spark, path)
+        statuses = fs.globStatus(p)
+        if statuses is None:
+            continue
+        for st in statuses:
+            total += int(fs.getContentSummary(st.getPath()).getLength())
+    return total
