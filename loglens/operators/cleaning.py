@@ -13,13 +13,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import request_target, strict_int
 from loglens.functions.useragent import browser_struct, platform_struct
-from loglens.operators.joins import broadcast_if_small
+from loglens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from loglens.schemas import CLEAN_FIELDS
 from loglens.sources.access import RAW_MIN_FIELDS, drop_short_records, parse_raw_access, with_path_date
 
-# Value a numeric field takes when it is not a strict integer.
-NUMERIC_DEFAULTS = {"login_type": ("int", 0), "status": ("int", -1), "time": ("bigint", -1)}
-
 # Placeholder written for a request that is not ``METHOD target PROTOCOL``.
 NO_REQUEST = " "
 
@@ -54,15 +51,21 @@ def classify_browser(df: DataFrame, col: str = "user_agent") -> DataFrame:
     return df.withColumn("_browser", browser_struct(col)).select("*", "_browser.*").drop("_browser")
 
 
-def enrich_geo(df: DataFrame, geo: DataFrame, ip_col: str = "ip") -> DataFrame:
+def enrich_geo(df: DataFrame, geo: DataFrame, ip_col: str = "ip", geo_rows_bound: int | None = None) -> DataFrame:
     """Left join on the exact ip text; a miss keeps the row with NULL place.
 
     ``geo`` must be unique on ``ip`` so rows are never multiplied.  It is
-    broadcast only after its size is checked; otherwise both sides shuffle
-    and adaptive execution splits hot addresses.
+    broadcast only when its size is bounded: by ``geo_rows_bound`` when the
+    caller knows one (such as the number of location lines), else by a
+    count; otherwise both sides shuffle and adaptive execution splits hot
+    addresses.
     """
     lookup = geo.select(F.col("ip").alias(ip_col), "province", "city")
-    return df.join(broadcast_if_small(lookup), ip_col, "left")
+    if geo_rows_bound is not None and geo_rows_bound <= DEFAULT_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
+    else:
+        lookup = broadcast_if_small(lookup)
+    return df.join(lookup, ip_col, "left")
 
 
 def project_clean_record(df: DataFrame) -> DataFrame:
@@ -71,11 +74,11 @@ def project_clean_record(df: DataFrame) -> DataFrame:
     return df.select(*keep, *CLEAN_FIELDS)
 
 
-def clean_records(kept: DataFrame, geo: DataFrame | None) -> DataFrame:
+def clean_records(kept: DataFrame, geo: DataFrame | None, geo_rows_bound: int | None = None) -> DataFrame:
     """Clean kept raw rows; ``geo`` None leaves province and city to the caller."""
     df = kept
     if geo is not None:
-        df = enrich_geo(df, geo)
+        df = enrich_geo(df, geo, geo_rows_bound=geo_rows_bound)
     df = coerce_numeric_fields(extract_request_target(df))
     df = classify_browser(df)
     return project_clean_record(df)

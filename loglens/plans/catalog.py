@@ -36,8 +36,13 @@ def _geo(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo_table(TableFolder(spark, tables_dir).lines("geo_lines"))
 
 
+def _geo_bound(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the location table are at most its lines (a footer-only count)."""
+    return TableFolder(spark, tables_dir).lines("geo_lines").count()
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_records(_kept(spark, tables_dir), _geo(spark, tables_dir))
+    return cleaning.clean_records(_kept(spark, tables_dir), _geo(spark, tables_dir), _geo_bound(spark, tables_dir))
 
 
 def _clean_without_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +155,7 @@ def geo_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_city_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits, visitors and devices per province and city (exact-IP place)."""
-    kept = cleaning.enrich_geo(_kept(spark, tables_dir), _geo(spark, tables_dir))
+    kept = cleaning.enrich_geo(_kept(spark, tables_dir), _geo(spark, tables_dir), geo_rows_bound=_geo_bound(spark, tables_dir))
     return traffic.province_city_traffic(kept)
 
 
