@@ -14,7 +14,7 @@ from loglens.functions.columns import safe_ratio
 from loglens.functions.text import address_part
 from loglens.functions.useragent import browser_struct, platform_struct
 from loglens.operators.referers import top_n_per_group
-from loglens.schemas import LOG_ZONE
+from loglens.schemas import LOG_ZONE, zone_offset_ms
 
 NO_REQUEST = " "
 
@@ -38,18 +38,35 @@ def event_instant(ms_col: str = "timestamp_ms") -> F.Column:
     return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
-def _local_time(ms_col: str = "timestamp_ms") -> F.Column:
-    """Wall-clock time in the log writers' zone for epoch milliseconds."""
-    return F.from_utc_timestamp(event_instant(ms_col), LOG_ZONE)
+MS_PER_DAY = 86_400_000
+MS_PER_HOUR = 3_600_000
 
 
-def event_date(ms_col: str = "timestamp_ms") -> F.Column:
-    """Calendar date of epoch milliseconds in the log writers' zone."""
-    return F.to_date(_local_time(ms_col))
+def _local_ms(ms_col: str, zone: str) -> F.Column:
+    """Epoch milliseconds shifted to wall-clock milliseconds of a fixed-offset zone."""
+    return F.col(ms_col) + F.lit(zone_offset_ms(zone))
 
 
-def event_hour(ms_col: str = "timestamp_ms") -> F.Column:
-    return F.hour(_local_time(ms_col))
+def event_date(ms_col: str = "timestamp_ms", zone: str = LOG_ZONE) -> F.Column:
+    """Calendar date of epoch milliseconds in a fixed-offset zone.
+
+    Computed arithmetically (days since the epoch of the shifted time), so
+    it does not depend on the session time zone.
+    """
+    days = F.floor(_local_ms(ms_col, zone) / F.lit(MS_PER_DAY)).cast("int")
+    return F.when(F.col(ms_col).between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.date_from_unix_date(days))
+
+
+def event_hour(ms_col: str = "timestamp_ms", zone: str = LOG_ZONE) -> F.Column:
+    """Hour 0 to 23 of epoch milliseconds in a fixed-offset zone."""
+    hour = F.floor(F.pmod(_local_ms(ms_col, zone), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
+    return F.when(F.col(ms_col).between(-MAX_EPOCH_MS, MAX_EPOCH_MS), hour)
+
+
+def day_start_instant(day: F.Column, zone: str = LOG_ZONE) -> F.Column:
+    """The instant at which a local calendar day starts in a fixed-offset zone."""
+    start_ms = F.unix_date(day).cast("bigint") * F.lit(MS_PER_DAY) - F.lit(zone_offset_ms(zone))
+    return F.timestamp_millis(start_ms)
 
 
 def distinct_agent_fields(kept: DataFrame) -> DataFrame:

@@ -44,5 +44,13 @@ CLEAN_RECORD_COLUMNS = ["path", "line_no", "log_date", *CLEAN_FIELDS]
 # User action line (head or tail log): seven fields.
 ACTION_FIELDS = ["app_id", "ip", "mid", "seid", "user_id", "param", "time"]
 
-# Local zone of the log writers; days and hours of timestamps are taken here.
+# Local zone of the log writers (a fixed offset, no daylight saving); days
+# and hours of timestamps are taken in this zone.
 LOG_ZONE = "+08:00"
+
+
+def zone_offset_ms(zone: str) -> int:
+    """Milliseconds east of UTC of a fixed offset written ``+HH:MM`` or ``-HH:MM``."""
+    sign = -1 if zone.startswith("-") else 1
+    hours, minutes = zone.lstrip("+-").split(":")
+    return sign * (int(hours) * 3600 + int(minutes) * 60) * 1000

@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.functions.text import strict_int
 from loglens.operators import cleaning, quality, referers
-from loglens.operators.traffic import event_date, event_instant
-from loglens.schemas import CLEAN_RECORD_COLUMNS, LOG_ZONE
+from loglens.operators.traffic import day_start_instant, event_date, event_instant
+from loglens.schemas import CLEAN_RECORD_COLUMNS
 from loglens.sources.lines import LINE_SCHEMA
 from loglens.streaming.tables import BatchLog, BatchTable
 
@@ -106,11 +106,6 @@ def read_table(spark: SparkSession, table: str) -> DataFrame | None:
 # ---------------------------------------------------------------- event-day visitors
 
 
-def _day_start_instant(day: F.Column) -> F.Column:
-    """The UTC instant at which a local calendar day starts."""
-    return F.to_utc_timestamp(day.cast("timestamp"), LOG_ZONE)
-
-
 def start_event_day_visitors_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
@@ -125,7 +120,7 @@ def start_event_day_visitors_stream(
     ms = F.coalesce(strict_int("time", "bigint"), F.lit(-1).cast("bigint"))
     timed = kept.withColumn("timestamp_ms", ms).filter(F.col("timestamp_ms") >= 0)
     days = timed.select(event_date().alias("event_date"), "mid", "user_id").filter(F.col("event_date").isNotNull())
-    days = days.withColumn("day_start", _day_start_instant(F.col("event_date")))
+    days = days.withColumn("day_start", day_start_instant(F.col("event_date")))
     first_seen = days.withWatermark("day_start", "3 days").dropDuplicates(["day_start", "event_date", "mid", "user_id"])
     out = BatchTable(spark, table)
 

@@ -96,3 +96,18 @@ def test_path_day_or_fail_names_the_file(spark):
 def test_null_line_fields(spark):
     df = spark.createDataFrame([(None,)], "v string")
     assert df.select(F.size(split_fields("v")).alias("n")).first()["n"] in (None, -1)
+
+
+def test_event_days_do_not_depend_on_session_zone(spark):
+    from loglens.operators.traffic import event_date, event_hour
+
+    # 2024-03-01 15:59:59.999 UTC is 23:59 local; one millisecond later is the next local day.
+    df = spark.createDataFrame([(1709308799999,), (1709308800000,), (-1,)], "timestamp_ms long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = df.select(event_date().alias("d"), event_hour().alias("h")).collect()
+            assert [(str(r.d), r.h) for r in rows] == [("2024-03-01", 23), ("2024-03-02", 0), ("1970-01-01", 7)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
