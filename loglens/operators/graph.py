@@ -2,7 +2,7 @@
 
 Both are iterative DataFrame jobs: each round is a join of the edge table
 with the current labels or ranks plus an aggregation, and the loop stops on
-a convergence test that returns one number to the driver.  Lineage is cut
+a convergence test that returns one number to the Spark driver.  Lineage is cut
 with ``checkpoint()`` into the session's checkpoint folder (every round for
 the labels, every few rounds for the ranks), so a lost executor recomputes
 at most a few rounds.

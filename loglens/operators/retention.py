@@ -194,7 +194,7 @@ def lapsed_visitors(kept: DataFrame, quiet_days: int = 7) -> DataFrame:
     """Visitors with no activity in the last ``quiet_days`` days of the input.
 
     The last day of the input is a scalar subquery, so the whole report is
-    one plan without a driver round trip.
+    one plan without a round trip to the Spark driver.
     """
     max_date = kept.select(F.max("log_date")).scalar()
     per_visitor = kept.filter(F.col("log_date").isNotNull()).groupBy(*VISITOR).agg(
