@@ -8,7 +8,7 @@ cleaning cannot use, and count every kind of defaulted field per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import field_count, path_day, request_target, strict_int
@@ -30,24 +30,38 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_sends(lines: DataFrame) -> DataFrame:
+# Lines per block when comparing each line with the one before it.
+SEND_BLOCK_LINES = 4096
+
+
+def duplicate_sends(lines: DataFrame, block_lines: int = SEND_BLOCK_LINES) -> DataFrame:
     """Non-empty lines equal byte for byte to the line just before them in the same file.
 
-    Each position is paired with the next one through an equi-join on
-    ``(path, line_no + 1)``, which spreads a long file over many tasks
-    (a window per file would sort it in one task).
+    Each file is cut into blocks of ``block_lines`` line numbers, and the last
+    line of every block is also copied into the next block, so every line
+    meets its predecessor inside one ``(path, block)`` group.  One shuffle on
+    ``(path, block)`` then serves both the removal of re-delivered copies and
+    the comparison with the previous line, and no group exceeds a block
+    however long a file is.
     """
-    positions = lines.select("path", "line_no", "line").dropDuplicates(["path", "line_no"])
-    previous = positions.select(
-        F.col("path").alias("p_path"),
-        (F.col("line_no") + 1).alias("p_next"),
-        F.col("line").alias("p_line"),
-    )
-    joined = positions.join(
-        previous,
-        (positions["path"] == previous["p_path"]) & (positions["line_no"] == previous["p_next"]),
+    block = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
+    base = lines.select("path", "line_no", "line", block.alias("block"), F.lit(False).alias("carried"))
+    tail = F.pmod(F.col("line_no") - 1, F.lit(block_lines)) == block_lines - 1
+    carried = base.filter(tail).withColumn("block", F.col("block") + 1).withColumn("carried", F.lit(True))
+    spread = base.unionByName(carried).repartition("path", "block")
+    once = Window.partitionBy("path", "block", "line_no").orderBy("carried")
+    distinct_positions = spread.withColumn("_copy", F.row_number().over(once)).filter(F.col("_copy") == 1)
+    in_block = Window.partitionBy("path", "block").orderBy("line_no")
+    paired = distinct_positions.select(
+        "path",
+        "line_no",
+        "line",
+        "carried",
+        F.lag("line_no").over(in_block).alias("prev_no"),
+        F.lag("line").over(in_block).alias("prev_line"),
     )
-    return joined.filter((F.col("line") != "") & (F.col("line") == F.col("p_line"))).select("path", "line_no", "line")
+    same = (F.col("prev_no") == F.col("line_no") - 1) & (F.col("line") == F.col("prev_line")) & (F.col("line") != "")
+    return paired.filter(~F.col("carried") & same).select("path", "line_no", "line")
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
