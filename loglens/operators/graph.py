@@ -37,9 +37,9 @@ def identity_groups(kept: DataFrame) -> DataFrame:
     Devices (``mid``) and accounts (``user_id`` other than ``0``) are the
     nodes; each line with an account links its device and account.  The
     label of a component is its smallest device id.  Labels propagate by
-    alternating min-aggregations: account label = min over its devices,
-    device label = min of its own and over its accounts, until no device
-    label changes.  Returns ``(mid, group_id, group_devices, group_accounts)``.
+    alternating min-aggregations (account label = min over its devices,
+    device label = min of its own and over its accounts) combined with
+    pointer jumping, until no device label changes.  Returns ``(mid, group_id, group_devices, group_accounts)``.
     """
     spark = kept.sparkSession
     checkpoint_root(spark)
@@ -49,9 +49,16 @@ def identity_groups(kept: DataFrame) -> DataFrame:
     for round_no in range(1, MAX_LABEL_ROUNDS + 1):
         account_label = edges.join(labels, "mid").groupBy("user_id").agg(F.min("label").alias("label"))
         via_accounts = edges.join(account_label, "user_id").groupBy("mid").agg(F.min("label").alias("via"))
-        updated = labels.join(via_accounts, "mid", "left").select(
+        propagated = labels.join(via_accounts, "mid", "left").select(
             "mid", F.least("label", F.coalesce("via", "label")).alias("label"), F.col("label").alias("old")
         )
+        # Pointer jumping: a label is itself a device of the same group, so
+        # taking that device's label too halves the remaining distance and
+        # the rounds grow with the log of the group diameter.
+        their_labels = labels.select(F.col("mid").alias("label"), F.col("label").alias("label_of_label"))
+        updated = propagated.join(their_labels, "label", "left").select(
+            "mid", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "old"
+        )
         updated = updated.checkpoint()
         changed = updated.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.select("mid", "label")

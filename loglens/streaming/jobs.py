@@ -14,6 +14,7 @@ current committed result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -220,19 +221,20 @@ def start_next_day_retention_stream(
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= report.latest_batch():
             return
-        fresh = batch.distinct()
+        batch_pairs = batch.distinct().persist()
+        touched = [r["log_date"] for r in batch_pairs.select("log_date").distinct().collect()]
+        fresh = batch_pairs
         known = pair_log.read(before=batch_id)
-        if known is not None:
-            fresh = fresh.join(known, ["log_date", "mid", "user_id"], "left_anti")
+        if known is not None and touched:
+            # Only the touched days' partitions are read (partition pruning).
+            fresh = fresh.join(known.filter(F.col("log_date").isin(touched)), ["log_date", "mid", "user_id"], "left_anti")
         pair_log.append(fresh, batch_id)
-        touched = [r["log_date"] for r in fresh.select("log_date").distinct().collect()]
+        batch_pairs.unpersist()
         previous = report.read()
         if not touched:
             if previous is not None:
                 report.commit(previous, batch_id)
             return
-        import datetime as dt
-
         affected = sorted(set(touched) | {d - dt.timedelta(days=1) for d in touched})
         needed = sorted(set(affected) | {d + dt.timedelta(days=1) for d in affected})
         stored = pair_log.read().filter(F.col("log_date").isin(needed))

@@ -102,3 +102,14 @@ def test_page_rank_on_logs(spark, tables_small):
     want = _dense_page_rank(edges)
     assert set(got) == set(want)
     assert max(abs(got[p] - want[p]) for p in want) < 1e-8
+
+
+def test_identity_groups_long_chain(spark):
+    # Made-up chain of devices linked by accounts, smallest device at the far end.
+    n = 80
+    rows = []
+    for i in range(n):
+        rows.append((f"d{n - i:04d}", f"u{i:04d}"))
+        rows.append((f"d{n - i - 1:04d}", f"u{i:04d}"))
+    got = identity_groups(spark.createDataFrame(rows, "mid string, user_id string")).collect()
+    assert {(r.group_id, r.group_devices, r.group_accounts) for r in got} == {("d0000", n + 1, n)}
