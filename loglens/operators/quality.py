@@ -37,22 +37,25 @@ SEND_BLOCK_LINES = 4096
 def duplicate_sends(lines: DataFrame, block_lines: int = SEND_BLOCK_LINES) -> DataFrame:
     """Non-empty lines equal byte for byte to the line just before them in the same file.
 
-    Each file is cut into blocks of ``block_lines`` line numbers, and the last
-    line of every block is also copied into the next block, so every line
-    meets its predecessor inside one ``(path, block)`` group.  One shuffle on
-    ``(path, block)`` then serves both the removal of re-delivered copies and
-    the comparison with the previous line, and no group exceeds a block
-    however long a file is.
+    Re-delivered copies are first collapsed per file position; partial
+    aggregation does that before the shuffle, so even a position copied very
+    many times costs one row per task.  Each file is then cut into blocks of
+    ``block_lines`` line numbers, and the last line of every block is also
+    copied into the next block, so every line meets its predecessor inside
+    one ``(path, block)`` group and no group exceeds a block however long a
+    file is.
     """
+    positions = lines.groupBy("path", "line_no").agg(F.any_value("line").alias("line"))
     block = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
-    base = lines.select("path", "line_no", "line", block.alias("block"), F.lit(False).alias("carried"))
     tail = F.pmod(F.col("line_no") - 1, F.lit(block_lines)) == block_lines - 1
-    carried = base.filter(tail).withColumn("block", F.col("block") + 1).withColumn("carried", F.lit(True))
-    spread = base.unionByName(carried).repartition("path", "block")
-    once = Window.partitionBy("path", "block", "line_no").orderBy("carried")
-    distinct_positions = spread.withColumn("_copy", F.row_number().over(once)).filter(F.col("_copy") == 1)
+    own = F.struct(block.alias("block"), F.lit(False).alias("carried"))
+    next_block = F.struct((block + 1).alias("block"), F.lit(True).alias("carried"))
+    placements = F.when(tail, F.array(own, next_block)).otherwise(F.array(own))
+    placed = positions.select("path", "line_no", "line", F.explode(placements).alias("p")).select(
+        "path", "line_no", "line", "p.block", "p.carried"
+    )
     in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    paired = distinct_positions.select(
+    paired = placed.select(
         "path",
         "line_no",
         "line",
