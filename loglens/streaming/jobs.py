@@ -181,17 +181,18 @@ def start_dedupe_stream(
 ) -> StreamingQuery:
     """Pass each file position ``(path, line_no)`` once; re-delivered copies are dropped.
 
-    The state per path is the set of passed line numbers as merged ranges
-    (:mod:`loglens.streaming.positions`), so it grows with the number of
-    files, survives restarts with the checkpoint, and the Parquet sink
-    commits every batch once.
+    The state per path and block of line numbers is the set of passed line
+    numbers as merged ranges (:mod:`loglens.streaming.positions`), so it
+    grows with the number of files, survives restarts with the checkpoint,
+    and the Parquet sink commits every batch once.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     from loglens.streaming import positions
 
     lines = line_stream(spark, landing, files_per_batch)
-    passed = lines.groupBy("path").applyInPandasWithState(
+    block = F.floor((F.col("line_no") - 1) / F.lit(positions.POSITION_BLOCK)).cast("bigint")
+    passed = lines.withColumn("block", block).groupBy("path", "block").applyInPandasWithState(
         positions.pass_new_positions,
         positions.OUTPUT_SCHEMA,
         positions.STATE_SCHEMA,

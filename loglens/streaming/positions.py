@@ -2,8 +2,10 @@
 
 A log file is delivered whole (and sometimes again), so the line numbers
 already passed for one path collapse into very few ``[start, end]`` ranges.
-Keeping those ranges per path instead of one state entry per line makes the
-de-duplication state grow with the number of files, not of lines.
+Keeping those ranges per path and block of line numbers, instead of one
+state entry per line, makes the de-duplication state grow with the number
+of files (and blocks), not of lines, while no group holds more than one
+block of a file.
 """
 
 from __future__ import annotations
@@ -19,6 +21,10 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "path string, line_no long, line string"
+
+# Line numbers per state group: a file is split into blocks of this many
+# positions so that no group grows with the length of one file.
+POSITION_BLOCK = 65536
 STATE_SCHEMA = "starts array<long>, ends array<long>"
 
 
@@ -55,7 +61,7 @@ def unseen(numbers: np.ndarray, ranges: list[tuple[int, int]]) -> np.ndarray:
 
 
 def pass_new_positions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the rows of one path whose line numbers have not passed before."""
+    """Emit the rows of one ``(path, block)`` group whose line numbers have not passed before."""
     ranges: list[tuple[int, int]] = []
     if state.exists:
         starts, ends = state.get
