@@ -45,3 +45,12 @@ def test_sort_report_binary_order(spark):
     keys = ["b", "B", " a", "é", "a", ""]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     assert [r.k for r in sort_report(df, ["k"]).collect()] == sorted(keys, key=lambda s: s.encode("utf-8"))
+
+
+def test_command_line_report(spark, tables_small, tmp_path):
+    from loglens.__main__ import main
+
+    out = str(tmp_path / "report")
+    main(["report", "top_referers_from_raw", "--tables", tables_small, "--out", out])
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(tuple(r) for r in catalog.top_referers_from_raw(spark, tables_small).collect())
