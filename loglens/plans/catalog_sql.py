@@ -834,3 +834,12 @@ REFERENCE_SQL.update(
         "resume_clean_backfill": CLEAN_ACCESS_LOGS_SQL,
     }
 )
+
+TOP_REFERERS_FROM_RAW_SQL = (
+    _with(RAW_ACCESS_CTE)
+    + """
+SELECT http_referer, count(*) AS hits FROM kept GROUP BY http_referer
+ORDER BY hits DESC, http_referer LIMIT 10"""
+)
+
+REFERENCE_SQL["top_referers_from_raw"] = TOP_REFERERS_FROM_RAW_SQL
