@@ -32,6 +32,9 @@ ROUNDS = 15
 REJECT_SHARE = 0.001
 REJECT_MARGIN = 0.5
 
+# Triples a text must have to be rejected by distance: one word proves nothing.
+REJECT_TRIPLES = 40
+
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 # ASCII characters other than letters separate words; all beyond ASCII stay.
@@ -63,9 +66,11 @@ class LanguageModel:
         """Language, cosine from 0 to 1, and whether the text is rejected."""
         if not text or not LETTER.search(text) or not self.languages:
             return UNKNOWN, 0.0, True
-        near = self.centroids @ self.vector(triples(text))
+        counts = triples(text)
+        near = self.centroids @ self.vector(counts)
         best = int(near.argmax())
-        return self.languages[best], float(np.clip(near[best], 0, 1)), bool(near[best] < self.least)
+        far = near[best] < self.least and counts.sum() >= REJECT_TRIPLES
+        return self.languages[best], float(np.clip(near[best], 0, 1)), bool(far)
 
 
 def clusters(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -115,7 +120,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
 
     ``score`` is the cosine to the nearest centroid.  A null text or one
     without a letter gets ``und``, 0 and is rejected; ``rejected`` also marks
-    texts too far from every centroid, which still name the nearest language.
+    texts of some length too far from every centroid, which still name the
+    nearest language.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
