@@ -5,6 +5,7 @@ Examples::
     python -m loglens clean --raw /logs/access --geo /geo --out /warehouse/web --fmt text
     python -m loglens top-referers --clean /warehouse/web/access --counts /out/counts --top /out/top -n 10
     python -m loglens retention --clean /warehouse/web/access --days /out/days --report /out/report
+    python -m loglens referer-counts --input /warehouse/web/access --out /out/counts
     python -m loglens report next_day_retention --tables /landed --out /out/next_day_retention
 """
 
@@ -17,6 +18,15 @@ from loglens.plans import catalog, jobs
 from loglens.session import build_session
 
 
+# Single stages of the jobs, which read what an earlier stage saved.
+STAGES = {
+    "referer-counts": "count hits per referer over clean logs",
+    "referer-top": "rank saved referer counts",
+    "visitor-days": "save each visitor's active days from clean logs",
+    "retention-report": "count days and day pairs from saved visitor days",
+}
+
+
 def _reports() -> dict:
     return {
         name: fn
@@ -37,6 +47,17 @@ def main(argv: list[str] | None = None) -> None:
     clean.add_argument("--quarantine")
     clean.add_argument("--fmt", default="parquet", choices=["parquet", "text"])
 
+    clean.add_argument("--by-range", action="store_true", help="--geo is a table of IP ranges")
+
+    for name, about in STAGES.items():
+        stage = sub.add_parser(name, help=about)
+        stage.add_argument("--input", nargs="+", required=True)
+        stage.add_argument("--out", required=True)
+        stage.add_argument("--fmt", default="text", choices=["parquet", "text"])
+        if name == "referer-top":
+            stage.add_argument("-n", type=int, default=10)
+            stage.add_argument("--legacy", action="store_true")
+
     top = sub.add_parser("top-referers", help="count referers over clean logs and save the top n")
     top.add_argument("--clean", nargs="+", required=True)
     top.add_argument("--counts", required=True)
@@ -59,7 +80,15 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "clean":
-        jobs.clean_job(spark, args.raw, args.geo, args.out, args.quarantine, args.fmt)
+        jobs.clean_job(spark, args.raw, args.geo, args.out, args.quarantine, args.fmt, args.by_range)
+    elif args.command == "referer-counts":
+        jobs.referer_count_job(spark, args.input, args.out, args.fmt)
+    elif args.command == "referer-top":
+        jobs.referer_top_job(spark, args.input, args.out, args.n, args.legacy, args.fmt).show()
+    elif args.command == "visitor-days":
+        jobs.visitor_days_job(spark, args.input, args.out, args.fmt)
+    elif args.command == "retention-report":
+        jobs.retention_counts_job(spark, args.input, args.out, args.fmt).show()
     elif args.command == "top-referers":
         jobs.top_referer_job(spark, args.clean, args.counts, args.top, args.n, args.legacy, args.fmt).show()
     elif args.command == "retention":

@@ -5,29 +5,16 @@
   on how the input is split.
 * Quantiles use ``percentile_approx``, which returns a value of the data
   whose rank is within ``1 / accuracy`` of the requested one.
-* Heavy hitters use Misra–Gries summaries: each task keeps at most
-  ``capacity`` counters over its own rows, the summaries are merged, and the
-  few surviving candidates are then counted exactly.  Memory per task is
-  bounded by ``capacity`` whatever the number of distinct values, and no
-  long tail is shuffled.
+* Heavy hitters use ``approx_top_k``, a sketch of fixed size per task that is
+  merged, so no long tail of rare values is shuffled.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.text import address_part
-from loglens.operators.joins import broadcast_if_small
-
-# The per-task summary function is shipped to Python workers by value, so
-# executors need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Relative standard deviation of the HyperLogLog++ estimates (1%; a 5%
 # error bound is five standard deviations away).
@@ -36,9 +23,8 @@ DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10000
 
-# Counters per Misra–Gries summary.  Any value with more than 1/(capacity+1)
-# of the rows survives the merge, so 1% heavy hitters need capacity >= 100.
-HEAVY_HITTER_CAPACITY = 1000
+# Items a heavy-hitter sketch keeps: counts are at most 1/10,000 of the lines off.
+TRACKED_ITEMS = 10_000
 
 
 def approx_daily_visitors(kept: DataFrame) -> DataFrame:
@@ -69,51 +55,13 @@ def visitor_hits_quantiles(kept: DataFrame) -> DataFrame:
     )
 
 
-def _shrink(counters: dict, capacity: int) -> dict:
-    """Misra–Gries reduction: subtract the (capacity+1)-th largest count from all."""
-    if len(counters) <= capacity:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counters.items() if v > cut}
-
-
-def _summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for batch in batches:
-            for value, n in batch["value"].value_counts(dropna=False).items():
-                key = None if pd.isna(value) else value
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > 2 * capacity:
-                counters = _shrink(counters, capacity)
-        counters = _shrink(counters, capacity)
-        yield pd.DataFrame({"value": list(counters.keys()), "weight": list(counters.values())})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, col: str, min_share: float, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """Values of ``col`` holding at least ``min_share`` of the rows, with exact counts.
+def approx_heavy_referers(kept: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Referers carrying at least ``min_share`` of all kept lines, with their estimated hits.
 
-    1. every task summarises its rows in at most ``capacity`` counters;
-    2. the summaries are merged (summed, then cut back to ``capacity``);
-    3. the surviving candidates are counted exactly in a second scan.
-    Returns ``(value, hits, total)``.
+    One pass: a frequent-items sketch per task, merged.  A referer's estimate
+    is at most the lines divided by the sketch's size too high.
     """
-    if capacity + 1 < 1.0 / min_share:
-        raise ValueError("capacity too small for the requested share")
-    values = df.select(F.col(col).alias("value"))
-    local = values.mapInPandas(_summaries(capacity), "value string, weight long")
-    merged = local.groupBy("value").agg(F.sum("weight").alias("weight"))
-    candidates = merged.orderBy(F.desc("weight")).limit(capacity).select("value")
-    counted = values.join(broadcast_if_small(candidates, capacity), "value", "left_semi")
-    hits = counted.groupBy("value").agg(F.count(F.lit(1)).alias("hits"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return hits.filter(F.col("hits") >= F.lit(min_share) * total).withColumn("total", total)
-
-
-def approx_heavy_referers(kept: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Referers carrying at least ``min_share`` of all kept lines, with their hits."""
-    return heavy_hitters(kept, "http_referer", min_share).select(
-        F.col("value").alias("http_referer"), F.col("hits").cast("double").alias("hits_estimate")
-    )
+    top = F.expr(f"approx_top_k(http_referer, {int(1 / min_share) + 1}, {TRACKED_ITEMS})")
+    found = kept.agg(top.alias("top"), F.count(F.lit(1)).alias("total")).select("total", F.explode("top").alias("t"))
+    heavy = found.filter(F.col("t.count") >= min_share * F.col("total"))
+    return heavy.select(F.col("t.item").alias("http_referer"), F.col("t.count").cast("double").alias("hits_estimate"))

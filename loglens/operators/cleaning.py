@@ -15,7 +15,7 @@ from loglens.functions.text import request_target, strict_int
 from loglens.functions.useragent import browser_struct, platform_struct
 from loglens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from loglens.schemas import CLEAN_FIELDS
-from loglens.sources.access import RAW_MIN_FIELDS, drop_short_records, parse_raw_access, with_path_date
+from loglens.sources.access import parse_usable_access, with_path_date
 
 # Placeholder written for a request that is not ``METHOD target PROTOCOL``.
 NO_REQUEST = " "
@@ -23,8 +23,7 @@ NO_REQUEST = " "
 
 def kept_access_lines(lines: DataFrame, strict_day: bool = False) -> DataFrame:
     """Raw access rows with at least ten fields, their day taken from the path."""
-    raw = parse_raw_access(lines)
-    return with_path_date(drop_short_records(raw, RAW_MIN_FIELDS), strict=strict_day)
+    return with_path_date(parse_usable_access(lines), strict=strict_day)
 
 
 def coerce_numeric_fields(df: DataFrame) -> DataFrame:

@@ -242,7 +242,3 @@ def _save_metrics(df: DataFrame, model_path: str, metrics: dict) -> None:
     spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.mode("overwrite").text(
         os.path.join(model_path, "metrics")
     )
-
-
-def load_model(model_path: str) -> PipelineModel:
-    return PipelineModel.load(os.path.join(model_path, "model"))

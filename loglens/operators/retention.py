@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import safe_ratio
+from loglens.session import saved_table
 
 VISITOR = ["mid", "user_id"]
 
@@ -51,18 +52,6 @@ def daily_visitors_from_days(days: DataFrame) -> DataFrame:
     return visitor_day_pairs(days).groupBy("log_date").agg(F.count(F.lit(1)).alias("visitors"))
 
 
-def retained_visitors(days: DataFrame) -> DataFrame:
-    """Visitors active on exactly two days, per pair: ``(first_date, second_date, visitors)``.
-
-    The days need not be adjacent; a pair with no such visitor has no row.
-    """
-    two = days.filter(F.size("active_dates") == 2)
-    return two.groupBy(
-        F.array_min("active_dates").alias("first_date"),
-        F.array_max("active_dates").alias("second_date"),
-    ).agg(F.count(F.lit(1)).alias("visitors"))
-
-
 def retention_report(days: DataFrame) -> DataFrame:
     """Day rows ``yyyy-MM-dd`` and pair rows ``d1_d2`` in one ``(period, visitors)`` table.
 
@@ -107,26 +96,21 @@ def next_day_retention(days: DataFrame) -> DataFrame:
     return n_day_later_retention(days, 1)
 
 
-def two_day_retention(kept: DataFrame, day1: dt.date | F.Column, day2: dt.date | F.Column) -> DataFrame:
-    """Visitors on each of two days and visitors seen on both, in one row."""
-    d1 = day1 if isinstance(day1, F.Column) else F.lit(day1)
-    d2 = day2 if isinstance(day2, F.Column) else F.lit(day2)
-    both_days = kept.filter((F.col("log_date") == d1) | (F.col("log_date") == d2))
-    per_visitor = both_days.groupBy(*VISITOR).agg(
-        F.max(F.col("log_date") == d1).alias("on1"),
-        F.max(F.col("log_date") == d2).alias("on2"),
-    )
-    totals = per_visitor.agg(
-        F.count_if("on1").alias("visitors_day1"),
-        F.count_if("on2").alias("visitors_day2"),
-        F.count_if(F.col("on1") & F.col("on2")).alias("both"),
-    )
+def two_day_retention(days: DataFrame, day1: dt.date | None = None, day2: dt.date | None = None) -> DataFrame:
+    """Visitors on each of two days and visitors seen on both, in one row.
+
+    ``days`` holds each visitor's day set; without ``day1`` or ``day2`` its
+    earliest day and the next one with any visitor are taken.
+    """
+    if day1 is None or day2 is None:
+        first = [row["day"] for row in days.select(F.explode("active_dates").alias("day")).distinct().orderBy("day").limit(2).collect()]
+        day1 = day1 or (first[0] if first else None)
+        day2 = day2 or (first[1] if len(first) > 1 else None)
+    d1, d2 = F.lit(day1).cast("date"), F.lit(day2).cast("date")
+    on1, on2 = F.array_contains("active_dates", d1), F.array_contains("active_dates", d2)
+    totals = days.agg(F.count_if(on1).alias("visitors_day1"), F.count_if(on2).alias("visitors_day2"), F.count_if(on1 & on2).alias("both"))
     return totals.select(
-        d1.cast("date").alias("day1"),
-        d2.cast("date").alias("day2"),
-        "visitors_day1",
-        "visitors_day2",
-        "both",
+        d1.alias("day1"), d2.alias("day2"), "visitors_day1", "visitors_day2", "both",
         safe_ratio("both", "visitors_day1").alias("retention_rate"),
     )
 
@@ -193,19 +177,20 @@ def rolling_active_visitors(days: DataFrame, window_days: int = 7) -> DataFrame:
 def lapsed_visitors(kept: DataFrame, quiet_days: int = 7) -> DataFrame:
     """Visitors with no activity in the last ``quiet_days`` days of the input.
 
-    The last day of the input is a scalar subquery, so the whole report is
-    one plan without a round trip to the Spark driver.
+    The log is read once, into one saved row per visitor, which also gives the
+    last day.
     """
-    max_date = kept.select(F.max("log_date")).scalar()
-    per_visitor = kept.filter(F.col("log_date").isNotNull()).groupBy(*VISITOR).agg(
-        F.min("log_date").alias("first_date"),
-        F.max("log_date").alias("last_date"),
-        F.count_distinct("log_date").cast("int").alias("active_days"),
-        F.count(F.lit(1)).alias("hits"),
-    )
-    return per_visitor.filter(F.col("last_date") <= F.date_sub(max_date, quiet_days)).select(
-        *VISITOR, "first_date", "last_date", "active_days", "hits"
+    per_visitor = saved_table(
+        kept.filter(F.col("log_date").isNotNull()).groupBy(*VISITOR).agg(
+            F.min("log_date").alias("first_date"),
+            F.max("log_date").alias("last_date"),
+            F.count_distinct("log_date").cast("int").alias("active_days"),
+            F.count(F.lit(1)).alias("hits"),
+        ),
+        "visitor-activity",
     )
+    last_day = per_visitor.select(F.max("last_date")).scalar()
+    return per_visitor.filter(F.col("last_date") <= F.date_sub(last_day, quiet_days))
 
 
 def account_days(kept: DataFrame, day_col: str = "log_date") -> DataFrame:
@@ -218,15 +203,12 @@ def next_day_retention_by_app(kept: DataFrame) -> DataFrame:
     """Next-day retention per day and the app used that day.
 
     A visitor counts for every app it used on ``d``; it is retained when it
-    has any line, in any app, on ``d + 1``.  The visitor's day set is joined
-    back on the visitor key; both sides are already partitioned by it after
-    their aggregations.
+    has any line, in any app, on ``d + 1``.  One aggregation gathers the days
+    and apps of a visitor, at most days times apps.
     """
-    days = visitor_days(kept)
-    apps = kept.filter(F.col("log_date").isNotNull()).select(*VISITOR, "log_date", "app_id").distinct()
-    joined = apps.join(days, VISITOR)
-    flagged = joined.select(
-        "log_date", "app_id", F.array_contains("active_dates", F.date_add("log_date", 1)).alias("came_back")
+    used = kept.filter(F.col("log_date").isNotNull()).groupBy(*VISITOR).agg(F.collect_set(F.struct("log_date", "app_id")).alias("used"))
+    flagged = used.select(F.explode("used").alias("u"), F.col("used.log_date").alias("active_dates")).select(
+        "u.log_date", "u.app_id", F.array_contains("active_dates", F.date_add("u.log_date", 1)).alias("came_back")
     )
     agg = flagged.groupBy("log_date", "app_id").agg(
         F.count(F.lit(1)).alias("visitors"), F.count_if("came_back").alias("retained")

@@ -27,40 +27,37 @@ def _visitors() -> F.Column:
     return F.count_distinct("mid", "user_id").alias("visitors")
 
 
-# Largest epoch millisecond value read as a time (the end of year 9999);
-# larger numbers would overflow the timestamp type and give NULL instead.
-MAX_EPOCH_MS = 253402300799999
-
-
-def event_instant(ms_col: str = "timestamp_ms") -> F.Column:
-    """The instant of epoch milliseconds; NULL outside the timestamp range."""
-    ms = F.col(ms_col)
-    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
-
-
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
+# The timestamp type counts microseconds and the date type days, in 64 and 32
+# bits; later times have no value of these types.
+MAX_INSTANT_MS = (1 << 63) // 1000 - 1
+MAX_DATE_MS = ((1 << 31) - 2) * MS_PER_DAY
+
 
-def _local_ms(ms_col: str, zone: str) -> F.Column:
-    """Epoch milliseconds shifted to wall-clock milliseconds of a fixed-offset zone."""
-    return F.col(ms_col) + F.lit(zone_offset_ms(zone))
+def event_instant(ms_col: str = "timestamp_ms") -> F.Column:
+    """The instant of epoch milliseconds; NULL outside the range of the timestamp type."""
+    ms = F.col(ms_col)
+    return F.when(ms.between(-MAX_INSTANT_MS, MAX_INSTANT_MS), F.timestamp_millis(ms))
 
 
 def event_date(ms_col: str = "timestamp_ms", zone: str = LOG_ZONE) -> F.Column:
     """Calendar date of epoch milliseconds in a fixed-offset zone.
 
-    Computed arithmetically (days since the epoch of the shifted time), so
-    it does not depend on the session time zone.
+    Computed in whole numbers (days since the epoch of the shifted time), so
+    it does not depend on the session time zone.  NULL outside the range of
+    the date type.
     """
-    days = F.floor(_local_ms(ms_col, zone) / F.lit(MS_PER_DAY)).cast("int")
-    return F.when(F.col(ms_col).between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.date_from_unix_date(days))
+    local = f"(`{ms_col}` + {zone_offset_ms(zone)})"
+    days = F.expr(f"({local} - pmod({local}, {MS_PER_DAY})) div {MS_PER_DAY}").cast("int")
+    return F.when(F.col(ms_col).between(-MAX_DATE_MS, MAX_DATE_MS), F.date_from_unix_date(days))
 
 
 def event_hour(ms_col: str = "timestamp_ms", zone: str = LOG_ZONE) -> F.Column:
-    """Hour 0 to 23 of epoch milliseconds in a fixed-offset zone."""
-    hour = F.floor(F.pmod(_local_ms(ms_col, zone), F.lit(MS_PER_DAY)) / F.lit(MS_PER_HOUR)).cast("int")
-    return F.when(F.col(ms_col).between(-MAX_EPOCH_MS, MAX_EPOCH_MS), hour)
+    """Hour 0 to 23 of epoch milliseconds in a fixed-offset zone, for any number."""
+    of_day = F.pmod(F.pmod(F.col(ms_col), F.lit(MS_PER_DAY)) + F.lit(zone_offset_ms(zone)), F.lit(MS_PER_DAY))
+    return F.floor(of_day / F.lit(MS_PER_HOUR)).cast("int")
 
 
 def day_start_instant(day: F.Column, zone: str = LOG_ZONE) -> F.Column:

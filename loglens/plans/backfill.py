@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, as_completed
@@ -21,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import storage
+from loglens.functions.text import path_day
 from loglens.operators import cleaning
 from loglens.session import checkpoint_root
 from loglens.sources.geo import geo_table
-from loglens.sources.lines import expand_inputs, read_lines, read_text_lines
+from loglens.sources.lines import expand_inputs, read_lines
 
 DONE = "_done"
 DAYS = "days"
@@ -48,33 +48,10 @@ def read_backfill(spark: SparkSession, output: str) -> DataFrame | None:
     return spark.read.parquet(*folders) if folders else None
 
 
-def _file_day(path: str) -> dt.date | None:
-    m = re.search(r"access/([0-9]{4})/([0-9]{2})/([0-9]{2})/", path)
-    if not m:
-        return None
-    try:
-        return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
-    except ValueError:
-        return None
-
-
-def files_by_day(lines: DataFrame, fmt: str, raw_paths: list[str], spark: SparkSession) -> dict[dt.date, list[str]]:
-    """The log files of each day: file names only, never their contents.
-
-    Text inputs are listed from the file index without reading data.  For
-    line tables the distinct ``path`` values are read (one dictionary-encoded
-    column); their number is the number of log files, not of lines.
-    """
-    if fmt == "text":
-        names = spark.read.option("recursiveFileLookup", "true").text(raw_paths).inputFiles()
-    else:
-        names = [r["path"] for r in lines.select("path").distinct().collect()]
-    out: dict[dt.date, list[str]] = {}
-    for name in names:
-        day = _file_day(name)
-        if day is not None:
-            out.setdefault(day, []).append(name)
-    return out
+def paths_by_day(lines: DataFrame) -> dict[dt.date, tuple[str, str]]:
+    """The first and last log file path of each day: one row per day, however many files there are."""
+    days = lines.groupBy(path_day("path").alias("day")).agg(F.min("path").alias("first"), F.max("path").alias("last"))
+    return {row["day"]: (row["first"], row["last"]) for row in days.filter("day IS NOT NULL").collect()}
 
 
 def backfill_clean(
@@ -91,9 +68,8 @@ def backfill_clean(
 ) -> DataFrame | None:
     """Clean the days from ``first_day`` to ``last_day`` one at a time, resumably.
 
-    Each day reads only its own files: text inputs open just that day's
-    files, and line tables filter on that day's file paths, a filter Parquet
-    applies to row-group statistics.  ``after_day`` is called after each day
+    Each day reads the range of paths its files lie in, which Parquet applies
+    to row-group statistics of line tables, and of these its own files.  ``after_day`` is called after each day
     is published (for progress reporting; raising from it stops the run like
     a crash would).  ``geo_fmt`` is the format of the location files when it
     differs from the logs'; ``parallel_days`` days are cleaned at once.
@@ -104,7 +80,7 @@ def backfill_clean(
     checkpoint_root(spark)
     geo = geo_table(read_lines(spark, geo_inputs, geo_fmt or fmt)).checkpoint(eager=True)
     done = published_days(spark, output)
-    by_day = files_by_day(lines, fmt, raw_paths, spark)
+    by_day = paths_by_day(lines)
     todo = [
         day
         for day in sorted(by_day)
@@ -114,10 +90,7 @@ def backfill_clean(
     def clean_day(day: dt.date) -> dt.date:
         key = day.isoformat()
         folder = f"attempt-{uuid.uuid4().hex[:12]}"
-        if fmt == "text":
-            day_lines = read_text_lines(spark, by_day[day])
-        else:
-            day_lines = lines.filter(F.col("path").isin(by_day[day]))
+        day_lines = lines.filter(F.col("path").between(*by_day[day]) & (path_day("path") == day))
         clean = cleaning.clean_records(cleaning.kept_access_lines(day_lines, strict_day=True), geo)
         clean.write.parquet(os.path.join(output, DAYS, key, folder))
         storage.write_marker(spark, os.path.join(output, DONE, key), folder)

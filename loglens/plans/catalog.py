@@ -2,14 +2,15 @@
 
 Each function takes a session and the folder holding the tables
 (``access_log.parquet``, ``geo_lines.parquet``, ...; see
-:class:`loglens.tables.TableFolder`) and returns a lazy DataFrame.  They are
-the entry points a scheduler or notebook calls; the jobs that also write
-files live in :mod:`loglens.plans.jobs`.
+:class:`loglens.tables.TableFolder`) and returns a DataFrame.  They are the
+entry points a scheduler or notebook calls.  Those that run a job also write
+its files, to ``output`` or else to a new folder under the checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from loglens.functions.columns import safe_ratio
 from loglens.operators import actions, approx, cleaning, geo, graph, quality, referers, retention, traffic
 from loglens.operators.joins import broadcast_if_small
+from loglens.plans import jobs, state
+from loglens.plans.backfill import backfill_clean
+from loglens.session import saved_table, scratch_folder
 from loglens.sources.access import parse_clean_access, parse_raw_access
 from loglens.sources.actions import parse_action_log
 from loglens.sources.geo import geo_table
@@ -45,6 +49,11 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_records(_kept(spark, tables_dir), _geo(spark, tables_dir), _geo_bound(spark, tables_dir))
 
 
+def _output(spark: SparkSession, output: str | None) -> str:
+    """Where a job writes: the caller's folder, or a new one under the checkpoint folder."""
+    return output or scratch_folder(spark, "output")
+
+
 def _clean_without_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean records for reports that never look at province or city."""
     kept = _kept(spark, tables_dir).withColumn("province", F.lit(None).cast("string")).withColumn(
@@ -92,38 +101,38 @@ def read_visitor_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw access lines to clean records with exact-IP place and browser."""
-    return _clean(spark, tables_dir)
+def clean_access_logs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Clean the raw access lines with exact-IP place and browser, and write them per day to ``output``."""
+    t = TableFolder(spark, tables_dir)
+    return jobs.clean_job(spark, t.path("access_log"), t.path("geo_lines"), _output(spark, output))
 
 
-def clean_access_logs_by_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_access_logs_by_range(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The cleaning job with place from the IP range table."""
     t = TableFolder(spark, tables_dir)
-    kept = geo.enrich_geo_range(_kept(spark, tables_dir), t.table("ip_ranges"))
-    return cleaning.clean_records(kept, None)
+    return jobs.clean_job(spark, t.path("access_log"), t.path("ip_ranges"), _output(spark, output), by_range=True)
 
 
-def write_clean_access(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean records rendered as the 12-field tab text, with their day."""
-    return render_clean_lines(_clean(spark, tables_dir)).select("log_date", "line")
+def write_clean_access(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write clean records as 12-field tab text per day; returns the lines written."""
+    lines = saved_table(render_clean_lines(_clean(spark, tables_dir)).select("log_date", "line"), "clean-lines")
+    jobs.write_text_by_day(spark, lines, _output(spark, output))
+    return lines
 
 
-def land_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean records whose day is the local calendar day of their own timestamp."""
-    clean = _clean(spark, tables_dir)
-    day = F.when(F.col("timestamp_ms") != -1, traffic.event_date())
-    return clean.withColumn("log_date", day)
+def land_daily_partitions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Land clean records as a table with one partition per local day of their own timestamp."""
+    return jobs.land_daily_partitions_job(spark, _clean(spark, tables_dir), _output(spark, output))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Access lines the cleaning drops, with the reason."""
-    return quality.quarantine_lines(TableFolder(spark, tables_dir).lines("access_log"))
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the access lines that cleaning drops, with the reason, per day."""
+    return jobs.quarantine_job(spark, TableFolder(spark, tables_dir).path("access_log"), _output(spark, output))
 
 
-def dedupe_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per file position of the access log, with its copy count."""
-    return quality.dedupe_lines(TableFolder(spark, tables_dir).lines("access_log"))
+def dedupe_access_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write one row per file position of the access log, with its copy count."""
+    return jobs.dedupe_job(spark, TableFolder(spark, tables_dir).path("access_log"), _output(spark, output))
 
 
 # ---------------------------------------------------------------- location
@@ -167,26 +176,28 @@ def referer_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return referers.referer_counts(_kept(spark, tables_dir))
 
 
-def referer_count_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hits per exact referer over saved clean log files."""
-    return referers.referer_counts(_clean_log(spark, tables_dir))
+def referer_count_stage(
+    spark: SparkSession, tables_dir: str, folders: list[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Count hits per exact referer over the clean log files of ``folders`` and save the counts."""
+    return jobs.referer_count_job(spark, TableFolder(spark, tables_dir).path("clean_log"), _output(spark, output), folders=folders)
 
 
-def top_referer_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ``n`` referers with most hits over saved clean log files."""
-    return referers.top_referers(referers.referer_counts(_clean_log(spark, tables_dir)), n)
+def top_referer_job(spark: SparkSession, tables_dir: str, n: int = 10, output: str | None = None, legacy: bool = False) -> DataFrame:
+    """Save all referer counts of the clean log files, and the ``n`` referers with most hits."""
+    out = _output(spark, output)
+    clean = TableFolder(spark, tables_dir).path("clean_log")
+    return jobs.top_referer_job(spark, clean, os.path.join(out, "counts"), os.path.join(out, "top"), n, legacy)
 
 
-def top_referer_job_legacy(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def top_referer_job_legacy(spark: SparkSession, tables_dir: str, n: int = 10, output: str | None = None) -> DataFrame:
     """The legacy referer ranking: counts compared as text, one referer per count."""
-    return referers.top_referers_legacy(referers.referer_counts(_clean_log(spark, tables_dir)), n)
+    return top_referer_job(spark, tables_dir, n, output, legacy=True)
 
 
-def referer_top_stage(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Top ``n`` saved count lines, each line its own candidate."""
-    counts = read_referer_counts(spark, tables_dir).filter(F.col("hits").isNotNull())
-    ordered = counts.orderBy(F.desc("hits"), F.asc("http_referer"), F.asc("path"), F.asc("line_no"))
-    return ordered.limit(max(n, 0)).select("http_referer", "hits")
+def referer_top_stage(spark: SparkSession, tables_dir: str, n: int = 10, output: str | None = None) -> DataFrame:
+    """Save the top ``n`` saved count lines in rank order, each line its own candidate."""
+    return jobs.referer_top_job(spark, TableFolder(spark, tables_dir).path("referer_count_lines"), _output(spark, output), n, fmt="parquet")
 
 
 def merge_referer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,23 +327,16 @@ def n_day_retention(spark: SparkSession, tables_dir: str, k: int = 7) -> DataFra
     """Share of each day's visitors active again exactly ``k`` days later."""
     if k <= 0:
         raise ValueError("k must be a positive number of days")
-    kept = _kept(spark, tables_dir)
-    last_day = kept.select(F.max("log_date")).scalar()
-    return retention.n_day_later_retention(retention.visitor_days(kept), k, last_day)
+    days = saved_table(_visitor_days(spark, tables_dir), "visitor-days")
+    last_day = days.select(F.max(F.array_max("active_dates"))).scalar()
+    return retention.n_day_later_retention(days, k, last_day)
 
 
 def two_day_retention(
     spark: SparkSession, tables_dir: str, day1: dt.date | None = None, day2: dt.date | None = None
 ) -> DataFrame:
     """Visitors on two days (by default the two earliest) and on both."""
-    kept = _kept(spark, tables_dir)
-    if day1 is None or day2 is None:
-        days = kept.select("log_date").filter(F.col("log_date").isNotNull()).distinct()
-        first = days.select(F.min("log_date")).scalar()
-        second = days.filter(F.col("log_date") > first).select(F.min("log_date")).scalar()
-        day1 = first if day1 is None else day1
-        day2 = second if day2 is None else day2
-    return retention.two_day_retention(kept, day1, day2)
+    return retention.two_day_retention(saved_table(_visitor_days(spark, tables_dir), "visitor-days"), day1, day2)
 
 
 def retention_cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,27 +378,28 @@ def lapsed_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.lapsed_visitors(_kept(spark, tables_dir), 7)
 
 
-def visitor_days_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each visitor's distinct active days from saved clean log files."""
-    return retention.visitor_days(_clean_log(spark, tables_dir))
-
+def visitor_days_stage(
+    spark: SparkSession, tables_dir: str, folders: list[str] | None = None, output: str | None = None
+) -> DataFrame:
+    """Save each visitor's distinct active days from the clean log files of ``folders``."""
+    return jobs.visitor_days_job(spark, TableFolder(spark, tables_dir).path("clean_log"), _output(spark, output), folders=folders)
 
-def retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day and day-pair visitor report from saved clean log files."""
-    return retention.retention_report(retention.visitor_days(_clean_log(spark, tables_dir)))
 
+def retention_job(spark: SparkSession, tables_dir: str, folders: list[str] | None = None, output: str | None = None) -> DataFrame:
+    """Save visitor day sets of clean log files, then the day and day-pair visitor report."""
+    out = _output(spark, output)
+    clean = TableFolder(spark, tables_dir).path("clean_log")
+    return jobs.retention_job(spark, clean, os.path.join(out, "days"), os.path.join(out, "report"), folders=folders)
 
-def retention_counts_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day and day-pair report from saved day-set lines, one visitor record per line."""
-    days = read_visitor_days(spark, tables_dir)
-    return retention.retention_report(days)
 
+def retention_counts_stage(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Save the day and day-pair report of saved day-set lines, one visitor record per line."""
+    return jobs.retention_counts_job(spark, TableFolder(spark, tables_dir).path("visitor_day_lines"), _output(spark, output), fmt="parquet")
 
-def merge_visitor_day_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overlapping saved day-set runs merged into one day set per visitor."""
-    from loglens.operators.visitors import merge_day_sets
 
-    return merge_day_sets(read_visitor_days(spark, tables_dir))
+def merge_visitor_day_sets(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Merge overlapping saved day-set runs into one day set per visitor and save it."""
+    return jobs.merge_day_sets_job(spark, TableFolder(spark, tables_dir).path("visitor_day_lines"), _output(spark, output), fmt="parquet")
 
 
 def top_referers_from_raw(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -428,32 +433,25 @@ def action_completion_by_type(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- state and backfill
 
 
-def upsert_visitor_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored day sets (merged saved runs) brought up to date with the clean log files."""
-    from loglens.operators.visitors import upsert_day_sets
+def upsert_visitor_days(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Bring stored day sets up to date with the clean log files; merged saved runs start an empty state."""
+    t, root = TableFolder(spark, tables_dir), _output(spark, state_root)
+    if state.read_state(spark, root) is None:
+        state.seed_visitor_days(spark, root, t.path("visitor_day_lines"), fmt="parquet")
+    return state.upsert_visitor_days_job(spark, root, t.path("clean_log"))
 
-    stored = merge_visitor_day_sets(spark, tables_dir).select("mid", "user_id", "active_dates")
-    return upsert_day_sets(stored, visitor_days_stage(spark, tables_dir))
 
+def merge_geo_updates(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Bring the stored exact-IP table up to date with the dated update files."""
+    return state.geo_updates_job(spark, _output(spark, state_root), TableFolder(spark, tables_dir).path("geo_lines"))
 
-def merge_geo_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exact-IP table after applying dated update files to the base files."""
-    from loglens.plans.state import merge_geo_updates as merged_table
-
-    return merged_table(TableFolder(spark, tables_dir).lines("geo_lines"))
-
-
-def resume_clean_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean every log day one day at a time into a fresh resumable output.
-
-    The output goes to a new folder under the session's checkpoint folder;
-    the published days are read back.
-    """
-    from loglens.plans.backfill import backfill_clean
-    from loglens.session import scratch_folder
 
+def resume_clean_backfill(
+    spark: SparkSession, tables_dir: str, first_day: dt.date | None = None, last_day: dt.date | None = None, output: str | None = None
+) -> DataFrame:
+    """Clean the log days from ``first_day`` to ``last_day`` one at a time into a resumable output."""
     t = TableFolder(spark, tables_dir)
-    out = backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), scratch_folder(spark, "backfill"))
+    out = backfill_clean(spark, t.path("access_log"), t.path("geo_lines"), _output(spark, output), first_day, last_day)
     return out if out is not None else _clean(spark, tables_dir).limit(0)
 
 

@@ -25,6 +25,7 @@ from loglens import storage
 from loglens.functions.text import folder_date
 from loglens.operators.retention import visitor_days
 from loglens.operators.visitors import merge_day_sets, upsert_day_sets
+from loglens.session import saved_table
 from loglens.sources.access import parse_clean_access
 from loglens.sources.geo import parse_geo_lines
 from loglens.sources.lines import expand_inputs, read_lines
@@ -157,7 +158,10 @@ def merge_geo_updates(lines: DataFrame) -> DataFrame:
     Base lines give the starting place (last line per ip wins, no date);
     update files then apply in date, path and line order.
     """
-    events = _geo_events(lines)
+    return _merged(_geo_events(lines))
+
+
+def _merged(events: DataFrame) -> DataFrame:
     base_last = (
         events.filter(F.col("stage") == 0)
         .groupBy("ip")
@@ -172,24 +176,23 @@ def geo_updates_job(
 ) -> DataFrame:
     """Apply location files to the stored exact-IP table and commit the result.
 
-    Without a stored state, the base files of the inputs start it.  Update
-    files already applied (recorded by path beside the table) are skipped, so
-    applying a file again, even after newer ones, changes nothing.
+    The lines applied so far are kept beside the table.  Addresses named by a
+    new file are computed anew from all their lines in date order, so a file
+    that arrives late never overrules a newer one.  Files already applied are
+    known by their path and skipped.
     """
-    table_root = os.path.join(state_root, "table")
-    applied_root = os.path.join(state_root, "applied")
-    lines = read_lines(spark, expand_inputs(geo_inputs), fmt)
-    events = _geo_events(lines)
-    stored = read_state(spark, table_root)
-    applied = read_state(spark, applied_root)
-    updates = events.filter(F.col("stage") == 1)
-    if applied is not None:
-        updates = updates.join(applied, "path", "left_anti")
-    if stored is None:
-        merged = merge_geo_updates(lines)
-    else:
-        merged = apply_geo_updates(stored, updates)
-    commit_state(spark, merged, table_root)
-    new_paths = updates.select("path").distinct()
-    commit_state(spark, new_paths if applied is None else applied.unionByName(new_paths).distinct(), applied_root)
+    table_root, applied_root = os.path.join(state_root, "table"), os.path.join(state_root, "applied")
+    events = _geo_events(read_lines(spark, expand_inputs(geo_inputs), fmt))
+    stored, applied = read_state(spark, table_root), read_state(spark, applied_root)
+    if stored is None or applied is None:
+        commit_state(spark, events, applied_root)
+        commit_state(spark, _merged(read_state(spark, applied_root)), table_root)
+        return read_state(spark, table_root)
+    new = saved_table(events.join(applied.select("path").distinct(), "path", "left_anti"), "new-geo-lines")
+    touched = new.select("ip").distinct()
+    again = _merged(applied.join(touched, "ip", "left_semi").unionByName(new))
+    # The table goes first: if the run stops before the lines are recorded,
+    # the next one finds the same new files and computes the same places.
+    commit_state(spark, stored.join(touched, "ip", "left_anti").unionByName(again), table_root)
+    commit_state(spark, applied.unionByName(new), applied_root)
     return read_state(spark, table_root)

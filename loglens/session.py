@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (timestamps are epoch
 # milliseconds and days are computed in explicit zones), adaptive execution
@@ -63,3 +63,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def saved_table(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write a table to a new folder under the checkpoint root and read it back.
+
+    What several later steps read is then computed once, and a lost executor
+    rereads files instead of recomputing what led to them.
+    """
+    path = scratch_folder(df.sparkSession, name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.text import field, field_at, field_count, path_day, path_day_or_fail, split_fields, strict_int
+from loglens.functions.text import field, field_at, field_count, path_day, path_day_or_fail, split_fields, strict_int, trailing_tabs_removed
 from loglens.schemas import CLEAN_FIELDS, RAW_FIELDS
 
 RAW_MIN_FIELDS = 10
@@ -35,6 +35,20 @@ def parse_raw_access(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", *extra, count.alias("field_count"), *cols)
 
 
+def parse_usable_access(lines: DataFrame) -> DataFrame:
+    """The ten raw text fields of the lines that have at least ten.
+
+    Trailing empty fields don't count, so a line is usable when its tenth
+    field or anything but tabs behind it is not empty.  Every line is split
+    once, and text past the tenth field is left in one piece.
+    """
+    extra = [c for c in lines.columns if c != "line"]
+    split = lines.select(*extra, F.split("line", "\t", RAW_MIN_FIELDS + 1).alias("_fields"))
+    rest = trailing_tabs_removed(F.get("_fields", F.lit(RAW_MIN_FIELDS)))
+    usable = split.filter((F.get("_fields", F.lit(RAW_MIN_FIELDS - 1)) != "") | (rest != ""))
+    return usable.select(*extra, *(F.get("_fields", F.lit(i)).alias(name) for i, name in enumerate(RAW_FIELDS)))
+
+
 def with_path_date(df: DataFrame, column: str = "log_date", strict: bool = False) -> DataFrame:
     """Add the day of each row's file, taken from ``access/yyyy/MM/dd`` in its path.
 

@@ -20,12 +20,14 @@ ACTION_PATH_PATTERN = r"/ugc/(head|tail)/([0-9]{4}/[0-9]{2}/[0-9]{2})/"
 def json_object_map(text) -> F.Column:
     """Parse a JSON object into ``map<string,string>``; NULL unless it is one.
 
-    Non-text values keep their JSON text.  The trimmed field must start with
-    ``{`` and end with ``}`` so trailing garbage is not accepted.
+    Non-text values keep their JSON text.  The field is read as the only
+    element of an array, so nothing may follow the object.
     """
     t = F.trim(text)
     looks_like_object = t.startswith("{") & t.endswith("}")
-    return F.when(looks_like_object, F.from_json(t, "map<string,string>"))
+    alone = F.concat(F.lit("["), t, F.lit("]"))
+    found = F.from_json(alone, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(looks_like_object & (F.size(found) == 1), F.get(found, F.lit(0)))
 
 
 def parse_action_log(lines: DataFrame) -> DataFrame:

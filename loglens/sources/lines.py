@@ -74,7 +74,8 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str], recursive:
     Directories are read recursively so ``.../yyyy/MM/dd/`` layouts are found.
     """
     inputs = expand_inputs(paths)
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    # Only a newline ends a line: a carriage return belongs to the last field.
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     text = reader.text(inputs)
     raw = text.select(
         F.col("_metadata.file_path").alias("path"),
@@ -105,6 +106,15 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parq
     raise ValueError(f"unknown line format: {fmt}")
 
 
+def lines_in_folders(lines: DataFrame, folders: Iterable[str] | None) -> DataFrame:
+    """The lines of files under the given folders; a folder named twice counts twice, None means all."""
+    if folders is None:
+        return lines
+    named = F.array(*(F.lit(folder.rstrip("/") + "/") for folder in folders)).cast("array<string>")
+    again = F.explode(F.filter(named, lambda folder: F.startswith(F.col("path"), folder)))
+    return lines.withColumn("_folder", again).drop("_folder")
+
+
 def union_inputs(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet") -> DataFrame:
     """UNION ALL of every input (comma-separated lists and globs allowed), as lines."""
     return read_lines(spark, expand_inputs(paths), fmt)

@@ -100,12 +100,14 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def refuse_output_over_inputs(spark: SparkSession, output: str, inputs: list[str]) -> None:
-    """Fail when an output path equals or contains any input path."""
+    """Fail when an output path equals or contains any input path, or a match of an input pattern."""
     out = qualified(spark, output).rstrip("/")
     for raw in inputs:
-        inp = qualified(spark, raw.split("*")[0]).rstrip("/")
-        if inp == out or inp.startswith(out + "/"):
-            raise ValueError(f"output path {output} contains input {raw}")
+        fs, pattern = _path(spark, raw)
+        matches = [qualified(spark, str(st.getPath())) for st in fs.globStatus(pattern) or []]
+        for inp in matches or [qualified(spark, raw)]:
+            if inp.rstrip("/") == out or inp.startswith(out + "/"):
+                raise ValueError(f"output path {output} contains input {inp}")
 
 
 def total_bytes(spark: SparkSession, paths: list[str]) -> int:

@@ -91,8 +91,9 @@ class BatchLog:
         """Rows of committed batches (those below ``before`` when given)."""
         from pyspark.sql import functions as F
 
-        batches = [b for b in self.committed() if before is None or b < before]
-        if not batches:
+        # Batches commit in order, so only one behind the last can be half written.
+        last = max((b for b in self.committed() if before is None or b < before), default=None)
+        if last is None:
             return None
         df = self.spark.read.parquet(os.path.join(self.root, "data"))
-        return df.filter(F.col("batch").isin(batches)).drop("batch")
+        return df.filter(F.col("batch") <= last).drop("batch")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from loglens.operators.approx import heavy_hitters
+from loglens.operators.approx import approx_heavy_referers
 from loglens.plans import catalog
 
 
@@ -34,13 +34,13 @@ def test_heavy_referers_exact_set(spark, tables_medium):
     assert all(abs(got[k] - hits[k]) <= 0.001 * n for k in got)
 
 
-def test_heavy_hitters_with_one_dominant_value(spark):
-    # Made-up values: one value holds a third of the rows, then a long tail.
-    values = ["hot"] * 3000 + [f"v{i % 4000}" for i in range(6000)] + ["warm"] * 150
-    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
-    got = {r.value: r.hits for r in heavy_hitters(df, "k", 0.01, capacity=200).collect()}
-    counts = Counter(values)
-    assert got == {k: v for k, v in counts.items() if v >= 0.01 * len(values)}
+def test_heavy_referers_with_one_dominant_value(spark):
+    """One referer holds half of all lines, 2% fall to another, and half of the tasks get no line."""
+    rows = [("big",)] * 5000 + [("some",)] * 200 + [(f"rare{k}",) for k in range(4800)]
+    kept = spark.createDataFrame(rows, "http_referer string").coalesce(1).union(spark.createDataFrame([], "http_referer string"))
+    got = {r.http_referer: r.hits_estimate for r in approx_heavy_referers(kept).collect()}
+    assert got == {"big": 5000.0, "some": 200.0}
+
 
 
 def test_quantiles_rank_condition(spark, tables_medium):
