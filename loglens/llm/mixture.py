@@ -11,6 +11,7 @@ permuted blocks, and a random key per block orders the shard.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil, gcd
 
 import numpy as np
@@ -85,11 +86,12 @@ PLAN = ("source_tag string, source_size long, target double, block_length long,
 
 def shard_of(ends: Column, draw: Column, shards: int) -> Column:
     """The shard whose range holds a draw: a descent to the first end above it."""
-    steps = [1 << k for k in reversed(range((shards - 1).bit_length()))]
+    def ahead(step: int) -> Callable[[Column], Column]:
+        return lambda at: F.when((at + step < shards) & (F.get(ends, at + step - 1) <= draw), at + step).otherwise(at)
+
     place = F.lit(0)
-    for step in steps:
-        ahead = lambda at, step=step: F.when((at + step <= shards - 1) & (F.get(ends, at + step - 1) <= draw), at + step).otherwise(at)
-        place = let(place, ahead)
+    for level in reversed(range((shards - 1).bit_length())):
+        place = let(place, ahead(1 << level))
     return place
 
 
