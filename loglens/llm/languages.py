@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loglens.llm.common import map_texts
 
 # Texts per language that a model is fitted on; more do not sharpen centroids.
-SAMPLE = 1000
+SAMPLE = 500
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -59,7 +59,7 @@ class LanguageModel:
     least: float
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
-        weighted = np.log1p(counts) * self.rarity
+        weighted = np.log1p(counts, dtype=np.float32) * self.rarity
         return weighted / np.maximum(np.linalg.norm(weighted, axis=-1, keepdims=True), 1e-12)
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
@@ -95,11 +95,11 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     chosen = usable.join(share, lang).filter(draw < F.col("share"))
 
     def make() -> Callable[[pa.RecordBatch], dict[str, object]]:
-        return lambda batch: {"counts": [triples(t.as_py()).astype(np.uint32).tobytes() for t in batch.column(1)]}
+        return lambda batch: {"counts": [np.minimum(triples(t.as_py()), 65_535).astype(np.uint16).tobytes() for t in batch.column(1)]}
 
-    rows = map_texts(chosen, [lang, text], make, counts="binary").orderBy(lang, "counts").collect()
-    counts = np.array([np.frombuffer(row["counts"], np.uint32) for row in rows]).reshape(-1, DIMENSIONS)
-    rarity = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1
+    rows = sorted(map_texts(chosen, [lang, text], make, counts="binary").collect())
+    counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint16).reshape(-1, DIMENSIONS)
+    rarity = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
     model = LanguageModel(rarity, np.zeros((0, DIMENSIONS)), [], 0.0)
     if not rows:
         return model
