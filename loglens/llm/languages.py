@@ -89,10 +89,13 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     Rows with a null text, language or letter are left out.  Only one vector
     of fixed length per sampled text reaches the Spark driver.
     """
-    usable = docs.filter(F.col(lang).isNotNull() & F.col(text).rlike("\\p{L}"))
-    share = usable.groupBy(lang).agg((sample / F.count(F.lit(1))).alias("share"))
+    usable = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    counts = usable.groupBy(lang).count().collect()  # one row per language
+    if not counts:
+        return LanguageModel(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], 0.0)
+    shares = F.create_map(*(F.lit(value) for row in counts for value in (row[lang], sample / row["count"])))
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
-    chosen = usable.join(share, lang).filter(draw < F.col("share"))
+    chosen = usable.filter((draw < shares[F.col(lang)]) & F.col(text).rlike("\\p{L}"))
 
     def make() -> Callable[[pa.RecordBatch], dict[str, object]]:
         return lambda batch: {"counts": [np.minimum(triples(t.as_py()), 65_535).astype(np.uint16).tobytes() for t in batch.column(1)]}
@@ -101,7 +104,7 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.uint16).reshape(-1, DIMENSIONS)
     rarity = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
     model = LanguageModel(rarity, np.zeros((0, DIMENSIONS)), [], 0.0)
-    if not rows:
+    if not rows:  # no training text has a letter
         return model
     vectors, names = model.vector(counts), np.array([row[lang] for row in rows])
     groups = {name: clusters(vectors[names == name], CENTROIDS) for name in sorted(set(names.tolist()))}
