@@ -3,7 +3,7 @@
 The merges of a byte-pair vocabulary are compiled, state by state as texts
 need them, into a deterministic finite-state transducer over characters.  Each
 transition carries the number of tokens it adds (or takes back, when a
-character joins tokens that were counted apart), so counting a text is one
+character joins tokens that were counted apart), so reading a new word is one
 table step per character and no token is ever built.
 
 A state holds what the future can still depend on: every suffix of the text
@@ -15,11 +15,13 @@ together gives the same two back.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from loglens.llm.common import map_texts, read_file
@@ -32,6 +34,10 @@ CHUNK_CHARS = 65_536
 MAX_STATES = 400_000
 
 SPACE = "▁"
+WORD = re.compile("▁+[^▁]*")
+
+# Longer words are counted anew each time.
+LONGEST_KEPT = 64
 
 
 def piece_scores(model: bytes) -> dict[str, float]:
@@ -72,9 +78,11 @@ class TokenTransducer:
         self.max_states = max_states
         self.growing = {piece[:k] for piece in scores for k in range(1, len(piece))}
         self.inside = {piece[k : k + 2] for piece in scores for k in range(len(piece) - 1)}
+        self.by_word = not any(a != SPACE and b == SPACE for a, b in self.inside)
         self.reset()
 
     def reset(self) -> None:
+        self.totals = _Totals(self)
         self.states: dict[tuple, _State] = {}
         self.follows: dict[tuple[str | None, str], bool] = {}
         self.start = self.state((("", None, 0),))
@@ -89,12 +97,15 @@ class TokenTransducer:
     def merge(self, text: str) -> list[str]:
         """Byte-pair encoding of a short text by its definition: best score first, leftmost on ties."""
         parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -float("inf")), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -float("inf"):
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-        return parts
+        while True:
+            best, at = None, 0
+            for k in range(len(parts) - 1):
+                score = self.scores.get(parts[k] + parts[k + 1])
+                if score is not None and (best is None or score > best):
+                    best, at = score, k
+            if best is None:
+                return parts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def may_follow(self, last: str | None, token: str) -> bool:
         key = (last, token)
@@ -139,19 +150,41 @@ class TokenTransducer:
         end, tokens = self.run(left.end, right.head)
         return ChunkMap(left.head, end if right.end is None else right.end, left.tokens + tokens + right.tokens)
 
-    def count(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
-        """Tokens of a whole text, as the sum its composed chunk maps give from the start state."""
-        if not text:
-            return 0
-        if len(self.states) > self.max_states:
-            self.reset()
-        text = SPACE + text.replace(" ", SPACE)
+    def count_part(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
+        """Tokens of a part that stands for itself, as the sum its composed chunk maps give from the start state."""
         if len(text) <= chunk_chars:
             return self.run(self.start, text)[1]
         chunks = (text[k : k + chunk_chars] for k in range(0, len(text), chunk_chars))
         whole = reduce(self.compose, map(self.chunk_map, chunks))
         return self.run(self.start, whole.head)[1] + whole.tokens
 
+    def count(self, text: str) -> int:
+        """Tokens of a whole text.
+
+        If no token of the vocabulary runs on from a word into the space
+        behind it, every word starts from the same state, and words that
+        occur again are known already.
+        """
+        if not text:
+            return 0
+        if len(self.states) > self.max_states or len(self.totals) > self.max_states:
+            self.reset()
+        text = SPACE + text.replace(" ", SPACE)
+        return sum(map(self.totals.__getitem__, WORD.findall(text) if self.by_word else [text]))
+
+
+class _Totals(dict):
+    """Tokens of the words met so far."""
+
+    def __init__(self, machine: TokenTransducer):
+        self.machine = machine
+
+    def __missing__(self, word: str) -> int:
+        total = self.machine.count_part(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = total
+        return total
+
 
 class ChunkMap(NamedTuple):
     """State map of one chunk: ``head`` still depends on the state before it.
@@ -166,6 +199,17 @@ class ChunkMap(NamedTuple):
     tokens: int
 
 
+# The transducer a Python worker compiled last; its next tasks go on with it.
+COMPILED: dict[int, TokenTransducer] = {}
+
+
+def compiled(name: int, scores: Broadcast) -> TokenTransducer:
+    if name not in COMPILED:
+        COMPILED.clear()
+        COMPILED[name] = TokenTransducer(scores.value)
+    return COMPILED[name]
+
+
 def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokens and bytes of every whole text: ``(key, n_bytes, n_tokens)``.
 
@@ -175,10 +219,11 @@ def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: st
     counts as an empty one, 0 bytes and 0 tokens.  Repeated rows are counted
     each for itself; other columns are not looked at.
     """
-    scores = docs.sparkSession.sparkContext.broadcast(piece_scores(read_file(model_path)))
+    model = read_file(model_path)
+    name, scores = hash(model), docs.sparkSession.sparkContext.broadcast(piece_scores(model))
 
     def make() -> Callable[[pa.RecordBatch], dict[str, object]]:
-        transducer = TokenTransducer(scores.value)
+        transducer = compiled(name, scores)
 
         def each(batch: pa.RecordBatch) -> dict[str, object]:
             texts = [value.as_py() or "" for value in batch.column(1)]

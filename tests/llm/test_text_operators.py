@@ -172,7 +172,7 @@ def test_token_counts_equal_the_library(spark):
     assert got == {k: (len((t or "").encode()), len(library.encode(t or ""))) for k, t in enumerate(texts)}
     counter = tokens.TokenTransducer(tokens.piece_scores(tokens.read_file(model)))
     for size in (1, 2, 5, 64):
-        assert counter.count(SENTENCE, size) == len(library.encode(SENTENCE))
+        assert counter.count_part("▁" + SENTENCE.replace(" ", "▁"), size) == len(library.encode(SENTENCE))
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div>
