@@ -185,10 +185,10 @@ def fit_toxicity(
     def make() -> Callable[[pa.RecordBatch], dict[str, object]]:
         return lambda batch: {"features": [voters.features(t.as_py()).tolist() for t in batch.column(1)]}
 
-    rows = map_texts(chosen, ["toxic", "text"], make, features="array<double>").orderBy("features").collect() if n_toxic else []
+    rows = map_texts(chosen, ["toxic", "text"], make, features="array<double>").collect() if n_toxic else []
     if not rows:
         return ToxicityModel(voters, np.array([0.0] * len(voters.learned) + [3.0, 1.0, 1.0, 1.0, 0.0, -2.0]))
-    features = np.array([row["features"] for row in rows])
+    features = np.array(sorted(row["features"] for row in rows))  # in one order, whatever task was first
     votes = (features > 0).astype(float)
     return ToxicityModel(voters, fit_linear(features, label_posteriors(votes[:, :-1], n_toxic / len(rows))))
 
