@@ -32,8 +32,8 @@ ROUNDS = 15
 REJECT_SHARE = 0.001
 REJECT_MARGIN = 0.5
 
-# Triples a text must have to be rejected by distance: one word proves nothing.
-REJECT_TRIPLES = 40
+# Triples a text must have to be rejected by distance: a few words prove nothing.
+REJECT_TRIPLES = 200
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
