@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import safe_ratio
-from loglens.operators import actions, approx, cleaning, geo, graph, quality, referers, retention, traffic
+from loglens.operators import actions, approx, cleaning, geo, graph, journeys, quality, referers, retention, traffic
 from loglens.operators.joins import broadcast_if_small
 from loglens.plans import jobs, state
 from loglens.plans.backfill import backfill_clean
@@ -430,6 +430,16 @@ def action_completion_by_type(spark: SparkSession, tables_dir: str) -> DataFrame
     return actions.completion_by_type(actions.match_head_tail(read_action_log(spark, tables_dir)))
 
 
+def items_liked_together(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For every liked item, the others most often liked by the same accounts."""
+    return journeys.items_liked_together(read_action_log(spark, tables_dir), n)
+
+
+def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors who get from the cart to a paid order within a day, page by page."""
+    return journeys.page_funnel(_clean_without_place(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- state and backfill
 
 
