@@ -44,7 +44,10 @@ def action_totals_by_day(actions: DataFrame) -> DataFrame:
 
 
 def match_head_tail(actions: DataFrame) -> DataFrame:
-    """One row per seid with head and tail times, duration, state and result."""
+    """One row per seid with head and tail times, duration, state and result.
+
+    ``head_day`` and ``head`` (mid, user_id, param) come from its first head row.
+    """
     is_head = F.col("kind") == "head"
     is_tail = F.col("kind") == "tail"
     key = _order_key()
@@ -57,6 +60,7 @@ def match_head_tail(actions: DataFrame) -> DataFrame:
         F.min_by(F.col("ugctype"), F.when(is_head, key)).alias("head_type"),
         F.min_by(F.col("ugctype"), F.when(is_tail, key)).alias("tail_type"),
         F.min_by(F.col("log_date"), F.when(is_head, key)).alias("head_day"),
+        F.min_by(F.struct("mid", "user_id", "param"), F.when(is_head, key)).alias("head"),
     )
     state = (
         F.when((F.col("heads") > 0) & (F.col("tails") > 0), F.lit("complete"))
@@ -72,6 +76,7 @@ def match_head_tail(actions: DataFrame) -> DataFrame:
         state.alias("state"),
         F.when(F.col("tails") > 0, F.col("result")).alias("result"),
         "head_day",
+        "head",
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import safe_ratio
-from loglens.operators import actions, approx, cleaning, geo, graph, journeys, quality, referers, retention, traffic
+from loglens.operators import actions, approx, cleaning, geo, graph, journeys, quality, referers, retention, traffic, visits
 from loglens.operators.joins import broadcast_if_small
 from loglens.plans import jobs, state
 from loglens.plans.backfill import backfill_clean
@@ -422,7 +422,7 @@ def action_totals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_action_head_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each action's start and completion paired by action id."""
-    return actions.match_head_tail(read_action_log(spark, tables_dir)).drop("head_day")
+    return actions.match_head_tail(read_action_log(spark, tables_dir)).drop("head_day", "head")
 
 
 def action_completion_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,6 +440,17 @@ def page_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.page_funnel(_clean_without_place(spark, tables_dir))
 
 
+def visit_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = visits.VISIT_GAP_MS) -> DataFrame:
+    """Each visitor's visits: where they came from, began and ended."""
+    return visits.visit_sessions(_clean_without_place(spark, tables_dir), gap_ms)
+
+
+def revenue_by_entry_referer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, paying visits, top-ups and money per referer that brought the visit."""
+    matched = actions.match_head_tail(read_action_log(spark, tables_dir))
+    return visits.revenue_by_entry_referer(visit_sessions(spark, tables_dir), matched)
+
+
 # ---------------------------------------------------------------- state and backfill
 
 

@@ -843,3 +843,49 @@ ORDER BY hits DESC, http_referer LIMIT 10"""
 )
 
 REFERENCE_SQL["top_referers_from_raw"] = TOP_REFERERS_FROM_RAW_SQL
+
+# Visits with the default pause of 30 minutes; copies of a line count once.
+VISIT_CTE = """
+timed AS (SELECT DISTINCT ON (path, line_no) * FROM clean WHERE timestamp_ms >= 0),
+paused AS (
+    SELECT *, coalesce(timestamp_ms - lag(timestamp_ms) OVER w > 1800000, false) AS begins
+    FROM timed WINDOW w AS (PARTITION BY mid, user_id ORDER BY timestamp_ms, path, line_no)
+),
+visited AS (
+    SELECT *, sum(CAST(begins AS INTEGER)) OVER (PARTITION BY mid, user_id ORDER BY timestamp_ms, path, line_no) AS visit FROM paused
+),
+visits AS (
+    SELECT mid, user_id, min(timestamp_ms) AS start_ms, max(timestamp_ms) AS end_ms, count(*) AS hits,
+        first(http_referer ORDER BY timestamp_ms, path, line_no) AS entry_referer,
+        first(http_request ORDER BY timestamp_ms, path, line_no) AS entry_target,
+        last(http_request ORDER BY timestamp_ms, path, line_no) AS exit_target
+    FROM visited GROUP BY mid, user_id, visit
+)"""
+
+VISIT_SESSIONS_SQL = _with(CLEAN_CTE, VISIT_CTE) + "SELECT * FROM visits"
+
+REVENUE_BY_ENTRY_REFERER_SQL = (
+    _with(CLEAN_CTE, VISIT_CTE, ACTION_CTE, ACTION_MATCH_CTE)
+    + """
+, topups AS (
+    SELECT m.head_time, h.mid, h.user_id,
+        coalesce(CASE WHEN regexp_full_match(h.param['rmb'], '[+-]?[0-9]+') THEN TRY_CAST(h.param['rmb'] AS BIGINT) END, 0) AS rmb
+    FROM matched m JOIN ranked h ON h.seid = m.seid AND h.kind = 'head' AND h.rn = 1
+    WHERE m.ugctype = 'topup' AND m.result = 'ok'
+),
+placed AS (
+    SELECT t.*, v.start_ms, v.entry_referer FROM topups t LEFT JOIN visits v
+    ON v.mid = t.mid AND v.user_id = t.user_id AND t.head_time BETWEEN v.start_ms AND v.end_ms + 1800000
+),
+paid AS (
+    SELECT entry_referer, count(DISTINCT (mid, user_id, start_ms)) FILTER (WHERE start_ms IS NOT NULL) AS paying_visits,
+        count(*) AS topups, CAST(sum(rmb) AS BIGINT) AS rmb_total
+    FROM placed GROUP BY entry_referer
+),
+came AS (SELECT entry_referer, count(*) AS visits FROM visits GROUP BY entry_referer)
+SELECT coalesce(c.entry_referer, p.entry_referer) AS entry_referer, coalesce(visits, 0) AS visits,
+    coalesce(paying_visits, 0) AS paying_visits, coalesce(topups, 0) AS topups, coalesce(rmb_total, 0) AS rmb_total
+FROM came c FULL JOIN paid p ON c.entry_referer IS NOT DISTINCT FROM p.entry_referer"""
+)
+
+REFERENCE_SQL.update({"visit_sessions": VISIT_SESSIONS_SQL, "revenue_by_entry_referer": REVENUE_BY_ENTRY_REFERER_SQL})
