@@ -140,6 +140,26 @@ def start_event_day_visitors_stream(
 # ---------------------------------------------------------------- hourly status counts
 
 
+def _hourly_status_counts(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    kept = cleaning.kept_access_lines(line_stream(spark, landing, files_per_batch))
+    typed = cleaning.coerce_numeric_fields(kept).filter(F.col("timestamp_ms") >= 0)
+    timed = typed.withColumn("event_time", event_instant()).filter(F.col("event_time").isNotNull())
+    return (
+        timed.withWatermark("event_time", LATENESS)
+        .groupBy(F.window("event_time", "1 hour"), "status")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .select(F.col("window.start").alias("window_start"), "status", "hits")
+    )
+
+
+def start_final_hourly_status_stream(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
+) -> StreamingQuery:
+    """Append each hour's hits per status to ``output`` once, when no line within the lateness can change them."""
+    counts = _hourly_status_counts(spark, landing, files_per_batch)
+    return _start(counts.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(output)
+
+
 def start_hourly_status_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
@@ -149,15 +169,7 @@ def start_hourly_status_stream(
     lateness bound; every micro-batch upserts the windows it changed into
     the maintained table.
     """
-    kept = cleaning.kept_access_lines(line_stream(spark, landing, files_per_batch))
-    typed = cleaning.coerce_numeric_fields(kept).filter(F.col("timestamp_ms") >= 0)
-    timed = typed.withColumn("event_time", event_instant()).filter(F.col("event_time").isNotNull())
-    counts = (
-        timed.withWatermark("event_time", LATENESS)
-        .groupBy(F.window("event_time", "1 hour"), "status")
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .select(F.col("window.start").alias("window_start"), "status", "hits")
-    )
+    counts = _hourly_status_counts(spark, landing, files_per_batch)
     out = BatchTable(spark, table)
 
     def commit(batch: DataFrame, batch_id: int) -> None:

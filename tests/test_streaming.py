@@ -116,3 +116,16 @@ def test_live_geo_stream_uses_committed_table(spark, tables_small, tmp_path):
     got = Counter(tuple(r) for r in jobs.read_log(spark, out).select(*CLEAN_RECORD_COLUMNS).collect())
     want = Counter(tuple(r) for r in catalog.clean_access_logs(spark, tables_small).select(*CLEAN_RECORD_COLUMNS).collect())
     assert got == want
+
+
+def test_final_hours_are_emitted_once(spark, tables_small, tmp_path):
+    lines = TableFolder(spark, tables_small).lines("access_log")
+    landing, live, final = (str(tmp_path / n) for n in ("landing", "live", "final"))
+    for half in _split_paths(lines):
+        _land(spark, lines, landing, half)
+        jobs.await_all([jobs.start_final_hourly_status_stream(spark, landing, final, str(tmp_path / "ck-final"))])
+    jobs.await_all([jobs.start_hourly_status_stream(spark, landing, live, str(tmp_path / "ck-live"))])
+    every = {tuple(r) for r in jobs.read_table(spark, live).collect()}
+    done = [tuple(r) for r in spark.read.parquet(final).collect()]
+    assert done and len(done) == len(set(done)) and set(done) < every
+    assert max(r[0] for r in done) < max(r[0] for r in every)
