@@ -48,8 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their target weights: the training texts, block by block, with their shard."""
-    return mixture.mixed_texts(mixture.mix_sources(docs, MIX_SHARE))
+    """Mix the sources to their target weights: the training texts, shard by shard, each in random order."""
+    return mixture.shuffle_shards(mixture.mixed_texts(mixture.mix_sources(docs, MIX_SHARE)))
 
 
 STAGES = [

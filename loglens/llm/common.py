@@ -27,6 +27,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
+def spaced_words(text: Column) -> Column:
+    """The same words as :func:`words`, each with the white space after it, the first also with that before it."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"), F.lit(0))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and leave every other character alone."""
     return F.translate(text, UPPER, LOWER)

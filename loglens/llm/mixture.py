@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import let, saved, words
+from loglens.llm.common import let, saved, spaced_words, words
 
 # Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -31,6 +31,9 @@ MIN_BLOCKS = 256
 # No document is taken more often than this.
 MAX_PASSES = 2
 
+# Output shards of the mix.
+SHARDS = 64
+
 
 def source_targets(sizes: list[int], share: float, weights: tuple[int, ...] = WEIGHTS, passes: int = MAX_PASSES) -> list[float]:
     """Words each source should give: ``share`` of all words by weight, at most ``passes`` times its size.
@@ -96,7 +99,7 @@ def shard_of(ends: Column, draw: Column, shards: int) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, share: float = 1.5, shards: int = 64, block_words: int = BLOCK_WORDS, seed: int = 7,
+    docs: DataFrame, share: float = 1.5, shards: int = SHARDS, block_words: int = BLOCK_WORDS, seed: int = 7,
     key: str = "doc_id", text: str = "text", source: str = "source",
 ) -> DataFrame:
     """Decide which words of each document the mix takes, and into which shard they go.
@@ -159,11 +162,19 @@ def taken_words() -> Column:
 def mixed_texts(mixed: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: one row per part taken, ``(shard, place, key, source, first, text)``.
 
-    Words of a part are joined by one space.  Reading a shard in the order of
-    ``place`` gives its blocks in random order.
+    A part is cut out of the text as it stands, white space included: every
+    word carries the blanks that follow it, the first one also those before it.
     """
-    cut = let(words(F.col(f"`{text}`")), lambda w: F.transform("takes", lambda t: F.struct(
+    cut = let(spaced_words(F.col(f"`{text}`")), lambda w: F.transform("takes", lambda t: F.struct(
         t["shard"].alias("shard"), t["place"].alias("place"), t["first"].alias("first"),
-        F.array_join(F.slice(w, (t["first"] + 1).cast("int"), (t["end"] - t["first"]).cast("int")), " ").alias("text"))))
+        F.array_join(F.slice(w, (t["first"] + 1).cast("int"), (t["end"] - t["first"]).cast("int")), "").alias("text"))))
     parts = mixed.select(F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), F.explode(cut).alias("part"))
     return parts.select("part.shard", "part.place", F.col("key").alias(key), F.col("source").alias(source), "part.first", F.col("part.text").alias(text))
+
+
+def shuffle_shards(parts: DataFrame, shards: int = SHARDS, key: str = "doc_id") -> DataFrame:
+    """Bring the parts of a shard together, in the order of ``place``: its blocks in random order.
+
+    Every shard is one partition, so writing the result gives one file per shard.
+    """
+    return parts.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "place", f"`{key}`", "first")

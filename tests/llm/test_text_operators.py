@@ -124,10 +124,24 @@ def test_mix_meets_targets_and_shares_blocks_out(spark):
     assert abs(sum({r.source: r.target for r in rows}.values()) - 1.5 * sum(words)) < 1e-6
     parts = mixture.mixed_texts(mixed).collect()
     assert {p.shard for p in parts} == set(range(5))
-    assert all(p.text == " ".join(texts[p.doc_id].split()[p.first : p.first + len(p.text.split())]) for p in parts)
+    for p in parts:
+        pieces = re.findall(r"\s*\S+\s*", texts[p.doc_id], re.ASCII)
+        assert p.text == "".join(pieces[p.first : p.first + len(p.text.split())])
     assert sum(len(p.text.split()) for p in parts) == sum(r.taken for r in rows)
 
 
+def test_mix_keeps_white_space_and_shuffles_shards(spark):
+    texts = [f"\n  def f{k}():\n\n\treturn {k}  \r\n" for k in range(200)]
+    mixed = mixture.mix_sources(_docs(spark, texts, ("a",)), shards=3, block_words=4)
+    shards = mixture.shuffle_shards(mixture.mixed_texts(mixed), 3).rdd.glom().collect()
+    assert [{p.shard for p in shard} for shard in shards] == [{0}, {1}, {2}]
+    for shard in shards:
+        places = [p.place for p in shard]
+        assert places == sorted(places) and [p.doc_id for p in shard] != sorted(p.doc_id for p in shard)
+    whole = [p for shard in shards for p in shard if len(p.text.split()) == 4]
+    assert whole and all(p.text == texts[p.doc_id] for p in whole)
+
+
 def test_targets_stop_at_twice_the_source():
     assert mixture.source_targets([10, 1000, 1000], 1.5) == [20.0, pytest.approx(2995 * 2 / 3), pytest.approx(2995 / 3)]
     assert mixture.source_targets([0, 10], 1.5) == [0.0, 15.0]
