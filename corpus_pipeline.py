@@ -26,9 +26,10 @@ from loglens.tables import TableFolder
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of no known language; name the language where it is missing."""
-    found = languages.identify_languages(docs, languages.fit_languages(docs)).filter(~F.col("rejected"))
-    named = docs.join(found.select("doc_id", "lang_pred").distinct(), "doc_id")
-    return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # The whole row is the key, so rows without an id, or with a repeated one, keep their own decision.
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    found = languages.identify_languages(rows, languages.fit_languages(docs), key="doc").filter(~F.col("rejected"))
+    return found.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -144,14 +144,10 @@ def _searcher(items: list[tuple[str | None, str | None]], window: int, with_text
     return each
 
 
-def drop_leaking(
-    docs: DataFrame, items: DataFrame, window: int = 10, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
+def drop_leaking(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
     """The documents without any benchmark window, with all their columns.
 
-    Documents with a null key have no name to drop them by and stay only if no
-    document with a null key leaks.
+    Every row is judged by its own text, whatever its key.
     """
-    leaking = find_leaks(docs, items, window, key, text).filter(F.size("spans") > 0).select(F.col(key).alias("leaking_key"))
-    return docs.join(leaking, F.col(f"`{key}`").eqNullSafe(F.col("leaking_key")), "left_anti")
-
+    rows = docs.select(F.struct("*").alias("doc"), F.col(f"`{text}`").alias("text"))
+    return find_leaks(rows, items, window, "doc").filter(F.size("spans") == 0).select("doc.*")

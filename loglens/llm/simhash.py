@@ -211,6 +211,13 @@ def near_duplicates(
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest key, with all its columns."""
-    found = near_duplicates(docs, shingle_words, max_bits, key, text)
-    return docs.join(found.filter(F.col(key) == F.col("component_id")).select(key), key, "left_semi")
+    """Keep one document of each near-duplicate group, the one with the smallest key, with all its columns.
+
+    Of rows that share this key one is kept; a row without a key is kept if
+    its whole group has none.
+    """
+    numbered = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    name = F.struct(F.col(f"doc.`{key}`").isNull().alias("unnamed"), F.col(f"doc.`{key}`").alias("key"), "row")
+    found = near_duplicates(numbered.select(name.alias("name"), F.col(f"doc.`{text}`").alias("text")), shingle_words, max_bits, "name")
+    kept = found.filter(F.col("name.row") == F.col("component_id.row")).select("name.row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

@@ -80,6 +80,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found[4] == found[5] and found[0] == found[1] == (0, 0)
 
 
+def test_pipeline_stages_take_missing_and_repeated_ids(spark):
+    import corpus_pipeline
+
+    german = "der schnelle braune fuchs springt heute wieder über den faulen hund und sieben weitere wörter folgen ihm nach hause"
+    texts = [(None, SENTENCE, "en"), (None, german, "de"), (1, SENTENCE, None), (1, german, None), (2, SENTENCE, "en"), (2, SENTENCE, "en"), (3, None, "en")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    named = [tuple(r) for r in corpus_pipeline.name_languages(spark, docs, "").collect()]
+    assert Counter(named) == Counter((k, t, "en" if t == SENTENCE else "de") for k, t, _ in texts if t)
+    first = simhash.keep_first(docs.filter("text is not null"))
+    assert sorted((r.doc_id, r.text) for r in first.collect()) == [(1, german), (1, SENTENCE)]
+    assert [tuple(r) for r in simhash.keep_first(docs.limit(1)).collect()] == texts[:1]
+    item = spark.createDataFrame([("a", german)], "item_id string, text string")
+    assert Counter(r.doc_id for r in decontaminate.drop_leaking(docs, item).collect()) == Counter([None, 1, 2, 2, 3])
+
+
 def test_bit_planes_find_every_close_pair():
     import numpy as np
 
