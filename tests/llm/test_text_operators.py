@@ -243,3 +243,21 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     model = toxicity.fit_toxicity(docs.filter(~held), docs.filter(~held).select("doc_id", "toxic"))
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
     assert all((scores[k] >= 0.5) == (k % 6 == 0) for k in range(600)) and scores[1000] < 0.5
+
+
+def test_texts_in_a_language_not_learned_are_rejected(spark):
+    """Made-up vocabularies stand for three languages; the third borrows words and is left out of training."""
+    import random
+
+    rng = random.Random(1)
+    vocabulary = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(80)]
+                  for lang, letters in (("xx", "abcdefgh"), ("yy", "ijklmnop"), ("zz", "qrstuvwz"))}
+    vocabulary["zz"] += vocabulary["xx"][:40]
+    rows = [(k, " ".join(rng.choices(vocabulary[lang], k=k % 100 + 1)), lang) for k, lang in enumerate(["xx", "yy", "zz"] * 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.fit_languages(docs.filter(~languages.held_out("doc_id") & (F.col("lang") != "zz")))
+    found = languages.identify_languages(docs.filter(languages.held_out("doc_id")), model).collect()
+    long_foreign = [r.rejected for r in found if rows[r.doc_id][2] == "zz" and r.doc_id % 100 >= 25]
+    assert sum(long_foreign) >= 0.95 * len(long_foreign)
+    learned = [r for r in found if rows[r.doc_id][2] != "zz"]
+    assert sum(r.rejected for r in learned) <= 0.01 * len(learned)
