@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import chat, decontaminate, languages, linededup, mixture, pages, quality, simhash, tokens, toxicity
+from loglens.llm import chat, decontaminate, languages, linededup, mixture, pages, prefixes, quality, resample, simhash, tokens, toxicity
 from loglens.tables import TableFolder
 
 # Context length that a training sequence may not exceed, and the vocabulary it is counted in.
@@ -25,6 +25,9 @@ COMMON_LINE_DOCS = 10
 LEAK_WINDOW_WORDS = 10
 MIX_SHARE = 1.5
 TOXIC_SCORE = 0.5
+DRAWN_PERCENT = 10
+DRAWN_MIN_WORDS = 20
+DRAW_SEED = 2024
 
 
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +108,16 @@ def conversation_round_trip(turns: DataFrame) -> DataFrame:
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark."""
+    tables = TableFolder(spark, tables_dir)
+    drawn = resample.resample(
+        tables.table("documents"), tables.table("benchmark"), DRAWN_PERCENT, max_run=1, min_words=DRAWN_MIN_WORDS, seed=DRAW_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every opening that conversations share or have alone, and what computing it only once saves."""
+    return prefixes.prefix_trie(turns, conversations)
