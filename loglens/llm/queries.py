@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import chat, decontaminate, languages, linededup, mixture, pages, prefixes, quality, resample, simhash, tokens, toxicity
+from loglens.llm import chat, decontaminate, languages, linededup, mixture, pages, pii, prefixes, quality, resample, simhash, tokens, toxicity
 from loglens.tables import TableFolder
 
 # Context length that a training sequence may not exceed, and the vocabulary it is counted in.
@@ -121,3 +121,13 @@ def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Every opening that conversations share or have alone, and what computing it only once saves."""
     return prefixes.prefix_trie(turns, conversations)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: plain finds per kind, and all spans with those written in other ways."""
+    docs = TableFolder(spark, tables_dir).table("documents")
+    found = pii.find_personal_data(docs, pii.fit_spans(docs))
+    plain = F.filter("spans", lambda s: s["plain"])
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", *counts, F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
