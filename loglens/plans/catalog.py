@@ -20,6 +20,7 @@ from loglens.operators import actions, approx, cleaning, geo, graph, journeys, q
 from loglens.operators.joins import broadcast_if_small
 from loglens.plans import jobs, state
 from loglens.plans.backfill import backfill_clean
+from loglens.plans.nightly import nightly_job
 from loglens.session import saved_table, scratch_folder
 from loglens.sources.access import parse_clean_access, parse_raw_access
 from loglens.sources.actions import parse_action_log
@@ -476,6 +477,12 @@ def resume_clean_backfill(
     return out if out is not None else _clean(spark, tables_dir).limit(0)
 
 
+def daily_site_reports(spark: SparkSession, tables_dir: str, n: int = 10, output: str | None = None) -> DataFrame:
+    """The nightly run over all raw log files: clean days, referers, visitors and retention, published together."""
+    t = TableFolder(spark, tables_dir)
+    return nightly_job(spark, t.path("access_log"), t.path("geo_lines"), _output(spark, output), n)
+
+
 # ---------------------------------------------------------------- estimates
 
 

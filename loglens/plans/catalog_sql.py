@@ -889,3 +889,24 @@ FROM came c FULL JOIN paid p ON c.entry_referer IS NOT DISTINCT FROM p.entry_ref
 )
 
 REFERENCE_SQL.update({"visit_sessions": VISIT_SESSIONS_SQL, "revenue_by_entry_referer": REVENUE_BY_ENTRY_REFERER_SQL})
+
+# All lines of a day once, with what the nightly run reports about it.
+DAILY_SITE_REPORTS_SQL = _with(RAW_ACCESS_CTE) + """
+, once AS (SELECT DISTINCT log_date, path, line_no, field_count, f[3] AS mid, f[4] AS user_id, f[8] AS http_referer FROM raw),
+good AS (SELECT * FROM once WHERE field_count >= 10),
+seen AS (SELECT DISTINCT log_date, mid, user_id FROM good),
+back AS (
+    SELECT s.log_date, count(*) AS visitors, count(t.mid) AS retained
+    FROM seen s LEFT JOIN seen t ON t.mid = s.mid AND t.user_id = s.user_id AND t.log_date = s.log_date + 1 GROUP BY s.log_date
+),
+ranked AS (
+    SELECT log_date, http_referer, row_number() OVER (PARTITION BY log_date ORDER BY count(*) DESC, encode(http_referer)) AS rn
+    FROM good GROUP BY log_date, http_referer
+),
+top AS (SELECT log_date, list(http_referer ORDER BY rn) AS referers FROM ranked WHERE rn <= 10 GROUP BY log_date)
+SELECT o.log_date, count(*) FILTER (WHERE field_count >= 10) AS clean_lines, count(*) FILTER (WHERE field_count < 10) AS dropped_lines,
+    coalesce(any_value(b.visitors), 0) AS visitors, coalesce(any_value(b.retained), 0) AS retained,
+    coalesce(any_value(t.referers), []) AS top_referers
+FROM once o LEFT JOIN back b USING (log_date) LEFT JOIN top t USING (log_date) GROUP BY o.log_date"""
+
+REFERENCE_SQL["daily_site_reports"] = DAILY_SITE_REPORTS_SQL

@@ -62,9 +62,11 @@ def _max_file_splits(spark: SparkSession, inputs: list[str], files: int) -> int:
     return files + storage.total_bytes(spark, inputs) // max(smallest, 1) + 1
 
 
-def read_text_lines(spark: SparkSession, paths: str | Iterable[str], recursive: bool = True) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | Iterable[str], recursive: bool = True, numbered: bool = True) -> DataFrame:
     """Read text files into ``(path, line_no, line)``.
 
+    Numbering reads the files a second time, so jobs that don't look at
+    ``line_no`` pass ``numbered=False`` and get NULL there.
     Line numbers are computed without reading a file in one task: each split
     of a file is numbered locally with ``monotonically_increasing_id`` (which
     is consecutive inside a split), and the line counts of the earlier splits
@@ -77,6 +79,8 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str], recursive:
     # Only a newline ends a line: a carriage return belongs to the last field.
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     text = reader.text(inputs)
+    if not numbered:
+        return text.select(F.col("_metadata.file_path").alias("path"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
     raw = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
@@ -97,12 +101,12 @@ def read_text_lines(spark: SparkSession, paths: str | Iterable[str], recursive:
     )
 
 
-def read_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet") -> DataFrame:
-    """Read a line source in either form: ``parquet`` line tables or ``text`` files."""
+def read_lines(spark: SparkSession, paths: str | Iterable[str], fmt: str = "parquet", numbered: bool = True) -> DataFrame:
+    """Read a line source in either form: ``parquet`` line tables or ``text`` files (see :func:`read_text_lines`)."""
     if fmt == "parquet":
         return read_line_table(spark, paths)
     if fmt == "text":
-        return read_text_lines(spark, paths)
+        return read_text_lines(spark, paths, numbered=numbered)
     raise ValueError(f"unknown line format: {fmt}")
 
 
