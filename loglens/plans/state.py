@@ -96,7 +96,7 @@ def seed_visitor_days(spark: SparkSession, state_root: str, day_inputs: str | It
 # ---------------------------------------------------------------- exact-IP location table
 
 
-def _geo_events(lines: DataFrame) -> DataFrame:
+def location_lines(lines: DataFrame) -> DataFrame:
     """Valid location lines tagged as base or update, with their ordering key."""
     geo = parse_geo_lines(lines)
     is_base = F.col("path").contains(BASE_MARKER)
@@ -158,10 +158,10 @@ def merge_geo_updates(lines: DataFrame) -> DataFrame:
     Base lines give the starting place (last line per ip wins, no date);
     update files then apply in date, path and line order.
     """
-    return _merged(_geo_events(lines))
+    return merged_places(location_lines(lines))
 
 
-def _merged(events: DataFrame) -> DataFrame:
+def merged_places(events: DataFrame) -> DataFrame:
     base_last = (
         events.filter(F.col("stage") == 0)
         .groupBy("ip")
@@ -182,15 +182,15 @@ def geo_updates_job(
     known by their path and skipped.
     """
     table_root, applied_root = os.path.join(state_root, "table"), os.path.join(state_root, "applied")
-    events = _geo_events(read_lines(spark, expand_inputs(geo_inputs), fmt))
+    events = location_lines(read_lines(spark, expand_inputs(geo_inputs), fmt))
     stored, applied = read_state(spark, table_root), read_state(spark, applied_root)
     if stored is None or applied is None:
         commit_state(spark, events, applied_root)
-        commit_state(spark, _merged(read_state(spark, applied_root)), table_root)
+        commit_state(spark, merged_places(read_state(spark, applied_root)), table_root)
         return read_state(spark, table_root)
     new = saved_table(events.join(applied.select("path").distinct(), "path", "left_anti"), "new-geo-lines")
     touched = new.select("ip").distinct()
-    again = _merged(applied.join(touched, "ip", "left_semi").unionByName(new))
+    again = merged_places(applied.join(touched, "ip", "left_semi").unionByName(new))
     # The table goes first: if the run stops before the lines are recorded,
     # the next one finds the same new files and computes the same places.
     commit_state(spark, stored.join(touched, "ip", "left_anti").unionByName(again), table_root)

@@ -26,7 +26,7 @@ from loglens.operators import cleaning, quality, referers
 from loglens.operators.traffic import day_start_instant, event_date, event_instant
 from loglens.schemas import CLEAN_RECORD_COLUMNS
 from loglens.sources.lines import LINE_SCHEMA
-from loglens.streaming.tables import BatchLog, BatchTable
+from loglens.streaming.tables import BatchLog, BatchTable, KeyedTable
 
 # Lateness accepted for event-time results: a day or an hour is final once
 # the stream has seen event times this far past its end.
@@ -38,7 +38,7 @@ def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _start(writer, checkpoint: str, available_now: bool):
+def start_writer(writer, checkpoint: str, available_now: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
@@ -70,11 +70,11 @@ def start_clean_stream(
     """
     lines = line_stream(spark, landing, files_per_batch)
     clean = cleaning.clean_records(cleaning.kept_access_lines(lines), geo)
-    q_clean = _start(
+    q_clean = start_writer(
         clean.writeStream.format("parquet").partitionBy("log_date"), os.path.join(checkpoint, "clean"), available_now
     ).start(output)
     bad = quality.quarantine_lines(lines)
-    q_bad = _start(
+    q_bad = start_writer(
         bad.writeStream.format("parquet").partitionBy("log_date"), os.path.join(checkpoint, "quarantine"), available_now
     ).start(quarantine_output)
     return [q_clean, q_bad]
@@ -90,14 +90,18 @@ def read_clean_stream(spark: SparkSession, output: str) -> DataFrame:
 def start_referer_hits_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Running hits per referer; the whole table is committed after every batch."""
+    """Running hits per referer; a batch rewrites only the parts of the table that its referers fall in."""
     counts = referers.referer_counts(cleaning.kept_access_lines(line_stream(spark, landing, files_per_batch)))
-    out = BatchTable(spark, table)
+    out = KeyedTable(spark, table, ["http_referer"])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        out.commit(batch, batch_id)
+        out.upsert(batch, batch_id)
+
+    return start_writer(counts.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now).start()
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(commit), checkpoint, available_now).start()
+
+def read_referer_hits_stream(spark: SparkSession, table: str) -> DataFrame | None:
+    return KeyedTable(spark, table, ["http_referer"]).read()
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame | None:
@@ -134,7 +138,7 @@ def start_event_day_visitors_stream(
             added = previous.unionByName(added).groupBy("event_date").agg(F.sum("visitors").alias("visitors"))
         out.commit(added.select("event_date", F.col("visitors").cast("bigint")), batch_id)
 
-    return _start(first_seen.writeStream.outputMode("append").foreachBatch(commit), checkpoint, available_now).start()
+    return start_writer(first_seen.writeStream.outputMode("append").foreachBatch(commit), checkpoint, available_now).start()
 
 
 # ---------------------------------------------------------------- hourly status counts
@@ -157,7 +161,7 @@ def start_final_hourly_status_stream(
 ) -> StreamingQuery:
     """Append each hour's hits per status to ``output`` once, when no line within the lateness can change them."""
     counts = _hourly_status_counts(spark, landing, files_per_batch)
-    return _start(counts.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(output)
+    return start_writer(counts.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(output)
 
 
 def start_hourly_status_stream(
@@ -182,7 +186,7 @@ def start_hourly_status_stream(
             merged = kept_rows.unionByName(batch)
         out.commit(merged, batch_id)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now).start()
+    return start_writer(counts.writeStream.outputMode("update").foreachBatch(commit), checkpoint, available_now).start()
 
 
 # ---------------------------------------------------------------- de-duplication
@@ -211,7 +215,7 @@ def start_dedupe_stream(
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return _start(passed.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(output)
+    return start_writer(passed.writeStream.format("parquet").outputMode("append"), checkpoint, available_now).start(output)
 
 
 # ---------------------------------------------------------------- next-day retention
@@ -268,7 +272,7 @@ def start_next_day_retention_stream(
             rows = previous.join(rows.select("log_date"), "log_date", "left_anti").unionByName(rows)
         report.commit(rows, batch_id)
 
-    return _start(pairs.writeStream.outputMode("append").foreachBatch(commit), checkpoint, available_now).start()
+    return start_writer(pairs.writeStream.outputMode("append").foreachBatch(commit), checkpoint, available_now).start()
 
 
 # ---------------------------------------------------------------- cleaning with a live location table
@@ -277,25 +281,29 @@ def start_next_day_retention_stream(
 def start_geo_update_stream(
     spark: SparkSession, geo_landing: str, table: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain the exact-IP table from streaming location files (base and updates)."""
-    from loglens.plans.state import _geo_events, apply_geo_updates, merge_geo_updates
+    """Maintain the exact-IP table from streaming location files (base and updates).
+
+    All lines are kept beside the table.  Addresses named in a batch are
+    computed anew from all their lines in date order, so a file that arrives
+    late never overrules a newer one.
+    """
+    from loglens.plans.state import location_lines, merged_places
 
     lines = line_stream(spark, geo_landing, files_per_batch)
-    out = BatchTable(spark, table)
+    out, seen = BatchTable(spark, table), BatchLog(spark, os.path.join(table, "lines"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= out.latest_batch():
             return
+        seen.append(location_lines(batch), batch_id)
+        touched = location_lines(batch).select("ip").distinct()
+        places = merged_places(seen.read().join(touched, "ip", "left_semi"))
         previous = out.read()
-        if previous is None:
-            merged = merge_geo_updates(batch)
-        else:
-            events = _geo_events(batch)
-            base_as_updates = events.withColumn("stage", F.lit(1))
-            merged = apply_geo_updates(previous, base_as_updates)
-        out.commit(merged, batch_id)
+        if previous is not None:
+            places = previous.join(touched, "ip", "left_anti").unionByName(places)
+        out.commit(places, batch_id)
 
-    return _start(lines.writeStream.foreachBatch(commit), checkpoint, available_now).start()
+    return start_writer(lines.writeStream.foreachBatch(commit), checkpoint, available_now).start()
 
 
 def start_live_geo_clean_stream(
@@ -321,7 +329,7 @@ def start_live_geo_clean_stream(
         clean = cleaning.clean_records(cleaning.kept_access_lines(batch), geo.select("ip", "province", "city"))
         log.append(clean, batch_id)
 
-    return _start(lines.writeStream.foreachBatch(commit), checkpoint, available_now).start()
+    return start_writer(lines.writeStream.foreachBatch(commit), checkpoint, available_now).start()
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame | None:

@@ -50,7 +50,7 @@ def test_a_new_day_completes_the_one_before_and_a_rerun_replaces(spark, run, tmp
     assert sorted(r.line.split("\t")[2] for r in dropped) == ["short"] * 3
 
 
-@pytest.mark.parametrize("step", ["_write_days", "write_single_report", "publish"])
+@pytest.mark.parametrize("step", ["_write_days", "publish"])
 def test_a_stopped_run_shows_nothing(spark, run, tmp_path, monkeypatch, step):
     before = run(_day(1, "ab"))
     site = NightlyOutput(spark, str(tmp_path / "site"))

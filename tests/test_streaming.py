@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from loglens.plans import catalog
 from loglens.schemas import CLEAN_RECORD_COLUMNS
 from loglens.sources.geo import geo_table
-from loglens.streaming import jobs
-from loglens.streaming.tables import BatchTable
+from loglens.streaming import jobs, places
+from loglens.streaming.tables import BatchTable, KeyedTable
 from loglens.tables import TableFolder
 
 
@@ -60,7 +60,7 @@ def test_referer_stream_and_retention_stream_after_restart(spark, tables_small,
     _land(spark, lines, landing, second)
     jobs.await_all([jobs.start_referer_hits_stream(spark, landing, str(tmp_path / "ref"), str(tmp_path / "ck1"))])
     jobs.await_all([jobs.start_next_day_retention_stream(spark, str(tmp_path / "ret"), landing, str(tmp_path / "ck2"))])
-    got = {tuple(r) for r in jobs.read_table(spark, str(tmp_path / "ref")).collect()}
+    got = {tuple(r) for r in jobs.read_referer_hits_stream(spark, str(tmp_path / "ref")).collect()}
     assert got == {tuple(r) for r in catalog.referer_hits(spark, tables_small).collect()}
     ret = {tuple(r) for r in jobs.read_table(spark, str(tmp_path / "ret" / "report")).collect()}
     assert ret == {tuple(r) for r in catalog.next_day_retention(spark, tables_small).collect()}
@@ -129,3 +129,55 @@ def test_final_hours_are_emitted_once(spark, tables_small, tmp_path):
     done = [tuple(r) for r in spark.read.parquet(final).collect()]
     assert done and len(done) == len(set(done)) and set(done) < every
     assert max(r[0] for r in done) < max(r[0] for r in every)
+
+
+def test_keyed_table_rewrites_only_touched_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], parts=16)
+    assert table.read() is None
+    assert table.upsert(spark.range(200).selectExpr("id AS k", "0 AS n"), 0)
+    before = table.folders()
+    one = spark.createDataFrame([(7, 5)], "k long, n int")
+    assert table.upsert(one, 1) and not table.upsert(one, 1)
+    assert table.upsert(one.limit(0), 2)
+    assert sum(folder != before[part] for part, folder in table.folders().items()) == 1
+    assert {r.k: r.n for r in table.read().collect()} == {k: 5 * (k == 7) for k in range(200)}
+
+
+GEO = "/data/geo/updates/2024-03-{:02d}-a.data"
+
+
+def _land_rows(spark, rows, landing, name):
+    """One file with made-up lines ``(path, line)``."""
+    os.makedirs(landing, exist_ok=True)
+    table = spark.createDataFrame([(path, k, line) for k, (path, line) in enumerate(rows, 1)], "path string, line_no bigint, line string")
+    table.toPandas().to_parquet(os.path.join(landing, f"{name}.parquet"))
+
+
+def test_location_updates_take_effect_from_their_day_on(spark, tmp_path):
+    geo, logs, root = (str(tmp_path / n) for n in ("geo", "logs", "root"))
+    hit = lambda day, *ips: [(f"/logs/access/2024/03/{day:02d}/a.log", "\t".join(["1000", ip, "m", "0", "1", "GET / H", "200", "-", "-", "1"])) for ip in ips]
+
+    def stream():
+        jobs.await_all([places.start_location_history_stream(spark, geo, root, str(tmp_path / "ck-geo")),
+                        places.start_address_hits_stream(spark, logs, root, str(tmp_path / "ck-logs"))])
+        return {r[0].day: tuple(r[1:]) for r in places.read_update_effects(spark, root).collect()}
+
+    _land_rows(spark, [("/data/geo/base/a.data", "a\tOld\tTown"), ("/data/geo/base/a.data", "b\tOld\tTown")], geo, "0")
+    _land_rows(spark, [(GEO.format(3), "a\tNew\tTown"), (GEO.format(3), "c\tNew\tTown")], geo, "1")
+    _land_rows(spark, hit(2, "a", "b", "c", "d"), logs, "0")
+    assert stream() == {2: (4, 0, 0)}
+    _land_rows(spark, hit(3, "a", "a", "b", "c", "d"), logs, "1")
+    _land_rows(spark, hit(5, "a", "b", "c"), logs, "2")
+    assert stream() == {2: (4, 0, 0), 3: (5, 3, 1), 5: (3, 2, 1)}
+    # A file of an earlier day arrives late: it counts from its own day until the newer one.
+    _land_rows(spark, [(GEO.format(2), "a\tLate\tTown")], geo, "2")
+    _land_rows(spark, [(GEO.format(4), "a\tOld\tTown")], geo, "3")
+    assert stream() == {2: (4, 1, 0), 3: (5, 3, 1), 5: (3, 1, 1)}
+
+
+def test_a_late_location_file_does_not_overrule_a_newer_one_on_the_stream(spark, tmp_path):
+    geo, table = str(tmp_path / "geo"), str(tmp_path / "table")
+    for k, (path, place) in enumerate([("/data/geo/base/a.data", "Old"), (GEO.format(10), "New"), (GEO.format(5), "Late")]):
+        _land_rows(spark, [(path, f"a\t{place}\tTown")], geo, str(k))
+        jobs.await_all([jobs.start_geo_update_stream(spark, geo, table, str(tmp_path / "ck"))])
+    assert [(r.province, r.updated_on.day) for r in jobs.read_table(spark, table).collect()] == [("New", 10)]
