@@ -68,6 +68,39 @@ def retention_report(days: DataFrame) -> DataFrame:
     return days.select(F.explode(keys).alias("period")).groupBy("period").agg(F.count(F.lit(1)).alias("visitors"))
 
 
+def retained_visitors(days: DataFrame) -> DataFrame:
+    """Visitors seen on exactly two days, per pair of days: ``(first_date, second_date, visitors)``."""
+    pair = days.filter(F.size("active_dates") == 2).select(
+        F.array_min("active_dates").alias("first_date"), F.array_max("active_dates").alias("second_date"))
+    return pair.groupBy("first_date", "second_date").agg(F.count(F.lit(1)).alias("visitors"))
+
+
+def weekly_growth(days: DataFrame) -> DataFrame:
+    """Per week from Monday, how many visitors are new, stayed, came back after a pause or were lost.
+
+    ``days`` holds day sets; a visitor may have several.  Every visitor counts
+    in each week it is active in and, unless it stays, as lost in the next.
+    Weeks without any visitor are listed too, up to the last one with some.
+    """
+    active = visitor_day_pairs(days).select(*VISITOR, F.trunc("log_date", "week").alias("week"))
+    weeks = active.groupBy(*VISITOR).agg(F.collect_set("week").alias("weeks"))
+    first = F.array_min("weeks")
+    seen = weeks.select("weeks", first.alias("first"), F.explode("weeks").alias("week"))
+    has = lambda shift: F.array_contains("weeks", F.date_add("week", shift))
+    kind = F.when(F.col("week") == F.col("first"), "new").when(has(-7), "stayed").otherwise("back")
+    present = seen.select(F.col("week").alias("week_start"), kind.alias("kind"))
+    lost = seen.filter(~has(7)).select(F.date_add("week", 7).alias("week_start"), F.lit("lost").alias("kind"))
+    counts = present.unionByName(lost).groupBy("week_start").pivot("kind", ["new", "stayed", "back", "lost"]).count()
+    counts = saved_table(counts, "visitor-weeks")
+    busy = F.coalesce("new", F.lit(0)) + F.coalesce("stayed", F.lit(0)) + F.coalesce("back", F.lit(0))
+    span = counts.filter(busy > 0).agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).filter("first IS NOT NULL")
+    every = span.select(F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    none = F.lit(0).cast("bigint")
+    return every.join(counts, "week_start", "left").select(
+        "week_start", busy.cast("bigint").alias("visitors"), F.coalesce("new", none).alias("new_visitors"), F.coalesce("stayed", none).alias("stayed"),
+        F.coalesce("back", none).alias("came_back"), F.coalesce("lost", none).alias("lost"))
+
+
 def n_day_later_retention(days: DataFrame, k: int = 1, last_day: F.Column | None = None) -> DataFrame:
     """For each day: visitors, those also active ``k`` days later, and the rate.
 

@@ -13,18 +13,16 @@ VISIT_GAP_MS = 30 * 60_000
 DAY_MS = 86_400_000
 
 
-def visit_sessions(clean: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
-    """One row per visit of ``(mid, user_id)``; a pause of more than ``gap_ms`` starts a new one.
+def _timed_lines(clean: DataFrame, gap_ms: int) -> DataFrame:
+    """Lines with a time, delivered copies once, and the slot of ``gap_ms`` that each falls in."""
+    slot = F.expr(f"timestamp_ms div {max(int(gap_ms), 1)}")
+    return clean.filter(F.col("timestamp_ms") >= 0).dropDuplicates(["path", "line_no"]).withColumn("slot", slot)
 
-    Lines delivered again (same path and line number) count once; lines
-    without a time are left out.  Lines in the same slot of ``gap_ms`` always
-    share a visit, so each slot is aggregated first and only slots are put in
-    order: a device that never pauses costs one row per slot, not per line.
-    """
+
+def _numbered_slots(lines: DataFrame, gap_ms: int) -> DataFrame:
+    """One row per visitor and slot, with the number of its visit and of the visitor's lines before it."""
     at = F.struct("timestamp_ms", "path", "line_no")
-    lines = clean.filter(F.col("timestamp_ms") >= 0).dropDuplicates(["path", "line_no"])
-    slot = F.expr(f"timestamp_ms div {max(int(gap_ms), 1)}")
-    slots = lines.groupBy(*VISITOR, slot.alias("slot")).agg(
+    slots = lines.groupBy(*VISITOR, "slot").agg(
         F.min("timestamp_ms").alias("start_ms"),
         F.max("timestamp_ms").alias("end_ms"),
         F.count(F.lit(1)).alias("hits"),
@@ -33,9 +31,40 @@ def visit_sessions(clean: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     )
     in_order = Window.partitionBy(*VISITOR).orderBy("slot")
     pause = F.col("start_ms") - F.lag("end_ms").over(in_order)
-    numbered = slots.withColumn("begins", (pause > gap_ms).cast("int")).withColumn("visit", F.sum("begins").over(in_order))
+    numbered = slots.withColumn("begins", (pause > gap_ms).cast("int"))
+    return numbered.withColumn("visit", F.coalesce(F.sum("begins").over(in_order), F.lit(0))).withColumn(
+        "before", F.sum("hits").over(in_order) - F.col("hits"))
+
+
+def visit_lines(clean: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Every line of every visit: ``(visit, place, http_request)``, places counted from 1.
+
+    ``visit`` is a digest of the visitor and the number of the visit.  Lines
+    are put in order slot by slot, so a visit that never ends is spread over
+    many tasks.
+    """
+    lines = _timed_lines(clean, gap_ms)
+    slots = _numbered_slots(lines, gap_ms).select(*VISITOR, "slot", "visit", "before")
+    first = slots.groupBy(*VISITOR, "visit").agg(F.min("before").alias("first"))
+    starts = slots.join(first, [*VISITOR, "visit"]).select(*VISITOR, "slot", "visit", (F.col("before") - F.col("first")).alias("before"))
+    in_slot = F.row_number().over(Window.partitionBy(*VISITOR, "slot").orderBy("timestamp_ms", "path", "line_no"))
+    placed = lines.select(*VISITOR, "slot", "http_request", in_slot.alias("n")).join(starts, [*VISITOR, "slot"])
+    name = F.md5(F.concat_ws("\t", *VISITOR, F.col("visit").cast("string")))
+    return placed.select(name.alias("visit"), (F.col("before") + F.col("n")).alias("place"), "http_request")
+
+
+def visit_sessions(clean: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """One row per visit of ``(mid, user_id)``; a pause of more than ``gap_ms`` starts a new one.
+
+    Lines delivered again (same path and line number) count once; lines
+    without a time are left out.  Lines in the same slot of ``gap_ms`` always
+    share a visit, so each slot is aggregated first and only slots are put in
+    order: a device that never pauses costs one row per slot, not per line.
+    """
+    lines = _timed_lines(clean, gap_ms)
+    numbered = _numbered_slots(lines, gap_ms)
     return (
-        numbered.groupBy(*VISITOR, F.coalesce("visit", F.lit(0)).alias("visit"))
+        numbered.groupBy(*VISITOR, "visit")
         .agg(
             F.min("start_ms").alias("start_ms"),
             F.max("end_ms").alias("end_ms"),

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.columns import safe_ratio
-from loglens.operators import actions, approx, cleaning, geo, graph, journeys, quality, referers, retention, traffic, visits
+from loglens.operators import actions, approx, bitmaps, cleaning, geo, graph, journeys, overlap, paths, quality, referers, retention, templates, traffic, visits
 from loglens.operators.joins import broadcast_if_small
 from loglens.plans import jobs, state
 from loglens.plans.backfill import backfill_clean
@@ -408,6 +409,48 @@ def top_referers_from_raw(spark: SparkSession, tables_dir: str, n: int = 10) ->
     return referers.top_referers(referers.referer_counts(_kept(spark, tables_dir)), n)
 
 
+def retained_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors of the clean logs seen on exactly two days, per pair of days."""
+    return retention.retained_visitors(retention.visitor_days(_clean_log(spark, tables_dir)))
+
+
+def weekly_visitor_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, staying, returning and lost visitors per week, over the clean and the raw logs together."""
+    both = retention.visitor_days(_clean_log(spark, tables_dir)).unionByName(_visitor_days(spark, tables_dir))
+    return retention.weekly_growth(both)
+
+
+def visitor_day_bitmaps(
+    spark: SparkSession, tables_dir: str, gaps: tuple[int, ...] = (1, 7, 14), state_root: str | None = None
+) -> DataFrame:
+    """Retention after each of several gaps, from visitor days that are stored as bits and brought up to date first."""
+    stored = state.update_day_bitmaps(spark, _output(spark, state_root), _kept(spark, tables_dir))
+    reports = [bitmaps.retention_after(stored, k).select(F.lit(k).alias("gap_days"), "*") for k in gaps]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def visitor_overlap_estimates(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Save a small sketch of each log day's visitors, and estimate from these what any two days have in common."""
+    folder = _output(spark, output)
+    overlap.save_visitor_sketches(_kept(spark, tables_dir), folder)
+    return overlap.visitor_overlap(spark, folder)
+
+
+def rising_referers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Referers with the day since when their share of the traffic has changed most, and whether it jumped."""
+    return referers.rising_referers(_kept(spark, tables_dir))
+
+
+def request_templates(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Hits per kind of page, with ids and other changing values as ``*``."""
+    return templates.request_templates(_clean_without_place(spark, tables_dir), n)
+
+
+def frequent_page_paths(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """Click paths that at least one in ``k`` visits holds."""
+    return paths.frequent_page_paths(_clean_without_place(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------- user actions
 
 

@@ -910,3 +910,95 @@ SELECT o.log_date, count(*) FILTER (WHERE field_count >= 10) AS clean_lines, cou
 FROM once o LEFT JOIN back b USING (log_date) LEFT JOIN top t USING (log_date) GROUP BY o.log_date"""
 
 REFERENCE_SQL["daily_site_reports"] = DAILY_SITE_REPORTS_SQL
+
+# Clean-log days of every visitor.
+CLEAN_LOG_DAYS_CTE = f"""
+clean_fields AS (
+    SELECT path, string_split(rtrim(line, {TAB}), {TAB}) AS f FROM clean_log WHERE rtrim(line, {TAB}) <> ''
+),
+clean_days AS (
+    SELECT DISTINCT f[4] AS mid, f[5] AS user_id,
+        CAST(strptime(regexp_extract(path, 'access/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})', 1), '%Y/%m/%d') AS DATE) AS log_date
+    FROM clean_fields WHERE len(f) >= 12
+)"""
+
+RETAINED_VISITORS_SQL = _with(CLEAN_LOG_DAYS_CTE) + """
+SELECT first_date, second_date, count(*) AS visitors FROM (
+    SELECT min(log_date) AS first_date, max(log_date) AS second_date FROM clean_days GROUP BY mid, user_id HAVING count(*) = 2
+) GROUP BY ALL"""
+
+WEEKLY_VISITOR_GROWTH_SQL = _with(RAW_ACCESS_CTE, CLEAN_LOG_DAYS_CTE) + """
+, active AS (
+    SELECT DISTINCT mid, user_id, CAST(date_trunc('week', log_date) AS DATE) AS week
+    FROM (SELECT mid, user_id, log_date FROM kept UNION ALL SELECT * FROM clean_days)
+),
+marked AS (
+    SELECT *, lag(week) OVER w AS earlier, lead(week) OVER w AS later FROM active WINDOW w AS (PARTITION BY mid, user_id ORDER BY week)
+),
+weeks AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week_start FROM active)
+SELECT week_start, (SELECT count(*) FROM marked WHERE week = week_start) AS visitors,
+    (SELECT count(*) FROM marked WHERE week = week_start AND earlier IS NULL) AS new_visitors,
+    (SELECT count(*) FROM marked WHERE week = week_start AND earlier = week_start - 7) AS stayed,
+    (SELECT count(*) FROM marked WHERE week = week_start AND earlier < week_start - 7) AS came_back,
+    (SELECT count(*) FROM marked WHERE week = week_start - 7 AND later IS DISTINCT FROM week_start) AS lost
+FROM weeks"""
+
+VISITOR_DAY_BITMAPS_SQL = _with(RAW_ACCESS_CTE) + """
+, seen AS (SELECT DISTINCT mid, user_id, log_date FROM kept),
+gaps AS (SELECT unnest([1, 7, 14]) AS gap_days)
+SELECT gap_days, s.log_date, count(*) AS visitors, count(t.mid) AS retained, count(t.mid) / count(*) AS retention_rate
+FROM seen s CROSS JOIN gaps LEFT JOIN seen t ON t.mid = s.mid AND t.user_id = s.user_id AND t.log_date = s.log_date + gap_days
+WHERE s.log_date + gap_days <= (SELECT max(log_date) FROM seen) GROUP BY ALL"""
+
+RISING_REFERERS_SQL = _with(RAW_ACCESS_CTE) + """
+, once AS (SELECT DISTINCT path, line_no, log_date, http_referer FROM kept),
+days AS (SELECT DISTINCT log_date AS d FROM once WHERE log_date > (SELECT min(log_date) FROM once)),
+totals AS (SELECT d, count(*) FILTER (WHERE log_date < d) AS all_before, count(*) FILTER (WHERE log_date >= d) AS all_after FROM once, days GROUP BY d),
+split AS (
+    SELECT http_referer, d, count(*) FILTER (WHERE log_date < d) AS a, count(*) FILTER (WHERE log_date >= d) AS b FROM once, days GROUP BY ALL
+),
+scored AS (
+    SELECT http_referer, d, a / all_before AS share_before, b / all_after AS share_after,
+        2 * (CASE WHEN a = 0 THEN 0 ELSE a * ln(a / ((a + b) * all_before / (all_before + all_after))) END
+           + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / ((a + b) * all_after / (all_before + all_after))) END) AS score
+    FROM split JOIN totals USING (d)
+),
+near AS (SELECT * FROM scored QUALIFY score >= max(score) OVER (PARTITION BY http_referer) - 0.000001)
+SELECT http_referer, d AS changed_on, score, share_before, share_after, score >= 25 AND share_after >= 2 * share_before AS rising
+FROM near QUALIFY row_number() OVER (PARTITION BY http_referer ORDER BY d) = 1"""
+
+REQUEST_TEMPLATES_SQL = _with(CLEAN_CTE) + """
+, targets AS (
+    SELECT http_request AS target, count(*) AS hits, string_split_regex(http_request, '[/?&=]') AS pieces,
+        string_split(regexp_replace(http_request, '[^/?&=]', '', 'g'), '') AS cuts
+    FROM clean WHERE http_request <> ' ' GROUP BY http_request
+),
+pieces AS (
+    SELECT target, hits, i, pieces[i] AS piece, CASE WHEN i > 1 THEN cuts[i - 1] ELSE '' END AS cut,
+        (i > 1 AND cuts[i - 1] = '=') OR regexp_matches(pieces[i], '[0-9]') AS is_value
+    FROM (SELECT *, unnest(range(1, len(pieces) + 1)) AS i FROM targets)
+),
+shapes AS (SELECT target, list(CASE WHEN is_value THEN cut || '=v' ELSE cut || '-' || piece END ORDER BY i) AS shape FROM pieces GROUP BY target),
+wild AS (SELECT shape, i FROM pieces JOIN shapes USING (target) WHERE is_value GROUP BY shape, i HAVING count(DISTINCT piece) > 5),
+written AS (
+    SELECT target, any_value(hits) AS hits, string_agg(cut || CASE WHEN w.i IS NULL THEN piece ELSE '*' END, '' ORDER BY p.i) AS template
+    FROM pieces p JOIN shapes s USING (target) LEFT JOIN wild w ON w.shape = s.shape AND w.i = p.i GROUP BY target
+)
+SELECT template, CAST(sum(hits) AS BIGINT) AS hits, count(*) AS targets FROM written GROUP BY template"""
+
+FREQUENT_PAGE_PATHS_SQL = _with(CLEAN_CTE, VISIT_CTE) + """
+, clicks AS (
+    SELECT mid, user_id, visit, list(split_part(http_request, '?', 1) ORDER BY timestamp_ms, path, line_no) AS pages FROM visited GROUP BY ALL
+),
+starts AS (SELECT *, unnest(range(1, len(pages))) AS i FROM clicks),
+parts AS (SELECT DISTINCT mid, user_id, visit, pages[i:j] AS pages FROM (SELECT *, unnest(range(i + 1, len(pages) + 1)) AS j FROM starts))
+SELECT pages, count(*) AS visits FROM parts GROUP BY pages HAVING count(*) >= 2 AND count(*) * 1000 >= (SELECT count(*) FROM clicks)"""
+
+REFERENCE_SQL.update({
+    "retained_visitors": RETAINED_VISITORS_SQL,
+    "weekly_visitor_growth": WEEKLY_VISITOR_GROWTH_SQL,
+    "visitor_day_bitmaps": VISITOR_DAY_BITMAPS_SQL,
+    "rising_referers": RISING_REFERERS_SQL,
+    "request_templates": REQUEST_TEMPLATES_SQL,
+    "frequent_page_paths": FREQUENT_PAGE_PATHS_SQL,
+})

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from loglens import storage
 from loglens.functions.text import folder_date
+from loglens.operators.bitmaps import day_bitmaps, merge_bitmaps
 from loglens.operators.retention import visitor_days
 from loglens.operators.visitors import merge_day_sets, upsert_day_sets
 from loglens.session import saved_table
@@ -93,6 +94,13 @@ def seed_visitor_days(spark: SparkSession, state_root: str, day_inputs: str | It
     return commit_state(spark, merged.select("mid", "user_id", "active_dates"), state_root)
 
 
+def update_day_bitmaps(spark: SparkSession, state_root: str, kept: DataFrame) -> DataFrame:
+    """Add the visitors and days of a log to the stored day bitmaps; adding them again changes nothing."""
+    fresh, stored = day_bitmaps(kept), read_state(spark, state_root)
+    commit_state(spark, fresh if stored is None else merge_bitmaps(stored, fresh), state_root)
+    return read_state(spark, state_root)
+
+
 # ---------------------------------------------------------------- exact-IP location table
 
 
