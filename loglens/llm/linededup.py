@@ -3,9 +3,9 @@
 Line keys are counted batch by batch.  Every batch writes a run, a table of
 keys sorted by hash with the number of documents each was found in.  Runs of a
 level are merged into one run of the next level when enough have gathered, so
-a key lies in few runs however many batches came before.  Keys known to be
-common already are kept in runs of their own; a new batch first anti-joins
-those and adds only what is still undecided.
+a key lies in few runs however many batches came before.  As soon as a key has
+been found in enough documents it goes to a run of common keys; the next batch
+first anti-joins those runs and adds only what is still undecided.
 """
 
 from __future__ import annotations
@@ -41,31 +41,33 @@ class LineRuns:
         batch = keys.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
         for run in self.runs(self.common):
             batch = batch.join(run.select(*KEY), KEY, "left_anti")
+        batch = saved(batch.sortWithinPartitions(*KEY), "line-run-0")
+        # Only keys of this batch can have become common with it.
+        counted = [run.withColumn("new", F.lit(run is batch)) for run in (*self.runs(self.counts), batch)]
+        total = reduce(DataFrame.unionByName, counted).groupBy(*KEY).agg(F.sum("n").alias("n"), F.bool_or("new").alias("new"))
+        reached = total.filter((F.col("n") >= self.min_docs) & F.col("new")).drop("new")
+        self.put(self.common, saved(reached.sortWithinPartitions(*KEY), "common-run-0"))
         self.put(self.counts, batch)
 
     def runs(self, levels: dict[int, list[DataFrame]]) -> list[DataFrame]:
         return [run for level in levels.values() for run in level]
 
     def put(self, levels: dict[int, list[DataFrame]], run: DataFrame, level: int = 0) -> None:
-        """Write a run, then merge its level upwards if it is full."""
-        levels[level].append(saved(run.sortWithinPartitions(*KEY), f"line-run-{level}"))
+        """Add a written run, then merge its level into one run of the next if it is full."""
+        levels[level].append(run)
         if len(levels[level]) < self.fanout:
             return
         merged = self.merged(levels.pop(level))
-        if levels is self.common:
-            self.put(self.common, merged, level + 1)
-            return
-        merged = saved(merged, "merged-run")
-        self.put(self.common, merged.filter(F.col("n") >= self.min_docs))
-        self.put(self.counts, merged.filter(F.col("n") < self.min_docs), level + 1)
+        if levels is self.counts:  # common keys have runs of their own by now
+            merged = merged.filter(F.col("n") < self.min_docs)
+        self.put(levels, saved(merged.sortWithinPartitions(*KEY), f"line-run-{level + 1}"), level + 1)
 
     def merged(self, runs: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("n").alias("n"))
 
     def common_keys(self) -> DataFrame:
-        """Every key found in at least ``min_docs`` documents so far."""
-        counted = self.merged(self.runs(self.counts)).filter(F.col("n") >= self.min_docs)
-        return reduce(DataFrame.unionByName, self.runs(self.common), counted).select(*KEY).distinct()
+        """Every key found in at least ``min_docs`` documents so far, once."""
+        return reduce(DataFrame.unionByName, self.runs(self.common)).select(*KEY)
 
 
 def line_keys(docs: DataFrame, text: str, batches: int) -> DataFrame:

@@ -31,8 +31,9 @@ MIN_BLOCKS = 256
 # No document is taken more often than this.
 MAX_PASSES = 2
 
-# Output shards of the mix.
-SHARDS = 64
+# Text that an output shard should hold, in bytes, and the fewest shards.
+SHARD_BYTES = 256 << 20
+MIN_SHARDS = 64
 
 
 def source_targets(sizes: list[int], share: float, weights: tuple[int, ...] = WEIGHTS, passes: int = MAX_PASSES) -> list[float]:
@@ -55,6 +56,12 @@ def source_targets(sizes: list[int], share: float, weights: tuple[int, ...] = WE
     return targets
 
 
+def shard_count(docs: DataFrame, share: float = 1.5, text: str = "text", shard_bytes: int = SHARD_BYTES, fewest: int = MIN_SHARDS) -> int:
+    """How many shards a mix of ``share`` times all texts needs for none to hold much more than ``shard_bytes``."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(f"`{text}`").cast("long")), F.lit(0))).first()[0]
+    return max(fewest, ceil(size * share / shard_bytes))
+
+
 def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> list[np.ndarray]:
     """Deal the sources' block quotas out to ``shards`` shards by recursive halving."""
     if shards == 1:
@@ -99,7 +106,7 @@ def shard_of(ends: Column, draw: Column, shards: int) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, share: float = 1.5, shards: int = SHARDS, block_words: int = BLOCK_WORDS, seed: int = 7,
+    docs: DataFrame, share: float = 1.5, shards: int = MIN_SHARDS, block_words: int = BLOCK_WORDS, seed: int = 7,
     key: str = "doc_id", text: str = "text", source: str = "source",
 ) -> DataFrame:
     """Decide which words of each document the mix takes, and into which shard they go.
@@ -115,8 +122,10 @@ def mix_sources(
 
     One row per source is planned on the Spark driver.
     """
+    # The caller's columns travel under names of their own, so none can clash.
+    given = {c: f"column_{k}" for k, c in enumerate(docs.columns) if c not in ("size", "source_size", "target", "takes")}
     sized = docs.select(
-        *(F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "takes")),
+        *(F.col(f"`{c}`").alias(name) for c, name in given.items()),
         F.size(words(F.col(f"`{text}`"))).cast("long").alias("size"),
         F.when(F.col(f"`{source}`").isNull(), "").otherwise(F.concat(F.lit("="), f"`{source}`")).alias("source_tag"),
         F.xxhash64(F.lit(seed), f"`{key}`").alias("order"),
@@ -150,8 +159,8 @@ def mix_sources(
 
     parts = F.transform(F.sequence(first, last), lambda b: F.array(*(take(b, again) for again in range(MAX_PASSES))))
     takes = F.when(F.col("size") > 0, F.filter(F.flatten(parts), lambda t: t.isNotNull()))
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "takes")]
-    return placed.select(*columns, "size", "source_size", "target", F.coalesce(takes, F.array()).alias("takes"))
+    dealt = placed.withColumn("takes", F.coalesce(takes, F.array()))
+    return dealt.select(*(F.col(name).alias(c) for c, name in given.items()), "size", "source_size", "target", "takes")
 
 
 def taken_words() -> Column:
@@ -172,9 +181,13 @@ def mixed_texts(mixed: DataFrame, key: str = "doc_id", text: str = "text", sourc
     return parts.select("part.shard", "part.place", F.col("key").alias(key), F.col("source").alias(source), "part.first", F.col("part.text").alias(text))
 
 
-def shuffle_shards(parts: DataFrame, shards: int = SHARDS, key: str = "doc_id") -> DataFrame:
+def shuffle_shards(parts: DataFrame, shards: int | None = None, key: str = "doc_id") -> DataFrame:
     """Bring the parts of a shard together, in the order of ``place``: its blocks in random order.
 
-    Every shard is one partition, so writing the result gives one file per shard.
+    Every shard is one partition, so writing the result gives one file per
+    shard.  Without ``shards``, their number is read from ``parts``, which
+    should then be a stored table.
     """
+    if shards is None:
+        shards = (parts.agg(F.max("shard")).first()[0] or 0) + 1
     return parts.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "place", f"`{key}`", "first")

@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 
 from loglens.llm.common import map_texts
 
-# Elements that hold no article text.
+# Elements that never hold article text, and those that do only as a wrapper.
 SKIPPED = {
     "head", "title", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video",
-    "nav", "footer", "aside", "form", "button", "select", "textarea", "input", "dialog", "menu",
+    "button", "select", "textarea", "input", "dialog", "menu",
 }
+ASIDE_TAGS = {"nav", "footer", "aside", "form"}
 
 # Words in a class, id or role that name something other than the article.
 ASIDE_WORDS = {
@@ -33,10 +34,18 @@ ASIDE_WORDS = {
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar",
     "footer", "sidebar", "complementary", "contentinfo", "masthead", "widget", "related", "recommended",
     "cookie", "cookies", "consent", "gdpr", "notice", "popup", "modal", "overlay", "newsletter", "subscribe", "signup", "login", "search",
-    "share", "sharing", "social", "comment", "comments", "disqus", "respond", "replies",
+    "share", "sharing", "social",
 }
+COMMENT_WORDS = {"comment", "comments", "disqus", "respond", "replies"}
 PAGE_HEADER_WORDS = {"header", "topbar", "top"}
 
+# A name that begins or ends like this, as in "has-sidebar" or "comments-open", tells a state of the page, not what the element is.
+STATE_WORDS = {"has", "no", "with", "without", "is", "not", "show", "hide"}
+STATE_ENDS = {"open", "closed", "enabled", "disabled"}
+
+# An element marked by name holds the article if it has more than this share of the text.
+MOST = 0.5
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 # Elements that stand on lines of their own; all others run on in the line.
@@ -62,24 +71,37 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Node:
     """An element: its parts in page order (texts and elements) and its sums for the density."""
 
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "sum", "depth")
+    __slots__ = ("tag", "parent", "parts", "mark", "skipped", "articles", "chars", "tags", "link_chars", "link_tags", "density", "sum", "depth")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.parts, self.skipped = tag, parent, [], skipped
+    def __init__(self, tag: str, parent: Node | None, mark: str = ""):
+        self.tag, self.parent, self.parts, self.mark, self.skipped = tag, parent, [], mark, mark == "never"
         self.depth = parent.depth + 1 if parent else 0
 
 
-def names_aside(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
-    """Whether an element is marked as something other than the article."""
-    if tag in SKIPPED or tag == "header" and not in_article:
-        return True
+def mark_of(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> str:
+    """How an element is marked as something other than the article.
+
+    ``never`` holds for good, ``tag``, ``name`` and ``comment`` only if the
+    article doesn't turn out to be inside; an empty mark is none.
+    """
+    if tag in SKIPPED:
+        return "never"
     found = set()
     for name, value in attributes:
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return "never"
         if name in ("class", "id", "role") and value:
-            found.update(word.lower() for word in NAME.findall(value))
-    return bool(found & ASIDE_WORDS or not in_article and found & PAGE_HEADER_WORDS)
+            for token in value.split():
+                words = [word.lower() for word in NAME.findall(token)]
+                if words and words[0] not in STATE_WORDS and words[-1] not in STATE_ENDS:
+                    found.update(words)
+    if found & COMMENT_WORDS:
+        return "comment"
+    if tag in ("article", "main"):
+        return ""
+    if tag in ASIDE_TAGS - {"form"} or tag == "header" and not in_article:
+        return "tag"
+    return "name" if tag == "form" or found & ASIDE_WORDS or not in_article and found & PAGE_HEADER_WORDS else ""
 
 
 class PageTree(HTMLParser):
@@ -99,7 +121,7 @@ class PageTree(HTMLParser):
         if self.at.depth >= MAX_DEPTH:
             self.leave(self.at.parent)
         article = tag in ("article", "main")
-        node = Node(tag, self.at, not article and names_aside(tag, attributes, self.articles > 0))
+        node = Node(tag, self.at, mark_of(tag, attributes, self.articles > 0))
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -135,6 +157,31 @@ class PageTree(HTMLParser):
         self.at.parts.append(data)
 
 
+def survey(node: Node) -> None:
+    """Characters and articles of a subtree, whatever is marked inside; articles of readers are comments."""
+    node.chars = 0
+    node.articles = int(node.tag in ("article", "main") and not node.mark)
+    for part in node.parts:
+        if isinstance(part, str):
+            node.chars += len(part.strip())
+        elif part.mark != "never":
+            survey(part)
+            node.chars += part.chars
+            if node.mark != "comment" or part.tag == "main":
+                node.articles += part.articles
+
+
+def settle_marks(node: Node, page: Node) -> None:
+    """Decide which marked elements are left out."""
+    for part in node.parts:
+        if isinstance(part, str) or part.mark == "never":
+            continue
+        wraps = part.articles or part.mark == "name" and not page.articles and part.chars > MOST * page.chars
+        part.skipped = bool(part.mark) and not wraps
+        if not part.skipped:
+            settle_marks(part, page)
+
+
 def measure(node: Node) -> None:
     """Characters and tags of a subtree, in all and in links."""
     node.chars = node.link_chars = node.link_tags = 0
@@ -225,18 +272,27 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     body = PageTree(html).root
+    survey(body)
+    settle_marks(body, body)
     measure(body)
     if not body.chars:
         return ""
     weigh(body, body.link_chars / body.chars)
     best = densest(body)
     threshold, up = best.density, best
-    while up.parent and up.tag not in ("article", "main"):
+    while up.parent:
         up = up.parent
         threshold = min(threshold, up.density)
-    # A page that marks its article gives all of it, short headings included.
-    chosen = [up] if up.parent else chosen_parts(body, threshold)
-    return "\n".join(line for node in chosen for line in block_lines(node))
+    chosen = chosen_parts(body, threshold)
+    marked = list(dict.fromkeys(article for node in chosen if (article := article_of(node))))
+    return "\n".join(line for node in marked or chosen for line in block_lines(node))
+
+
+def article_of(node: Node) -> Node | None:
+    """The innermost element marked as an article that a node is or lies in."""
+    while node and node.tag not in ("article", "main"):
+        node = node.parent
+    return node
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", html: str = "html", url: str = "url") -> DataFrame:

@@ -26,15 +26,16 @@ from loglens.llm.common import map_texts
 # Labelled texts, at most about this many, that voters and classifier are fitted on.
 SAMPLE = 8000
 
-# A word becomes a voter if it is in this share of the toxic training texts, in
-# this many of them at least, and this many times likelier there than elsewhere.
+# A word becomes a voter if it is in this many toxic training texts, this many
+# times likelier there than elsewhere, and if chance can't explain it: twice the
+# log-likelihood ratio of toxic and other texts must reach VOTER_PROOF.  None of
+# this depends on how many texts are toxic, so insults of a rare language count.
 # The beginning of words, written "begin*", does so if that holds for texts
 # with two or more such words: insults are inflected and compounded.
-VOTER_SHARE = 0.03
 VOTER_TEXTS = 5
 VOTER_LIFT = 8.0
+VOTER_PROOF = 25.0
 BEGINNINGS = range(3, 9)
-MAX_VOTERS = 100
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -157,13 +158,13 @@ def learn_voters(chosen: DataFrame, n_toxic: int, n_other: int) -> list[str]:
     signs = map_texts(chosen, ["toxic", "text"], make, signs="array<string>").select("toxic", F.explode("signs").alias("sign"))
     counts = signs.groupBy("sign").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     lift = ((F.col("bad") + 0.5) / (n_toxic + 1)) / ((F.col("good") + 0.5) / (n_other + 1))
-    found = counts.filter((F.col("bad") >= max(VOTER_TEXTS, VOTER_SHARE * n_toxic)) & (lift >= VOTER_LIFT))
-    rows = found.orderBy(F.desc("bad"), F.desc(F.length("sign")), "sign").limit(MAX_VOTERS).collect()
-    # Of beginnings found in the same texts, the longest says it all.
-    best: dict[tuple[str, int], str] = {}
-    for row in rows:
-        best.setdefault((row["sign"][:3], row["bad"]), row["sign"])
-    return list(best.values())
+    share = n_toxic / (n_toxic + n_other)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / ((F.col("bad") + F.col("good")) * expected))).otherwise(0.0)
+    proof = 2 * (part(F.col("bad"), share) + part(F.col("good"), 1 - share)) if n_other else F.lit(VOTER_PROOF)
+    found = counts.filter((F.col("bad") >= VOTER_TEXTS) & (lift >= VOTER_LIFT) & (proof >= VOTER_PROOF))
+    # Of beginnings found in the same number of texts, the longest says it all.
+    best = found.groupBy(F.substring("sign", 1, 3), "bad").agg(F.max(F.struct(F.length("sign"), "sign")).alias("best"))
+    return sorted(row["sign"] for row in best.select("best.sign").collect())
 
 
 def fit_toxicity(

@@ -61,10 +61,62 @@ def test_line_runs_merge_into_levels(spark):
     runs = linededup.LineRuns(min_docs=3, fanout=2)
     for batch in ([1, 1, 2], [1, 2], [2, 3, 3], [3, 4], [1, 1]):
         runs.add(spark.createDataFrame([(k, k) for k in batch], "h1 long, h2 long"))
-    assert {r.h1 for r in runs.common_keys().collect()} == {1, 2, 3}
+    assert sorted(r.h1 for r in runs.common_keys().collect()) == [1, 2, 3]
     assert max(runs.counts) >= 1
 
 
+def test_later_batches_leave_common_lines_out(spark):
+    runs = linededup.LineRuns(min_docs=2)
+    for batch in ([1, 1, 2], [1, 2, 3], [1, 2, 3]):
+        runs.add(spark.createDataFrame([(k, k) for k in batch], "h1 long, h2 long"))
+    assert [sorted((r.h1, r.n) for r in run.collect()) for run in runs.runs(runs.counts)] == [[(1, 2), (2, 1)], [(2, 1), (3, 1)], [(3, 1)]]
+    assert sorted(r.h1 for r in runs.common_keys().collect()) == [1, 2, 3]
+
+
+def test_more_text_needs_more_shards(spark):
+    docs = spark.createDataFrame([("x" * 1000,)] * 40 + [(None,)], "text string")
+    assert [mixture.shard_count(docs, 1.5, "text", size, 2) for size in (10**6, 30_000, 10_000)] == [2, 2, 6]
+    assert mixture.shard_count(docs.limit(0)) == mixture.MIN_SHARDS
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Made-up extra columns carry every name that the operators use themselves."""
+    import corpus_pipeline
+
+    extra = ["order", "blocks", "source_tag", "group", "start", "size", "target", "takes", "lang_pred", "score", "rejected", "n_lines", "n_dropped",
+             "key", "doc", "row", "name", "r1", "r2", "dropped", "spans", "items", "fingerprint", "component_id", "words", "before", "column_1"]
+    rows = [(k, f"{SENTENCE} {k} {SENTENCE[k:]}", "en", "web", *(f"{c}{k}" for c in extra)) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{c}` string" for c in extra))
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert sorted(map(tuple, stage(spark, docs, "").collect())) == rows
+    kept = simhash.keep_first(docs, 4, 0).collect()
+    assert kept and {tuple(r) for r in kept} <= set(rows)
+    none = spark.createDataFrame([], "item_id string, text string")
+    assert sorted(map(tuple, decontaminate.drop_leaking(docs, none).collect())) == rows
+    mixed = mixture.mix_sources(docs)
+    own = [c for c in docs.columns if c not in ("size", "target", "takes")]
+    assert sorted(map(tuple, mixed.select(own).collect())) == sorted(map(tuple, docs.select(own).collect()))
+    assert {r.doc_id for r in corpus_pipeline.mix_to_targets(spark, docs, "").collect()} == set(range(4))
+
+
+def test_insults_of_a_rare_language_are_learned(spark):
+    """Made-up vocabularies: one toxic text in fifty is in the second language."""
+    import random
+
+    rng = random.Random(3)
+    vocabulary = {"xx": ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)], "yy": ["".join(rng.choices("ijklmnop", k=6)) for _ in range(300)]}
+    rows = []
+    for k in range(4000):
+        bad = k % 8 == 0
+        lang = "yy" if k % 400 == 0 or not bad and k % 9 == 0 else "xx"
+        words = rng.choices(vocabulary[lang], k=30) + (rng.choices({"xx": ["blarg", "snorf"], "yy": ["qwirt"]}[lang], k=3) if bad else [])
+        rows.append((k, " ".join(words), int(bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    fresh = [" ".join(rng.choices(vocabulary["yy"], k=30) + ["qwirt"] * (k % 2) * 3) for k in range(40)]
+    assert [model.score(text) >= 0.5 for text in fresh] == [k % 2 == 1 for k in range(40)]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = SENTENCE.split() * 12
     near = [" ".join(base[:k] + ["changed"] + base[k + 1 :]) for k in range(0, 90, 9)]
@@ -223,6 +275,26 @@ def test_page_without_an_article_element_gives_its_densest_part():
     assert pages.main_text(f"<body><ul>{menu}</ul><div>{body}</div></body>") == "\n".join(f"{SENTENCE} {k}." for k in range(5))
 
 
+@pytest.mark.parametrize("article", ["<article>%s</article>", "<div>%s</div>"])
+@pytest.mark.parametrize("wrapper", [
+    "<form>%s</form>", '<div class="has-sidebar">%s</div>', '<div class="content no-ads">%s</div>', '<div id="search-engines-explained">%s</div>',
+    '<div class="post comments-open">%s</div>'])
+def test_an_article_in_a_marked_wrapper_is_kept(article, wrapper):
+    story = "".join(f"<p>{SENTENCE} {k}.</p>" for k in range(5))
+    menu = "".join(f"<li><a href=/{k}>Item {k}</a></li>" for k in range(20))
+    page = f"<body><ul>{menu}</ul>{wrapper % (article % story)}<footer><p>{SENTENCE}</p></footer></body>"
+    assert pages.main_text(page) == "\n".join(f"{SENTENCE} {k}." for k in range(5))
+
+
+def test_all_articles_of_a_story_are_kept_and_comments_are_not():
+    story = "".join(f"<p>{SENTENCE} {k}.</p>" for k in range(5))
+    lines = "\n".join(f"{SENTENCE} {k}." for k in range(5))
+    two = f"<body><article><h1>One</h1>{story}</article><div class=ad><p>Buy!</p></div><article><h2>Two</h2>{story}</article></body>"
+    assert pages.main_text(two) == f"One\n{lines}\nTwo\n{lines}"
+    talk = f"<body><article><h1>One</h1>{story}</article><section id=comments><article class=comment>{story * 3}</article></section></body>"
+    assert pages.main_text(talk) == f"One\n{lines}"
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     """Made-up vocabularies stand for two languages and for insults in one of them."""
     import random
