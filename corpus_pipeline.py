@@ -29,13 +29,15 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     # The whole row is the key, so rows without an id, or with a repeated one, keep their own decision.
     rows = docs.select(F.struct("*").alias("doc"), "text")
     found = languages.identify_languages(rows, languages.fit_languages(docs), key="doc").filter(~F.col("rejected"))
-    return found.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.select(*(F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share."""
-    rest = linededup.drop_common_lines(docs, COMMON_LINE_DOCS)
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # Other columns travel under names that the operator doesn't use itself.
+    names = {c: c if c in ("doc_id", "text") else f"column_{k}" for k, c in enumerate(docs.columns)}
+    rest = linededup.drop_common_lines(docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items())), COMMON_LINE_DOCS)
+    return rest.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(name).alias(c) for c, name in names.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources to their target weights: the training texts, shard by shard, each in random order."""
-    return mixture.shuffle_shards(mixture.mixed_texts(mixture.mix_sources(docs, MIX_SHARE)))
+    shards = mixture.shard_count(docs, MIX_SHARE)
+    return mixture.shuffle_shards(mixture.mixed_texts(mixture.mix_sources(docs, MIX_SHARE, shards)), shards)
 
 
 STAGES = [
