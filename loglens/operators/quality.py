@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import field_count, path_day, request_target, strict_int
-from loglens.operators.joins import broadcast_if_small
+from loglens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from loglens.operators.traffic import event_date
 from loglens.sources.access import RAW_MIN_FIELDS, parse_raw_access
 
@@ -85,16 +85,18 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def field_quality_report(lines: DataFrame, geo: DataFrame) -> DataFrame:
+def field_quality_report(lines: DataFrame, geo: DataFrame, geo_rows_bound: int | None = None) -> DataFrame:
     """Per day: lines, short and kept lines, and each kind of defaulted field.
 
     ``repeated_rows`` counts rows beyond the first of each ``(path, line_no)``;
     it is computed per position, then summed per day.  ``no_geo`` flags kept
     lines whose ip is not in the location table; that table is unique per ip,
-    so a left join marks misses without multiplying rows.
+    so a left join marks misses without multiplying rows.  It is counted before
+    it is broadcast unless ``geo_rows_bound`` says how many rows it can have.
     """
     raw = parse_raw_access(lines).withColumn("log_date", path_day("path"))
-    keys = broadcast_if_small(geo.select(F.col("ip"), F.lit(True).alias("_known")))
+    known = geo.select(F.col("ip"), F.lit(True).alias("_known"))
+    keys = F.broadcast(known) if geo_rows_bound is not None and geo_rows_bound <= DEFAULT_BROADCAST_ROWS else broadcast_if_small(known)
     flagged = raw.join(keys, "ip", "left")
     kept = F.col("field_count") >= RAW_MIN_FIELDS
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.columns import safe_ratio
 from loglens.operators import actions, approx, bitmaps, cleaning, geo, graph, journeys, overlap, paths, quality, referers, retention, templates, traffic, visits
-from loglens.operators.joins import broadcast_if_small
+from loglens.operators.joins import DEFAULT_BROADCAST_ROWS
 from loglens.plans import jobs, state
 from loglens.plans.backfill import backfill_clean
 from loglens.plans.nightly import nightly_job
@@ -117,7 +117,7 @@ def clean_access_logs_by_range(spark: SparkSession, tables_dir: str, output: str
 
 def write_clean_access(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write clean records as 12-field tab text per day; returns the lines written."""
-    lines = saved_table(render_clean_lines(_clean(spark, tables_dir)).select("log_date", "line"), "clean-lines")
+    lines = render_clean_lines(_clean(spark, tables_dir)).select("log_date", "line")
     jobs.write_text_by_day(spark, lines, _output(spark, output))
     return lines
 
@@ -152,7 +152,9 @@ def geo_coverage_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableFolder(spark, tables_dir)
     kept = _kept(spark, tables_dir).select("log_date", "ip")
     exact_keys = _geo(spark, tables_dir).select("ip", F.lit(True).alias("_exact"))
-    both = geo.attach_range(kept.join(broadcast_if_small(exact_keys), "ip", "left"), t.table("ip_ranges"))
+    # The location table has at most one row per location line.
+    keys = F.broadcast(exact_keys) if _geo_bound(spark, tables_dir) <= DEFAULT_BROADCAST_ROWS else exact_keys
+    both = geo.attach_range(kept.join(keys, "ip", "left"), t.table("ip_ranges"))
     e = F.col("_exact").isNotNull()
     r = F.col("location").isNotNull()
     return both.groupBy("log_date").agg(
@@ -299,7 +301,7 @@ def shared_address_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def field_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: lines, short and kept lines, and defaulted fields."""
     t = TableFolder(spark, tables_dir)
-    return quality.field_quality_report(t.lines("access_log"), _geo(spark, tables_dir))
+    return quality.field_quality_report(t.lines("access_log"), _geo(spark, tables_dir), _geo_bound(spark, tables_dir))
 
 
 def late_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def _clean_and_dropped(lines: DataFrame, places: DataFrame) -> DataFrame:
     once = quality.dedupe_lines(lines).drop("copies")
     # The table has at most one row per location line.
     clean = cleaning.clean_records(cleaning.kept_access_lines(once, strict_day=True), geo_table(places), places.count())
-    bad = quality.quarantine_lines(once)
+    bad = cleaning.with_path_date(quality.quarantine_lines(once), strict=True)
     return render_clean_lines(clean).select(F.lit("clean").alias("output"), "log_date", F.col("line").alias("value")).unionByName(
         bad.select(F.lit("dropped").alias("output"), "log_date", tab_line(["path", "line_no", "reason", "line"]).alias("value"))
     )

@@ -88,3 +88,11 @@ def test_a_replaced_day_is_kept_aside(spark, tmp_path):
         jobs.write_text_by_day(spark, spark.createDataFrame([(text, dt.date(2024, 3, 1))], "line string, log_date date"), root)
     assert _texts(f"{root}/access/2024/03/01") == ["second"]
     assert _texts(glob.glob(f"{root}/_replaced-*/2024-03-01")[0]) == ["first"]
+
+
+def test_bad_lines_of_a_file_without_a_day_have_a_folder_of_their_own(spark, tmp_path):
+    raw, out = str(tmp_path / "raw"), str(tmp_path / "bad")
+    spark.createDataFrame([("/data/misc.log", 1, "short"), ("/logs/access/2024/03/01/a.log", 7, "")], LINE).write.parquet(raw)
+    assert jobs.quarantine_job(spark, raw, out).count() == 2
+    assert _texts(f"{out}/access/unknown") == ["/data/misc.log\t1\tshort\tshort"]
+    assert _texts(f"{out}/access/2024/03/01") == ["/logs/access/2024/03/01/a.log\t7\tempty\t"]
