@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm import pii
+from loglens.llm import pii, queries
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -109,3 +110,17 @@ def test_rows_without_text_extra_columns_and_masks(spark):
     assert pii.find_personal_data(docs.limit(0), nothing).isEmpty()
     one = spark.sql("SELECT 'né a@b.c +1' AS text, array(named_struct('kind', 'email', 'start', 3L, 'end', 8L), named_struct('kind', 'ip', 'start', 5L, 'end', 8L)) AS spans")
     assert one.select(pii.mask(F.col("text"), F.col("spans"))).first()[0] == "né <email> +1"
+
+
+def test_report_counts_and_digests(spark, tmp_path):
+    texts = [before + found + after for _, before, found, after, _ in letters(spark, 60, 3)]
+    texts = [None, "", *texts, "é a@b.org c@d.org +1 (017) 555-7713, 10.0.0.1 or 4111 1111 1111 1111"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    for doc, text in enumerate(texts):
+        spans = by_pattern(text or "")
+        named = [f"{pii.KINDS[kind]}:{start}:{end}" for start, end, kind in spans]
+        assert got[doc][1:5] == tuple(sum(s[2] == kind for s in spans) for kind in range(4))
+        assert got[doc].base_sha256 == sha256(",".join(named).encode()).hexdigest()
+        assert set(named) <= set(got[doc].spans.split(","))
+    assert got[len(texts) - 1][1:5] == (2, 1, 1, 1)
