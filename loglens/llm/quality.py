@@ -30,6 +30,10 @@ CUTS = 24
 MAX_CONDITIONS = 3
 MAX_RULES = 12
 
+# Labelled rows are dealt into this many parts.  One is kept aside to test rules
+# on; when a rule fails there, another part is, and learning ends when all were.
+PARTS = 3
+
 # A rule must be right this often on the documents kept aside, and cover this
 # many there; good documents are worth more than the last poor one.
 MIN_PRECISION = 0.95
@@ -119,21 +123,26 @@ def learn_rules(labelled: DataFrame, poor: str = "poor") -> list[Rule]:
     is an aggregation that returns one row per ratio and threshold, so the
     number of labelled rows is free.
     """
-    cuts = labelled.select(*(F.percentile_approx(F.expr(r), [k / (CUTS + 1) for k in range(1, CUTS + 1)]).alias(n) for n, r in RATIOS.items())).first()
-    tried = {name: sorted(set(cuts[name] or [])) for name in RATIOS}
+    # Thresholds of the poor rows alone also lie where a rare kind of poor row differs from all others.
+    steps = [k / (CUTS + 1) for k in range(1, CUTS + 1)]
+    found = labelled.select(
+        *(F.percentile_approx(F.expr(r), steps).alias(n) for n, r in RATIOS.items()),
+        *(F.percentile_approx(F.when(F.col(poor), F.expr(r)), steps).alias(f"poor_{n}") for n, r in RATIOS.items())).first()
+    tried = {name: sorted({*(found[name] or []), *(found[f"poor_{name}"] or [])}) for name in RATIOS}
     # Per ratio, how many thresholds lie below the value: one small number instead of a comparison each.
     place = lambda name: F.size(F.filter(F.array(*map(F.lit, tried[name])), lambda cut: F.expr(RATIOS[name]) > cut)) if tried[name] else F.lit(0)
     placed = saved(labelled.select(
         "*", F.array(*(F.struct(F.lit(n).alias("ratio"), place(n).alias("place")) for n in RATIOS)).alias("places"),
-        (F.rand(0) < 1 / 3).alias("aside")), "labelled-statistics")
+        F.pmod(F.xxhash64(*labelled.columns), F.lit(PARTS)).alias("part")), "labelled-statistics")
     rules: list[Rule] = []
-    left = placed
-    for _ in range(MAX_RULES):
-        rule = prune(grow(left.filter("not aside"), tried, poor), left.filter("aside"), poor)
-        if not rule:
-            break
-        rules.append(rule)
-        left = left.filter(~covers(rule))
+    left, failed = placed, 0
+    while len(rules) < MAX_RULES and failed < PARTS:
+        aside = F.col("part") == failed
+        rule = prune(grow(left.filter(~aside), tried, poor), left.filter(aside), poor)
+        if rule:
+            rules.append(rule)
+            left = left.filter(~covers(rule))
+        failed = 0 if rule else failed + 1
     return rules
 
 

@@ -73,6 +73,17 @@ def test_later_batches_leave_common_lines_out(spark):
     assert sorted(r.h1 for r in runs.common_keys().collect()) == [1, 2, 3]
 
 
+def test_a_rare_kind_of_poor_document_is_learned_whatever_the_partitions(spark):
+    """Made-up statistics: one row in fifty is all capitals, and poor labels without a pattern stand between."""
+    counts = ["word_chars", "n_words", "n_symbols", "n_distinct_words", "n_short_words", "n_capitals", "n_repeat_words", "n_dup_lines"]
+    rows = [(k, k % 50 == 0 or k % 97 == 0, 500, 100, 0, 80 + k % 9, 20 + k % 7, 400 if k % 50 == 0 else 10 + k % 5, 0, 0) for k in range(1500)]
+    labelled = spark.createDataFrame(rows, "key long, poor boolean, " + ", ".join(f"{c} long" for c in counts))
+    learned = [quality.learn_rules(labelled.repartition(n)) for n in (1, 7)]
+    assert learned[0] == learned[1]
+    caught = labelled.filter(quality.verdict(learned[0]).isNotNull()).select("key").collect()
+    assert {r.key for r in caught} >= set(range(0, 1500, 50)) and len(caught) <= 33
+
+
 def test_more_text_needs_more_shards(spark):
     docs = spark.createDataFrame([("x" * 1000,)] * 40 + [(None,)], "text string")
     assert [mixture.shard_count(docs, 1.5, "text", size, 2) for size in (10**6, 30_000, 10_000)] == [2, 2, 6]
