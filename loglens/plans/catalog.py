@@ -22,6 +22,8 @@ from loglens.operators.joins import DEFAULT_BROADCAST_ROWS
 from loglens.plans import jobs, state
 from loglens.plans.backfill import backfill_clean
 from loglens.plans.nightly import nightly_job
+from loglens.plans.repairs import repair_referer_counts_job
+from loglens.plans.sharing import share_access_log_job
 from loglens.session import saved_table, scratch_folder
 from loglens.sources.access import parse_clean_access, parse_raw_access
 from loglens.sources.actions import parse_action_log
@@ -132,6 +134,11 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, output: str | Non
     return jobs.quarantine_job(spark, TableFolder(spark, tables_dir).path("access_log"), _output(spark, output))
 
 
+def share_access_log(spark: SparkSession, tables_dir: str, output: str | None = None, key: bytes | None = None) -> DataFrame:
+    """Write a copy of the log for outside analysts, with stand-ins for devices, accounts and addresses."""
+    return share_access_log_job(spark, TableFolder(spark, tables_dir).path("access_log"), _output(spark, output), key)
+
+
 def dedupe_access_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write one row per file position of the access log, with its copy count."""
     return jobs.dedupe_job(spark, TableFolder(spark, tables_dir).path("access_log"), _output(spark, output))
@@ -443,6 +450,12 @@ def rising_referers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return referers.rising_referers(_kept(spark, tables_dir))
 
 
+def repair_referer_counts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Saved daily referer counts that the raw log contradicts; ``output`` gets a copy with these days counted anew."""
+    t = TableFolder(spark, tables_dir)
+    return repair_referer_counts_job(spark, t.path("access_log"), t.path("referer_count_lines"), _output(spark, output))
+
+
 def request_templates(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Hits per kind of page, with ids and other changing values as ``*``."""
     return templates.request_templates(_clean_without_place(spark, tables_dir), n)

@@ -994,7 +994,25 @@ starts AS (SELECT *, unnest(range(1, len(pages))) AS i FROM clicks),
 parts AS (SELECT DISTINCT mid, user_id, visit, pages[i:j] AS pages FROM (SELECT *, unnest(range(i + 1, len(pages) + 1)) AS j FROM starts))
 SELECT pages, count(*) AS visits FROM parts GROUP BY pages HAVING count(*) >= 2 AND count(*) * 1000 >= (SELECT count(*) FROM clicks)"""
 
+REPAIR_REFERER_COUNTS_SQL = _with(RAW_ACCESS_CTE) + f"""
+, logged AS (
+    SELECT log_date, http_referer, count(DISTINCT (path, line_no)) AS logged_hits FROM kept WHERE log_date IS NOT NULL GROUP BY ALL
+),
+count_fields AS (
+    SELECT CAST(try_strptime(regexp_extract(path, 'referer_counts/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d') AS DATE) AS log_date,
+        string_split(rtrim(line, {TAB}), {TAB}) AS f
+    FROM referer_count_lines
+),
+saved AS (
+    SELECT log_date, f[1] AS http_referer, CAST(sum(TRY_CAST(trim(f[2]) AS BIGINT)) AS BIGINT) AS saved_hits FROM count_fields
+    WHERE len(f) >= 2 AND regexp_full_match(trim(f[2]), '[+-]?[0-9]+') AND TRY_CAST(trim(f[2]) AS BIGINT) IS NOT NULL
+        AND log_date IN (SELECT log_date FROM logged) GROUP BY ALL
+)
+SELECT log_date, http_referer, saved_hits, logged_hits FROM logged FULL JOIN saved USING (log_date, http_referer)
+WHERE saved_hits IS DISTINCT FROM logged_hits"""
+
 REFERENCE_SQL.update({
+    "repair_referer_counts": REPAIR_REFERER_COUNTS_SQL,
     "retained_visitors": RETAINED_VISITORS_SQL,
     "weekly_visitor_growth": WEEKLY_VISITOR_GROWTH_SQL,
     "visitor_day_bitmaps": VISITOR_DAY_BITMAPS_SQL,
