@@ -103,16 +103,23 @@ def _day_folder(output: str, day: dt.date) -> str:
     return day.strftime("access/%Y/%m/%d") if output in ("clean", "dropped") else day.isoformat()
 
 
-def _write_days(spark: SparkSession, rows: DataFrame, run_root: str) -> dict[str, list[dt.date]]:
+def _write_days(spark: SparkSession, rows: DataFrame, run_root: str, sorted_output: str | None = None) -> dict[str, list[dt.date]]:
     """Write ``(output, log_date, value)`` in one pass, each output's days in folders of their own.
 
-    Returns the days that were written, per output.
+    With ``sorted_output`` all rows belong to that output, and each day's are
+    sorted by value.  Returns the days that were written, per output.
     """
     staged = os.path.join(run_root, f"_staged-{uuid.uuid4().hex[:8]}")
-    rows.select("output", F.date_format("log_date", "yyyy-MM-dd").alias("day"), "value").write.partitionBy("output", "day").text(staged)
+    # Never NULL: the writer keeps the order of rows only if they are sorted by such a column.
+    rows = rows.withColumn("day", F.coalesce(F.date_format("log_date", "yyyy-MM-dd"), F.lit("")))
+    if sorted_output is None:
+        rows.select("output", "day", "value").write.partitionBy("output", "day").text(staged)
+    else:
+        in_order = rows.select("day", "value").repartitionByRange("day", "value").sortWithinPartitions("day", "value")
+        in_order.write.partitionBy("day").text(os.path.join(staged, f"output={sorted_output}"))
     written: dict[str, list[dt.date]] = {}
     for output in (n.removeprefix("output=") for n in storage.list_names(spark, staged) if n.startswith("output=")):
-        for name in storage.list_names(spark, os.path.join(staged, f"output={output}")):
+        for name in filter(lambda n: n.startswith("day="), storage.list_names(spark, os.path.join(staged, f"output={output}"))):
             day = dt.date.fromisoformat(name.removeprefix("day="))
             target = os.path.join(run_root, output, _day_folder(output, day))
             if not storage.rename(spark, os.path.join(staged, f"output={output}", name), target):
@@ -170,8 +177,7 @@ def nightly_job(
     counts = saved_table(clean.groupBy("log_date", "http_referer").agg(F.count(F.lit(1)).alias("hits")), "referer-counts")
     visitors = saved_table(clean.select("log_date", "mid", "user_id").distinct(), "day-visitors")
     dropped = cleaning.with_path_date(text("dropped")).groupBy("log_date").agg(F.count(F.lit(1)).alias("dropped_lines"))
-    in_order = counts.repartitionByRange("log_date", "http_referer").sortWithinPartitions("log_date", "http_referer")
-    _write_days(spark, in_order.select(F.lit("referers").alias("output"), "log_date", tab_line(["http_referer", "hits"]).alias("value")), run_root)
+    _write_days(spark, counts.select("log_date", tab_line(["http_referer", "hits"]).alias("value")), run_root, sorted_output="referers")
     _write_days(spark, visitors.select(
         F.lit("visitors").alias("output"), "log_date", tab_line(["mid", "user_id", F.array("log_date")]).alias("value")), run_root)
 

@@ -71,3 +71,10 @@ def test_a_stopped_run_shows_nothing(spark, run, tmp_path, monkeypatch, step):
     assert {r[0].day: tuple(r[1:]) for r in nightly.read_site_reports(spark, str(tmp_path / "site")).collect()} == before
     assert {o: site.day_folders(o) for o in folders} == folders
     assert run(_day(1, "xyz"), _day(2, "x"))[1] == (3, 0, 3, 1, ["-"])
+
+
+def test_referer_files_are_sorted(spark, run, tmp_path):
+    run(*([(p, 100 * k + n, line) for p, n, line in _day(day, "ab", f"r{k * 7 % 10}")] for day in (1, 2, 3) for k in range(10)))
+    for folder in NightlyOutput(spark, str(tmp_path / "site")).day_folders("referers"):
+        lines = [r.line for r in read_text_lines(spark, folder).orderBy("path", "line_no").collect()]
+        assert lines == [f"r{k}\t2" for k in range(10)]
