@@ -1,18 +1,21 @@
 """Benchmark leaks: training texts that contain word windows of benchmark items.
 
-The benchmark's windows are sent to every task as a set of hashes, together
-with the windows themselves.  A task turns its texts into word numbers, adds up
-the hash of every window at once, and verifies each hit against the window it
-stands for, so the result is exact.
+The benchmark's texts are sent to every Python worker, which turns them into a
+set of window hashes once and keeps it for its next tasks.  A task turns its
+texts into word numbers, adds up the hash of every window at once, and verifies
+each hit against the window it stands for, so the result is exact.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,43 +41,111 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(NORMAL).split()
 
 
+class WindowTable(NamedTuple):
+    """All different windows of one length: sorted hashes, where in the words each one stands, and who owns it."""
+
+    size: int
+    factors: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+    owners: np.ndarray
+
+
 class WindowSet:
-    """Every window of the given items, ready to be found in long arrays of word numbers."""
+    """Every window of the given items, ready to be found in long arrays of word numbers.
+
+    Windows are held as arrays, about 30 bytes for each.  Those that the same
+    items own share one owner set: a passage that thousands of items repeat is
+    listed once, not once per word.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.numbers: dict[bytes, int] = {}
-        self.owners: dict[int, dict[bytes, set[str | None]]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            found = normal_words(text)
-            for word in found:
-                self.numbers.setdefault(word, len(self.numbers))
-            ids = np.array([self.numbers[w] for w in found], np.int32)
-            size = min(window, len(ids))
-            for at in range(len(ids) - size + 1 if size else 0):
-                self.owners[size][ids[at : at + size].tobytes()].add(item)
-        self.factors = np.random.default_rng(0).integers(1, 1 << 63, window, np.uint64) | np.uint64(1)
-        self.hashes = {
-            size: np.unique(self.hash_at(np.frombuffer(b"".join(known), np.int32), np.arange(len(known)) * size, size))
-            for size, known in self.owners.items()
-        }
-
-    def hash_at(self, ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-        total = np.zeros(len(starts), np.uint64)
-        for k in range(size):
-            total += (ids[starts + k].astype(np.uint64) + np.uint64(1)) * self.factors[k]
-        return total
-
-    def find(self, ids: np.ndarray) -> list[tuple[int, int, set[str | None]]]:
-        """Every ``(start, end, items)`` at which a window occurs; -1 stands for an unknown word."""
+        self.names = [name for name, _ in items]
+        self.shared: list[np.ndarray] = []
+        shared_ids: dict[bytes, int] = {}
+        number = lambda word: self.numbers.setdefault(word, len(self.numbers))
+        texts = [np.array([number(word) for word in normal_words(text)], np.int32) for _, text in items]
+        lengths = np.array([len(text) for text in texts], np.int64)
+        self.words = np.concatenate([np.empty(0, np.int32), *texts])
+        sizes, firsts = np.minimum(lengths, window), np.cumsum(lengths) - lengths
+        self.tables = []
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            counts = lengths[own] - size + 1
+            places = np.arange(counts.sum()) + np.repeat(firsts[own] - np.cumsum(counts) + counts, counts)
+            places = places.astype(np.int32)  # a block of text has fewer words than that
+            self.tables.append(self._table(size, places, np.repeat(own.astype(np.int32), counts), shared_ids))
+
+    def _table(self, size: int, places: np.ndarray, owners: np.ndarray, shared_ids: dict[bytes, int]) -> WindowTable:
+        for seed in count():
+            factors = np.random.default_rng(seed).integers(1, 1 << 63, size, np.uint64) | np.uint64(1)
+            hashes = window_hashes(self.words, places, factors)
+            order = np.argsort(hashes, kind="stable")
+            hashes = hashes[order]
+            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+            ends = np.append(starts[1:], len(hashes))
+            first_places = places[order[starts]]
+            # Different windows of one hash would hide each other; other factors part them.
+            if same_windows(self.words, places[order], self.words, np.repeat(first_places, ends - starts), size).all():
+                break
+        owners = owners[order]
+        sets = owners[starts]
+        for k in np.flatnonzero(ends - starts > 1):
+            several = np.unique(owners[starts[k] : ends[k]])
+            if len(several) > 1:
+                known = shared_ids.setdefault(several.tobytes(), len(self.shared))
+                if known == len(self.shared):
+                    self.shared.append(several)
+                sets[k] = len(self.names) + known
+        return WindowTable(size, factors, hashes[starts], first_places, sets)
+
+    def owner_names(self, owners: int) -> set[str]:
+        """The different names of an owner set; items without one are left out."""
+        items = [owners] if owners < len(self.names) else self.shared[owners - len(self.names)]
+        return {self.names[k] for k in items} - {None}
+
+    def find(self, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per window length, the places at which windows occur and their owner sets; -1 stands for an unknown word."""
         unknown = np.concatenate([[0], np.cumsum(ids < 0)])
-        hits = []
-        for size, known in self.owners.items():
-            starts = np.flatnonzero(unknown[size:] == unknown[: len(unknown) - size])
-            starts = starts[np.isin(self.hash_at(ids, starts, size), self.hashes[size])]
-            for at in starts.tolist():
-                if items := known.get(ids[at : at + size].tobytes()):
-                    hits.append((at, at + size, items))
-        return hits
+        for size, factors, hashes, places, owners in self.tables:
+            at = np.flatnonzero(unknown[size:] == unknown[: max(len(unknown) - size, 0)])
+            sought = window_hashes(ids, at, factors)
+            near = np.minimum(np.searchsorted(hashes, sought), len(hashes) - 1)
+            hit = hashes[near] == sought
+            at, near = at[hit], near[hit]
+            hit = same_windows(ids, at, self.words, places[near], size)
+            yield size, at[hit], owners[near[hit]]
+
+
+def window_hashes(ids: np.ndarray, starts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The hash of the window at each of ``starts``: its word numbers times the factors, added up."""
+    total = np.zeros(len(starts), np.uint64)
+    for k, factor in enumerate(factors):
+        term = ids[starts + k].astype(np.uint64)
+        term += np.uint64(1)
+        term *= factor
+        total += term
+    return total
+
+
+def same_windows(ids: np.ndarray, starts: np.ndarray, others: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Whether the words from each of ``starts`` equal those of ``others`` from the place beside it."""
+    same = np.ones(len(starts), bool)
+    for k in range(size):
+        same &= ids[starts + k] == others[places + k]
+    return same
+
+
+# The windows a Python worker built last; its next tasks search for the same ones.
+BUILT: dict[str, WindowSet] = {}
+
+
+def built_windows(name: str, items: Broadcast, window: int) -> WindowSet:
+    if name not in BUILT:
+        BUILT.clear()
+        BUILT[name] = WindowSet(items.value, window)
+    return BUILT[name]
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -108,16 +179,15 @@ def find_leaks(
     for k in range(blocks):
         block = items.filter(F.pmod(F.xxhash64("text", "item"), F.lit(blocks)) == k).collect()
         sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in block])
-        more = k < blocks - 1
-        found = map_texts(found, ["key", "text", "spans", "items"], lambda sent=sent, more=more: _searcher(sent.value, window, more),
+        more, name = k < blocks - 1, uuid.uuid4().hex
+        found = map_texts(found, ["key", "text", "spans", "items"],
+                          lambda name=name, sent=sent, more=more: _searcher(built_windows(name, sent, window), more),
                           **FIELDS, **({"text": "string"} if more else {}))
         found = saved(found, "leaks") if more else found
     return found.withColumnRenamed("key", key)
 
 
-def _searcher(items: list[tuple[str | None, str | None]], window: int, with_text: bool) -> Callable[[pa.RecordBatch], dict]:
-    windows = WindowSet(items, window)
-
+def _searcher(windows: WindowSet, with_text: bool) -> Callable[[pa.RecordBatch], dict]:
     def search(texts: list[str | None], spans: list[list[dict]], owners: list[list[str]]) -> list[tuple]:
         """Search several texts as one array; a -1 between them keeps windows apart."""
         found = [normal_words(text) for text in texts]
@@ -125,10 +195,17 @@ def _searcher(items: list[tuple[str | None, str | None]], window: int, with_text
         starts = np.cumsum(sizes) - sizes
         known = windows.numbers.get
         ids = np.fromiter((known(word, -1) for words in found for word in (*words, b"")), np.int32, sizes.sum())
-        for at, end, items in windows.find(ids):
-            row = int(np.searchsorted(starts, at, "right")) - 1
-            spans[row].append({"first": at - int(starts[row]), "end": end - int(starts[row])})
-            owners[row].extend(items - {None})
+        for size, at, sets in windows.find(ids):
+            if not len(at):
+                continue
+            rows = np.searchsorted(starts, at, "right") - 1
+            # Windows that overlap or touch are one span; those of two texts never do.
+            first = np.flatnonzero(np.append(True, np.diff(at) > size))
+            last = np.append(first[1:], len(at)) - 1
+            for row, a, b in zip(rows[first].tolist(), (at[first] - starts[rows[first]]).tolist(), (at[last] - starts[rows[first]] + size).tolist()):
+                spans[row].append({"first": a, "end": b})
+            for pair in np.unique(rows * (1 << 32) + sets).tolist():
+                owners[pair >> 32].extend(windows.owner_names(pair & 0xFFFFFFFF))
         return [(len(w), joined_spans([(s["first"], s["end"]) for s in sp]), sorted(set(o))) for w, sp, o in zip(found, spans, owners)]
 
     def each(batch: pa.RecordBatch) -> dict[str, object]:

@@ -170,6 +170,18 @@ def test_bit_planes_find_every_close_pair():
         assert (simhash.close_pairs(values, radius) == want).all()
 
 
+def test_windows_of_short_texts_and_shared_passages():
+    """Texts shorter than a window, and a passage that several items repeat."""
+    import numpy as np
+
+    windows = decontaminate.WindowSet([("a", "x y z x y z"), ("b", "w x y z"), (None, "x y z"), ("c", "q")], 3)
+    ids = lambda text: np.array([windows.numbers.get(w, -1) for w in decontaminate.normal_words(text)], np.int32)
+    found = lambda text: {(int(at), size): windows.owner_names(int(s)) for size, places, sets in windows.find(ids(text)) for at, s in zip(places, sets)}
+    assert found("") == found("x") == {}
+    assert found("q") == {(0, 1): {"c"}}
+    assert found("w x y z x ? new") == {(0, 3): {"b"}, (1, 3): {"a", "b"}, (2, 3): {"a"}}
+
+
 @pytest.mark.parametrize("block_bytes", [decontaminate.BLOCK_BYTES, 60])
 def test_leaks_match_a_plain_search(spark, block_bytes):
     items = [(1, SENTENCE), (2, "Quick, brown"), (3, None), (4, "!!"), (None, "seven more"), (2, "漢字 🎈"), (5, "dog while " * 8)]
