@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.joins import join_spread
 from loglens.session import checkpoint_root
 
 # Upper bound on label-propagation rounds; the number of rounds needed is
@@ -54,9 +55,10 @@ def identity_groups(kept: DataFrame) -> DataFrame:
         )
         # Pointer jumping: a label is itself a device of the same group, so
         # taking that device's label too halves the remaining distance and
-        # the rounds grow with the log of the group diameter.
+        # the rounds grow with the log of the group diameter.  Most devices of
+        # a giant group soon share one label, so they are joined in parts.
         their_labels = labels.select(F.col("mid").alias("label"), F.col("label").alias("label_of_label"))
-        updated = propagated.join(their_labels, "label", "left").select(
+        updated = join_spread(propagated, their_labels, ["label"], "mid").select(
             "mid", F.least("label", F.coalesce("label_of_label", "label")).alias("label"), "old"
         )
         updated = updated.checkpoint()
@@ -72,15 +74,12 @@ def identity_groups(kept: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("group_accounts")
         )
     )
-    return (
-        labels.join(group_devices, "label")
-        .join(group_accounts, "label", "left")
-        .select(
-            "mid",
-            F.col("label").alias("group_id"),
-            "group_devices",
-            F.coalesce("group_accounts", F.lit(0)).cast("bigint").alias("group_accounts"),
-        )
+    sizes = group_devices.join(group_accounts, "label", "left")
+    return join_spread(labels, sizes, ["label"], "mid").select(
+        "mid",
+        F.col("label").alias("group_id"),
+        "group_devices",
+        F.coalesce("group_accounts", F.lit(0)).cast("bigint").alias("group_accounts"),
     )
 
 

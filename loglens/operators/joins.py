@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind an explicit size check."""
+"""Join helpers: broadcasts behind an explicit size check, and joins on keys that many rows share."""
 
 from __future__ import annotations
 
@@ -21,3 +21,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_spread(rows: DataFrame, names: DataFrame, on: list[str], spread_by: str, parts: int = 64) -> DataFrame:
+    """Left join ``rows`` to ``names``, which has one row per key, where many rows may share a key.
+
+    Rows of one key are dealt into ``parts`` by a hash of ``spread_by``.  First
+    the parts that occur are joined, at most ``parts`` for each key, and then
+    the rows to their part, so no task gets all rows of a key.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    named = dealt.select(*on, "_part").distinct().join(names, on)
+    return dealt.join(named, [*on, "_part"], "left").drop("_part")

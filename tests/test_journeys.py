@@ -6,6 +6,8 @@ import random
 from collections import Counter
 from itertools import product
 
+import pytest
+
 from loglens.operators.journeys import items_liked_together, page_funnel
 
 
@@ -23,11 +25,12 @@ def test_funnel_finds_the_best_chain(spark):
     assert got == want
 
 
-def test_items_liked_together(spark):
+@pytest.mark.parametrize("part_likes", [1000, 2])
+def test_items_liked_together(spark, part_likes):
     rng = random.Random(5)
     likes = [("head", "like", str(rng.randrange(12)), {"item": f"i{rng.randrange(8)}"}) for _ in range(60)]
     rows = [*likes, ("tail", "like", "1", {"item": "i9"}), ("head", "like", "2", {"coin": "1"}), ("head", "spend", "2", {"item": "i9"})]
-    found = items_liked_together(spark.createDataFrame(rows, "kind string, ugctype string, user_id string, param map<string,string>"), 3)
+    found = items_liked_together(spark.createDataFrame(rows, "kind string, ugctype string, user_id string, param map<string,string>"), 3, part_likes)
     fans = {(user, p["item"]) for _, _, user, p in likes if user != "0"}
     both = Counter((a, b) for user, a in fans for other, b in fans if user == other and a != b)
     want = set()
