@@ -136,8 +136,8 @@ def device_features(kept: DataFrame) -> DataFrame:
     )
 
 
-def cross_validated_auc(labeled: DataFrame, label: str, features: list[str], folds: int = CV_FOLDS) -> float:
-    """Area under the ROC curve of held-out scores over ``folds`` folds.
+def held_out_scores(labeled: DataFrame, label: str, features: list[str], folds: int = CV_FOLDS) -> DataFrame:
+    """``(label, score)`` of every labelled row, scored by a model that was fitted without its fold.
 
     Folds are assigned by a hash of the row key, so they do not depend on
     partitioning or order.
@@ -150,8 +150,13 @@ def cross_validated_auc(labeled: DataFrame, label: str, features: list[str], fol
             F.col(label).cast("double").alias("label"), _positive_probability().alias("score")
         )
         held_out = scored if held_out is None else held_out.unionByName(scored)
+    return held_out
+
+
+def cross_validated_auc(labeled: DataFrame, label: str, features: list[str], folds: int = CV_FOLDS) -> float:
+    """Area under the ROC curve of held-out scores over ``folds`` folds."""
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score", metricName="areaUnderROC")
-    return float(evaluator.evaluate(held_out))
+    return float(evaluator.evaluate(held_out_scores(labeled, label, features, folds)))
 
 
 def train_bot_classifier(kept: DataFrame, labels: DataFrame, model_path: str | None = None) -> tuple[DataFrame, float]:

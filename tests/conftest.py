@@ -38,6 +38,11 @@ def tables_medium() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def tables_large() -> str:
+    return os.path.join(_data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
     """Small tables with repeated rows and keys."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from loglens.operators.models import train_bot_classifier, train_return_model
+from loglens.operators.models import DEVICE_FEATURES, device_features, held_out_scores, train_bot_classifier, train_return_model
 from loglens.plans import catalog
 from loglens.tables import TableFolder
 
@@ -22,6 +22,15 @@ def test_bot_classifier_scores_every_device(spark, tables_medium, tmp_path):
     assert (tmp_path / "m" / "model").exists() and (tmp_path / "m" / "metrics").exists()
 
 
+def test_highest_bot_scores_are_bots(spark, tables_large):
+    labels = TableFolder(spark, tables_large).table("device_labels").select("mid", "is_bot")
+    labeled = device_features(catalog._kept(spark, tables_large)).join(labels, "mid").persist()
+    scores = sorted((r.score, r.label) for r in held_out_scores(labeled, "is_bot", DEVICE_FEATURES).collect())
+    third = int(sum(label for _, label in scores)) // 3
+    # About half of the reviewed bots behave like people, so only the clearest third is asked for.
+    assert third >= 10 and sum(label for _, label in scores[-third:]) >= 0.7 * third
+
+
 def test_return_model_beats_chance_on_later_days(spark, tables_medium):
     kept = catalog._kept(spark, tables_medium)
     scores, auc = train_return_model(kept, dt.date(2024, 3, 20), dt.date(2024, 3, 21), dt.date(2024, 3, 27))
