@@ -11,22 +11,28 @@ read so far that may grow into a longer token, the token that ends before that
 suffix, and the token count there.  The encoding of a prefix is decided by its
 last token alone: a token may follow another exactly when encoding the two
 together gives the same two back.
+
+A long text is cut into chunks that are read side by side, each by a task that
+doesn't know the state before it.  What a chunk does to any state is its state
+map, a few characters and a state; a parallel prefix scan composes the maps of
+a text and gives the state and the tokens before every chunk.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.llm.common import map_texts, read_file
 
-# Characters per chunk; chunk maps are composed, so the size changes no count.
+# Characters per chunk; the size changes no count.
 CHUNK_CHARS = 65_536
 
 # Compiled states are dropped and built anew beyond this number, which bounds
@@ -34,7 +40,7 @@ CHUNK_CHARS = 65_536
 MAX_STATES = 400_000
 
 SPACE = "▁"
-WORD = re.compile("▁+[^▁]*")
+WORD = re.compile("▁*[^▁]+|▁+")
 
 # Longer words are counted anew each time.
 LONGEST_KEPT = 64
@@ -87,6 +93,11 @@ class TokenTransducer:
         self.follows: dict[tuple[str | None, str], bool] = {}
         self.start = self.state((("", None, 0),))
 
+    def tidy(self) -> None:
+        """Start anew if too much was compiled; to be called between texts."""
+        if len(self.states) > self.max_states or len(self.totals) > self.max_states:
+            self.reset()
+
     def state(self, live: tuple) -> _State:
         found = self.states.get(live)
         if found is None:
@@ -132,34 +143,51 @@ class TokenTransducer:
             total += added
         return state, total
 
+    def read(self, text: str) -> tuple[_State, int]:
+        """The same as :meth:`run` from the start state, with the words met before known by heart."""
+        *known, last = WORD.findall(text) if self.by_word else [text]
+        state, tokens = self.run(self.start, last)
+        return state, sum(map(self.totals.__getitem__, known)) + tokens
+
     def chunk_map(self, text: str) -> ChunkMap:
         """What a chunk does to any state: see :class:`ChunkMap`."""
         at = next((k for k in range(1, len(text)) if text[k - 1] + text[k] not in self.inside), None)
         if at is None:
             return ChunkMap(text, None, 0)
         # No token spans this place, so the rest runs alike from every state.
-        return ChunkMap(text[:at], *self.run(self.start, text[at:]))
+        return ChunkMap(text[:at], *self.read(text[at:]))
 
     def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
-        """The map of two neighbouring chunks; associative, so any scan order gives the same."""
+        """The map of two neighbouring chunks; associative, so any order of composing gives the same."""
         if left.end is None:
-            joined = self.chunk_map(left.head + right.head)
-            if right.end is None or joined.end is None:
-                return joined if right.end is None else ChunkMap(joined.head, right.end, right.tokens)
-            return ChunkMap(joined.head, right.end, joined.tokens + right.tokens)
-        end, tokens = self.run(left.end, right.head)
-        return ChunkMap(left.head, end if right.end is None else right.end, left.tokens + tokens + right.tokens)
-
-    def count_part(self, text: str, chunk_chars: int = CHUNK_CHARS) -> int:
-        """Tokens of a part that stands for itself, as the sum its composed chunk maps give from the start state."""
-        if len(text) <= chunk_chars:
-            return self.run(self.start, text)[1]
-        chunks = (text[k : k + chunk_chars] for k in range(0, len(text), chunk_chars))
-        whole = reduce(self.compose, map(self.chunk_map, chunks))
-        return self.run(self.start, whole.head)[1] + whole.tokens
+            return ChunkMap(left.head + right.head, right.end, right.tokens)
+        end, tokens = self.apply(right, left.end, left.tokens)
+        return ChunkMap(left.head, end, tokens)
+
+    def apply(self, chunk: ChunkMap, state: _State, tokens: int) -> tuple[_State, int]:
+        """State and tokens after a chunk, from those before it."""
+        end, added = self.run(state, chunk.head)
+        return end if chunk.end is None else chunk.end, tokens + added + chunk.tokens
+
+    def scan(self, maps: list[ChunkMap]) -> list[int]:
+        """Tokens before every chunk of a text, and in all of it, by a prefix scan over the chunks' maps.
+
+        Going up a binary tree, neighbours are composed; going down again,
+        every node hands the state before it to its left half, and the state
+        after that half to its right one.
+        """
+        levels = [maps]
+        while len(levels[-1]) > 1:
+            below = levels[-1]
+            levels.append([self.compose(*below[k : k + 2]) if k + 1 < len(below) else below[k] for k in range(0, len(below), 2)])
+        before = [(self.start, 0)]
+        for level in reversed(levels[:-1]):
+            halves = ((start, self.apply(level[2 * k], *start)) for k, start in enumerate(before))
+            before = [start for pair in halves for start in pair][: len(level)]
+        return [*(tokens for _, tokens in before), self.apply(levels[-1][0], self.start, 0)[1]]
 
     def count(self, text: str) -> int:
-        """Tokens of a whole text.
+        """Tokens of a whole text that is read in one go.
 
         If no token of the vocabulary runs on from a word into the space
         behind it, every word starts from the same state, and words that
@@ -167,8 +195,7 @@ class TokenTransducer:
         """
         if not text:
             return 0
-        if len(self.states) > self.max_states or len(self.totals) > self.max_states:
-            self.reset()
+        self.tidy()
         text = SPACE + text.replace(" ", SPACE)
         return sum(map(self.totals.__getitem__, WORD.findall(text) if self.by_word else [text]))
 
@@ -180,7 +207,7 @@ class _Totals(dict):
         self.machine = machine
 
     def __missing__(self, word: str) -> int:
-        total = self.machine.count_part(word)
+        total = self.machine.run(self.machine.start, word)[1]
         if len(word) <= LONGEST_KEPT:
             self[word] = total
         return total
@@ -210,25 +237,73 @@ def compiled(name: int, scores: Broadcast) -> TokenTransducer:
     return COMPILED[name]
 
 
-def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def count_chunks(texts: DataFrame, transducer: Callable[[], TokenTransducer], chunk_chars: int) -> DataFrame:
+    """``(key, n_bytes, n_tokens)`` of long texts, whose chunks are spread over all tasks.
+
+    Only the maps of a text's chunks come together again, a few dozen bytes
+    each, unless a chunk is a single word without a place to cut it.
+    """
+    chunks = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{chunk_chars}}}+"), F.lit(0))
+    rows = texts.withColumn("row", F.monotonically_increasing_id()).select("key", "row", F.posexplode(chunks).alias("place", "text"))
+    spread = rows.select(F.struct("key", "row", "place").alias("chunk"), "text").repartition("chunk.row", "chunk.place")
+
+    def make() -> Callable[[pa.RecordBatch], dict[str, object]]:
+        machine = transducer()
+
+        def each(batch: pa.RecordBatch) -> dict[str, object]:
+            maps = []
+            for place, value in zip(batch.column(0).field("place").to_pylist(), batch.column(1).to_pylist()):
+                machine.tidy()
+                maps.append(machine.chunk_map(("" if place else SPACE) + value.replace(" ", SPACE)))
+            ends = [None if m.end is None else [dict(zip(("had", "last", "n"), part)) for part in m.end.live] for m in maps]
+            live = pa.list_(pa.struct([("had", pa.string()), ("last", pa.string()), ("n", pa.int64())]))
+            return {
+                "n_bytes": [len(t.encode()) for t in batch.column(1).to_pylist()],
+                "head": [m.head for m in maps], "end": pa.array(ends, live), "tokens": [m.tokens for m in maps],
+            }
+
+        return each
+
+    maps = map_texts(spread, ["chunk", "text"], make, n_bytes="long", head="string", end="array<struct<had: string, last: string, n: long>>", tokens="long")
+
+    def join(table: pa.Table) -> pa.Table:
+        machine = transducer()
+        found = table.sort_by("place")
+        ends = [None if end is None else machine.state(tuple((s["had"], s["last"], s["n"]) for s in end)) for end in found.column("end").to_pylist()]
+        total = machine.scan(list(map(ChunkMap, found.column("head").to_pylist(), ends, found.column("tokens").to_pylist())))[-1]
+        return pa.table({"key": found.column("key").slice(0, 1), "n_bytes": [sum(found.column("n_bytes").to_pylist())], "n_tokens": [total]})
+
+    schema = T.StructType([texts.schema["key"], T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
+    return maps.select("chunk.*", "n_bytes", "head", "end", "tokens").groupBy("row").applyInArrow(join, schema)
+
+
+def count_tokens(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Tokens and bytes of every whole text: ``(key, n_bytes, n_tokens)``.
 
     ``model_path`` names a sentencepiece byte-pair model; it is read on the
     Spark driver and sent to the tasks.  No begin, end or other special token
-    is added, and their strings inside a text are ordinary text.  A null text
-    counts as an empty one, 0 bytes and 0 tokens.  Repeated rows are counted
-    each for itself; other columns are not looked at.
+    is added, and their strings inside a text are ordinary text.  Texts of up
+    to ``chunk_chars`` characters are one chunk; longer ones are cut and read
+    by several tasks.  A null text counts as an empty one, 0 bytes and 0
+    tokens.  Repeated rows are counted each for itself; other columns are not
+    looked at.
     """
     model = read_file(model_path)
     name, scores = hash(model), docs.sparkSession.sparkContext.broadcast(piece_scores(model))
 
+    def transducer() -> TokenTransducer:
+        return compiled(name, scores)
+
     def make() -> Callable[[pa.RecordBatch], dict[str, object]]:
-        transducer = compiled(name, scores)
+        machine = transducer()
 
         def each(batch: pa.RecordBatch) -> dict[str, object]:
             texts = [value.as_py() or "" for value in batch.column(1)]
-            return {"n_bytes": [len(t.encode()) for t in texts], "n_tokens": [transducer.count(t) for t in texts]}
+            return {"n_bytes": [len(t.encode()) for t in texts], "n_tokens": [machine.count(t) for t in texts]}
 
         return each
 
-    return map_texts(docs, [key, text], make, n_bytes="long", n_tokens="long")
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    is_long = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
+    short = map_texts(texts.filter(~is_long), ["key", "text"], make, n_bytes="long", n_tokens="long")
+    return short.unionByName(count_chunks(texts.filter(is_long), transducer, chunk_chars)).withColumnRenamed("key", key)

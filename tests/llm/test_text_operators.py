@@ -271,12 +271,27 @@ def test_token_counts_equal_the_library(spark):
     if not os.path.exists(model):
         pytest.skip("TOKENIZER_DIR has no such model")
     texts = [*TEXTS, "<s> </s>", "  two  spaces ", "▁​\x00tab\t"]
+    texts += ["a" * 500 + "b  c" * 40, "🙂é" * 90 + " end", " " * 300, "x. " * 100]
     library = sentencepiece.SentencePieceProcessor(model_file=model)
-    got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in tokens.count_tokens(_docs(spark, texts), model).collect()}
-    assert got == {k: (len((t or "").encode()), len(library.encode(t or ""))) for k, t in enumerate(texts)}
-    counter = tokens.TokenTransducer(tokens.piece_scores(tokens.read_file(model)))
-    for size in (1, 2, 5, 64):
-        assert counter.count_part("▁" + SENTENCE.replace(" ", "▁"), size) == len(library.encode(SENTENCE))
+    want = {k: (len((t or "").encode()), len(library.encode(t or ""))) for k, t in enumerate(texts)}
+    for chunk_chars in (tokens.CHUNK_CHARS, 7):
+        got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in tokens.count_tokens(_docs(spark, texts), model, chunk_chars=chunk_chars).collect()}
+        assert got == want
+
+
+def test_a_scan_over_chunks_gives_the_tokens_before_each():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
+    if not os.path.exists(model):
+        pytest.skip("TOKENIZER_DIR has no such model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    machine = tokens.TokenTransducer(tokens.piece_scores(tokens.read_file(model)))
+    for text in (SENTENCE, "a" * 70, "ab  " * 20):
+        whole = "▁" + text.replace(" ", "▁")
+        for size in (1, 2, 5, 64, 1000):
+            places = range(0, len(whole), size)
+            found = machine.scan([machine.chunk_map(whole[k : k + size]) for k in places])
+            assert found == [*(len(library.encode(text[: k - 1])) if k > 1 else k for k in places), len(library.encode(text))]
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div>
