@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import decontaminate, languages, linededup, mixture, simhash
-from loglens.llm.common import saved
 from loglens.llm.queries import (
     COMMON_LINE_DOCS,
     LEAK_WINDOW_WORDS,
@@ -21,6 +20,7 @@ from loglens.llm.queries import (
     NEAR_MAX_BITS,
     NEAR_SHINGLE_WORDS,
 )
+from loglens.session import saved_table
 from loglens.tables import TableFolder
 
 
@@ -69,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the landed documents and return the training texts."""
     docs = TableFolder(spark, sf_dir).table("documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = saved_table(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
