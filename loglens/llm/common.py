@@ -1,4 +1,4 @@
-"""Helpers that several text operators share: word columns, Arrow mapping, saved tables."""
+"""Helpers that several text operators share: word columns, Arrow mapping."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loglens.session import scratch_folder
-
 # White space that separates words: the space, and tab to carriage return.
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -42,30 +40,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def saved(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
-    """Write a table to the shared work folder, split by ``partition_by``, and read it back.
-
-    Cuts the lineage: a lost executor rereads files instead of recomputing
-    what led to them.
-    """
-    spark = df.sparkSession
-    path = scratch_folder(spark, name)
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def join_spread(rows: DataFrame, names: DataFrame, on: list[str], spread_by: str, parts: int = 64) -> DataFrame:
-    """Left join ``rows`` to ``names``, which has one row per key, where many rows may share a key.
-
-    Rows of one key are dealt into ``parts`` by a hash of ``spread_by``.  First
-    the parts that occur are joined, at most ``parts`` for each key, and then
-    the rows to their part, so no task gets all rows of a key.
-    """
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
-    named = dealt.select(*on, "_part").distinct().join(names, on)
-    return dealt.join(named, [*on, "_part"], "left").drop("_part")
-
-
 def map_texts(
     docs: DataFrame,
     columns: list[str],

@@ -19,7 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import map_texts, saved
+from loglens.llm.common import map_texts
+from loglens.session import saved_table
 
 # Benchmark text sent to the tasks at once, in bytes.  A larger benchmark is
 # searched for in blocks of about this size, each in a pass of its own.
@@ -183,7 +184,7 @@ def find_leaks(
         found = map_texts(found, ["key", "text", "spans", "items"],
                           lambda name=name, sent=sent, more=more: _searcher(built_windows(name, sent, window), more),
                           **FIELDS, **({"text": "string"} if more else {}))
-        found = saved(found, "leaks") if more else found
+        found = saved_table(found, "leaks") if more else found
     return found.withColumnRenamed("key", key)
 
 

@@ -18,7 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import map_texts, saved
+from loglens.llm.common import map_texts
+from loglens.session import saved_table
 
 # Texts per language that a model is fitted on; more do not sharpen centroids.
 SAMPLE = 500
@@ -129,7 +130,7 @@ def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
         return LanguageModel(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS)), [], np.zeros(BANDS))
     shares = F.create_map(*(F.lit(value) for row in counts for value in (row[lang], sample / row["count"])))
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
-    chosen = saved(usable.filter((draw < shares[F.col(lang)]) & F.col(text).rlike("\\p{L}")).select(lang, text), "language-sample")
+    chosen = saved_table(usable.filter((draw < shares[F.col(lang)]) & F.col(text).rlike("\\p{L}")).select(lang, text), "language-sample")
 
     def make() -> Callable[[pa.RecordBatch], dict[str, object]]:
         return lambda batch: {"counts": [np.minimum(triples(t.as_py()), 65_535).astype(np.uint16).tobytes() for t in batch.column(1)]}

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import BLANKS, let, lower_ascii, saved
+from loglens.llm.common import BLANKS, let, lower_ascii
+from loglens.session import saved_table
 
 # Runs of one level that are merged into one run of the next.
 FANOUT = 4
@@ -41,12 +42,12 @@ class LineRuns:
         batch = keys.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
         for run in self.runs(self.common):
             batch = batch.join(run.select(*KEY), KEY, "left_anti")
-        batch = saved(batch.sortWithinPartitions(*KEY), "line-run-0")
+        batch = saved_table(batch.sortWithinPartitions(*KEY), "line-run-0")
         # Only keys of this batch can have become common with it.
         counted = [run.withColumn("new", F.lit(run is batch)) for run in (*self.runs(self.counts), batch)]
         total = reduce(DataFrame.unionByName, counted).groupBy(*KEY).agg(F.sum("n").alias("n"), F.bool_or("new").alias("new"))
         reached = total.filter((F.col("n") >= self.min_docs) & F.col("new")).drop("new")
-        self.put(self.common, saved(reached.sortWithinPartitions(*KEY), "common-run-0"))
+        self.put(self.common, saved_table(reached.sortWithinPartitions(*KEY), "common-run-0"))
         self.put(self.counts, batch)
 
     def runs(self, levels: dict[int, list[DataFrame]]) -> list[DataFrame]:
@@ -60,7 +61,7 @@ class LineRuns:
         merged = self.merged(levels.pop(level))
         if levels is self.counts:  # common keys have runs of their own by now
             merged = merged.filter(F.col("n") < self.min_docs)
-        self.put(levels, saved(merged.sortWithinPartitions(*KEY), f"line-run-{level + 1}"), level + 1)
+        self.put(levels, saved_table(merged.sortWithinPartitions(*KEY), f"line-run-{level + 1}"), level + 1)
 
     def merged(self, runs: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("n").alias("n"))
@@ -104,7 +105,7 @@ def drop_common_lines(
         F.struct("*").alias("doc"), F.col(f"`{text}`").alias("text"),
         F.xxhash64(f"`{key}`", f"`{text}`").alias("r1"), F.hash(f"`{text}`", f"`{key}`").alias("r2"),
     )
-    lines = saved(line_keys(named, "text", batches), "line-keys", "batch")
+    lines = saved_table(line_keys(named, "text", batches), "line-keys", "batch")
     runs = LineRuns(min_docs)
     for batch in range(batches):
         runs.add(lines.filter(F.col("batch") == batch).select("r1", "r2", *KEY).distinct())

@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import let, saved, spaced_words, words
+from loglens.llm.common import let, spaced_words, words
+from loglens.session import saved_table
 
 # Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -130,12 +131,12 @@ def mix_sources(
         F.when(F.col(f"`{source}`").isNull(), "").otherwise(F.concat(F.lit("="), f"`{source}`")).alias("source_tag"),
         F.xxhash64(F.lit(seed), f"`{key}`").alias("order"),
     )
-    counted = saved(sized.select("source_tag", "size", "order"), "document-sizes")
+    counted = saved_table(sized.select("source_tag", "size", "order"), "document-sizes")
     n_rows = counted.count()
     # As many groups of documents as documents in a group: both stay small.
     groups = max(1, ceil(n_rows**0.5))
     group = F.pmod("order", F.lit(groups)).alias("group")
-    sums = saved(counted.groupBy("source_tag", group).agg(F.sum("size").alias("words")), "group-sizes")
+    sums = saved_table(counted.groupBy("source_tag", group).agg(F.sum("size").alias("words")), "group-sizes")
     totals = sums.groupBy("source_tag").agg(F.sum("words")).collect()
     ordered = sorted((tuple(row) for row in totals), key=lambda row: (row[0] == "", row[0]))
     plan = docs.sparkSession.createDataFrame(plan_sources(ordered, share, shards, block_words, seed), PLAN)

@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.common import join_spread, saved
+from loglens.operators.joins import join_spread
+from loglens.session import saved_table
 
 # Turns that lie side by side in one row.
 BLOCK = 8
@@ -147,10 +148,10 @@ def prefix_trie(
     role and text, nulls first; a null role or text is an empty one.  Repeated
     rows are turns of their own.  Without any conversation there is no node.
     """
-    blocks = saved(turn_blocks(placed_turns(turns, key, turn, role, text)), "turn-blocks")
-    nodes = saved(roll_up(blocks, "min(conv) AS conv", n_convs="1"), "trie-nodes")
+    blocks = saved_table(turn_blocks(placed_turns(turns, key, turn, role, text)), "turn-blocks")
+    nodes = saved_table(roll_up(blocks, "min(conv) AS conv", n_convs="1"), "trie-nodes")
     children = nodes.groupBy(F.col("up_a").alias("a"), F.col("up_b").alias("b")).agg(F.count(F.lit(1)).alias("n_children"))
-    nodes = saved(nodes.join(children, NODE, "left").fillna(0, ["n_children"]), "trie-nodes")
+    nodes = saved_table(nodes.join(children, NODE, "left").fillna(0, ["n_children"]), "trie-nodes")
 
     # What each conversation owns: the part of its turns below its first own node.
     top = F.min_by(F.struct("up_a", "up_b"), "depth")
@@ -158,9 +159,9 @@ def prefix_trie(
         F.min("depth").alias("top"), top.alias("top_up"), F.min("bytes_before").alias("shared_bytes"), F.count_if(F.col("n_children") == 0).alias("leaf"))
     parents = nodes.select(F.col("a").alias("up_a"), F.col("b").alias("up_b"), F.col("conv").alias("parent"))
     branched = join_spread(owned.select("conv", "top", "shared_bytes", "leaf", "top_up.*"), parents, ["up_a", "up_b"], "conv")
-    owned = saved(branched.drop("up_a", "up_b"), "trie-owners")
+    owned = saved_table(branched.drop("up_a", "up_b"), "trie-owners")
     whole = blocks.filter("last").select("conv", "conv_bytes")
-    shares = saved(whole.join(owned, "conv", "left").select(
+    shares = saved_table(whole.join(owned, "conv", "left").select(
         "conv", F.coalesce("shared_bytes", "conv_bytes").alias("shared"), F.coalesce("leaf", F.lit(0)).alias("leaf")), "trie-shares")
     below = roll_up(blocks.join(shares, "conv"), "min(conv) AS conv", all_shared="shared", n_leaves="leaf")
 
@@ -170,7 +171,7 @@ def prefix_trie(
         silent = named.join(shares, "conv", "left_anti")
     ends = blocks.filter("last").select("conv", *(path_digest(lane).alias(lane) for lane in NODE))
     root = F.lit(0).cast("long")
-    ended = saved(hash_id_lists(ends.unionByName(silent.select("conv", root.alias("a"), root.alias("b")))), "trie-ends")
+    ended = saved_table(hash_id_lists(ends.unionByName(silent.select("conv", root.alias("a"), root.alias("b")))), "trie-ends")
 
     everyone = shares.unionByName(silent.select("conv", root.alias("shared"), root.alias("leaf")))
     total = everyone.agg(F.min("conv").alias("conv"), F.count("conv").alias("n_convs"), F.sum("shared").alias("saved_tokens"), F.sum("leaf").alias("n_leaves"))

@@ -18,7 +18,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import BLANKS, let, saved, words
+from loglens.llm.common import BLANKS, let, words
+from loglens.session import saved_table
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -131,7 +132,7 @@ def learn_rules(labelled: DataFrame, poor: str = "poor") -> list[Rule]:
     tried = {name: sorted({*(found[name] or []), *(found[f"poor_{name}"] or [])}) for name in RATIOS}
     # Per ratio, how many thresholds lie below the value: one small number instead of a comparison each.
     place = lambda name: F.size(F.filter(F.array(*map(F.lit, tried[name])), lambda cut: F.expr(RATIOS[name]) > cut)) if tried[name] else F.lit(0)
-    placed = saved(labelled.select(
+    placed = saved_table(labelled.select(
         "*", F.array(*(F.struct(F.lit(n).alias("ratio"), place(n).alias("place")) for n in RATIOS)).alias("places"),
         F.pmod(F.xxhash64(*labelled.columns), F.lit(PARTS)).alias("part")), "labelled-statistics")
     rules: list[Rule] = []
@@ -206,7 +207,7 @@ def judge_documents(
     rejects a document.  Without labels no rule is learned and all of them are
     kept.  Every row comes back; null texts count as empty.
     """
-    stats = saved(text_statistics(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))), "text-statistics")
+    stats = saved_table(text_statistics(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))), "text-statistics")
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed)
     known = labels.filter(F.col(quality).isNotNull()).select(F.col(key).alias("key"), (F.col(quality) == 0).alias("poor"))

@@ -27,7 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.common import map_texts, saved
+from loglens.llm.common import map_texts
+from loglens.session import saved_table
 
 # Hash buckets of the features.
 BUCKETS = 10_000
@@ -149,7 +150,7 @@ def rank_highest(scored: DataFrame, share_percent: int, segment_rows: int = SEGM
     """
     order = [F.desc("score"), F.asc_nulls_first("key"), F.asc("n_features")]
     place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    runs = saved(scored.sortWithinPartitions(F.desc("eligible"), *order).withColumn("place", place), "sorted-runs")
+    runs = saved_table(scored.sortWithinPartitions(F.desc("eligible"), *order).withColumn("place", place), "sorted-runs")
     total = runs.filter("eligible").count()
     take = total * share_percent // 100
     unranked = F.lit(None).cast("long").alias("rank")
@@ -168,7 +169,7 @@ def rank_highest(scored: DataFrame, share_percent: int, segment_rows: int = SEGM
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment, pa.int64())], [*batch.schema.names, "segment"])
 
     rows = runs.filter("eligible").drop("place")
-    placed = saved(rows.mapInArrow(cut, rows.withColumn("segment", F.lit(0).cast("long")).schema), "sort-segments")
+    placed = saved_table(rows.mapInArrow(cut, rows.withColumn("segment", F.lit(0).cast("long")).schema), "sort-segments")
     sizes = {row["segment"]: row["count"] for row in placed.groupBy("segment").count().collect()}
     before = dict(zip(range(segments), accumulate((sizes.get(k, 0) for k in range(segments)), initial=0)))
     drawn = [(k, n) for k, n in before.items() if n < take]

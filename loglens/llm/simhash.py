@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import map_texts, saved
+from loglens.llm.common import map_texts
+from loglens.operators.joins import join_spread
+from loglens.session import saved_table
 
 # Hash seed of a shingle; Spark's xxhash64 uses the same.
 SEED = 42
@@ -171,15 +173,16 @@ def link_groups(links: DataFrame) -> DataFrame:
     """``(node, root)``: for every node of the links, the smallest node it is connected to.
 
     Each round a node takes the smallest root among its neighbours, and then
-    that root's own root, which halves the remaining way.
+    that root's own root, which halves the remaining way.  Most nodes of a giant
+    group soon share one root, so joins on it are spread over many tasks.
     """
-    both = saved(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    roots = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
+    both = saved_table(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
+    roots = saved_table(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("root")), "roots")
     for _ in range(MAX_ROUNDS):
-        near = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
+        near = join_spread(both.withColumnRenamed("b", "node"), roots, ["node"], "a").groupBy("a").agg(F.min("root").alias("near"))
         next_roots = roots.join(near, F.col("node") == F.col("a")).select("node", F.least("root", "near").alias("via"), F.col("root").alias("old"))
         jump = roots.select(F.col("node").alias("via"), F.col("root").alias("far"))
-        moved = saved(next_roots.join(jump, "via").select("node", F.least("via", "far").alias("root"), "old"), "roots")
+        moved = saved_table(join_spread(next_roots, jump, ["via"], "node").select("node", F.least("via", "far").alias("root"), "old"), "roots")
         roots = moved.select("node", "root")
         if moved.filter("root != old").isEmpty():
             return roots
@@ -197,12 +200,12 @@ def near_duplicates(
     their group, or null if it has none.  Texts without words share
     fingerprint 0 and so one group.  An empty table gives an empty result.
     """
-    prints = saved(fingerprints(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), shingle_words, "key"), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct-fingerprints")
+    prints = saved_table(fingerprints(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), shingle_words, "key"), "fingerprints")
+    distinct = saved_table(prints.groupBy("fingerprint").agg(F.min("key").alias("first")), "distinct-fingerprints")
     roots = link_groups(close_links(distinct, distinct.count(), max_bits))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    named = join_spread(rooted, smallest, ["root"], "fingerprint").select("fingerprint", "component_id")
     # Thousands of exact copies share a fingerprint, so both sides carry a salt.
     salts = 16
     spread = named.withColumn("salt", F.explode(F.array(*map(F.lit, range(salts)))))
@@ -216,7 +219,7 @@ def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, key:
     Of rows that share this key one is kept; a row without a key is kept if
     its whole group has none.
     """
-    numbered = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    numbered = saved_table(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
     name = F.struct(F.col(f"doc.`{key}`").isNull().alias("unnamed"), F.col(f"doc.`{key}`").alias("key"), "row")
     found = near_duplicates(numbered.select(name.alias("name"), F.col(f"doc.`{text}`").alias("text")), shingle_words, max_bits, "name")
     kept = found.filter(F.col("name.row") == F.col("component_id.row")).select("name.row")
