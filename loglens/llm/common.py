@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +41,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def field_of(docs: DataFrame, key: str, column: str) -> str | None:
+    """Name of the field of ``key`` that ``column`` means, or None if it is a column of its own."""
+    return column.removeprefix(f"{key}.") if column not in docs.columns and column.startswith(f"{key}.") else None
+
+
 def map_texts(
     docs: DataFrame,
     columns: list[str],
@@ -50,8 +56,10 @@ def map_texts(
 
     Only ``columns`` travel to Python.  The first one (the key) is returned as
     it came, followed by ``fields``, whose values the function gives as a dict
-    of arrays in the order of the batch.
+    of arrays in the order of the batch.  If the key is a struct, ``key.field``
+    names a column inside it, which then travels only once.
     """
+    inner = [field_of(docs, columns[0], c) for c in columns]
     kinds = [T.StructField(k, v if isinstance(v, T.DataType) else T._parse_datatype_string(v)) for k, v in fields.items()]
     schema = T.StructType([T.StructField("key", docs.schema[columns[0]].dataType), *kinds])
 
@@ -59,9 +67,11 @@ def map_texts(
         each = make()
         for batch in batches:
             if batch.num_rows:
-                got = each(batch)
+                beside = iter(batch.columns)
+                whole = [next(beside) if field is None else pc.struct_field(batch.column(0), field) for field in inner]
+                got = each(pa.RecordBatch.from_arrays(whole, [f"c{k}" for k in range(len(whole))]))
                 yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(got[k]) for k in fields)], ["key", *fields])
 
-    chosen = docs.select(*(F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns)))
+    chosen = docs.select(*(F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns) if inner[k] is None))
     return chosen.mapInArrow(run, schema).withColumnRenamed("key", columns[0])
 

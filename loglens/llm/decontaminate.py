@@ -8,7 +8,6 @@ each hit against the window it stands for, so the result is exact.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from itertools import count
 from typing import NamedTuple
@@ -19,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.common import map_texts
+from loglens.llm.common import field_of, map_texts
 from loglens.session import saved_table
 
 # Benchmark text sent to the tasks at once, in bytes.  A larger benchmark is
@@ -138,15 +137,11 @@ def same_windows(ids: np.ndarray, starts: np.ndarray, others: np.ndarray, places
     return same
 
 
-# The windows a Python worker built last; its next tasks search for the same ones.
-BUILT: dict[str, WindowSet] = {}
-
-
-def built_windows(name: str, items: Broadcast, window: int) -> WindowSet:
-    if name not in BUILT:
-        BUILT.clear()
-        BUILT[name] = WindowSet(items.value, window)
-    return BUILT[name]
+def built_windows(items: Broadcast, window: int) -> WindowSet:
+    """The windows of a block, built once per Python worker and forgotten together with the broadcast."""
+    if not hasattr(items, "windows"):
+        items.windows = WindowSet(items.value, window)
+    return items.windows
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
@@ -176,14 +171,18 @@ def find_leaks(
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // block_bytes + 1
     none = [F.array().cast(FIELDS[c]).alias(c) for c in ("spans", "items")]
-    found = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), *none)
+    field = field_of(docs, key, text)
+    beside = [F.col(f"`{text}`").alias("text")] if field is None else []
+    source = "text" if field is None else f"key.{field}"
+    found = docs.select(F.col(f"`{key}`").alias("key"), *beside, *none)
     for k in range(blocks):
         block = items.filter(F.pmod(F.xxhash64("text", "item"), F.lit(blocks)) == k).collect()
         sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in block])
-        more, name = k < blocks - 1, uuid.uuid4().hex
-        found = map_texts(found, ["key", "text", "spans", "items"],
-                          lambda name=name, sent=sent, more=more: _searcher(built_windows(name, sent, window), more),
-                          **FIELDS, **({"text": "string"} if more else {}))
+        more = k < blocks - 1
+        keep_text = more and field is None
+        found = map_texts(found, ["key", source, "spans", "items"],
+                          lambda sent=sent, keep_text=keep_text: _searcher(built_windows(sent, window), keep_text),
+                          **FIELDS, **({"text": "string"} if keep_text else {}))
         found = saved_table(found, "leaks") if more else found
     return found.withColumnRenamed("key", key)
 
@@ -227,5 +226,5 @@ def drop_leaking(docs: DataFrame, items: DataFrame, window: int = 10, text: str
 
     Every row is judged by its own text, whatever its key.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.col(f"`{text}`").alias("text"))
-    return find_leaks(rows, items, window, "doc").filter(F.size("spans") == 0).select("doc.*")
+    rows = docs.select(F.struct("*").alias("doc"))
+    return find_leaks(rows, items, window, "doc", f"doc.{text}").filter(F.size("spans") == 0).select("doc.*")
