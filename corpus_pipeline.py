@@ -27,8 +27,8 @@ from loglens.tables import TableFolder
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of no known language; name the language where it is missing."""
     # The whole row is the key, so rows without an id, or with a repeated one, keep their own decision.
-    rows = docs.select(F.struct("*").alias("doc"), "text")
-    found = languages.identify_languages(rows, languages.fit_languages(docs), key="doc").filter(~F.col("rejected"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    found = languages.identify_languages(rows, languages.fit_languages(docs), "doc", "doc.text").filter(~F.col("rejected"))
     return found.select(*(F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
