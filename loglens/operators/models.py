@@ -97,25 +97,40 @@ def device_features(kept: DataFrame) -> DataFrame:
         F.coalesce(strict_int("status", "int"), F.lit(-1)).alias("status"),
         F.coalesce(strict_int("time", "bigint"), F.lit(-1).cast("bigint")).alias("timestamp_ms"),
     )
-    per = rows.groupBy("mid").agg(
-        F.count(F.lit(1)).alias("hits"),
+    # Agents are parsed once for each device that has them, not once per line,
+    # and only the values that must be told apart are repeated for counting.
+    hour = F.when(F.col("timestamp_ms") >= 0, event_hour())
+    line_shares = {
+        "no_referer_share": F.col("http_referer").isin("", "-"),
+        "anonymous_share": F.col("user_id") == "0",
+        "error_share": F.col("status") != 200,
+    }
+    by_agent = rows.withColumn("hour", hour).groupBy("mid", "user_agent").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours"),
+        *(F.count_if(share).alias(name) for name, share in line_shares.items()),
+        *(F.count(share).alias(f"{name}_of") for name, share in line_shares.items()),
+    )
+    no_browser = browser_struct("user_agent").getField("browser_type").isNull()
+    known_agent = F.when(F.col("user_agent").isNotNull(), F.col("n"))
+    per = by_agent.groupBy("mid").agg(
+        F.sum("n").alias("hits"),
+        *(F.try_divide(F.sum(name), F.sum(f"{name}_of")).alias(name) for name in line_shares),
+        F.coalesce(F.bit_count(F.bit_or("hours")), F.lit(0)).alias("hours"),
+        (F.sum(F.when(no_browser, F.col("n")).otherwise(0)) / F.sum("n")).alias("no_browser_share"),
+        F.count("user_agent").alias("agents"),
+        F.try_divide(F.sum(F.length("user_agent") * F.col("n")), F.sum(known_agent)).alias("agent_length"),
+        F.max(F.col("user_agent").rlike(AUTOMATED_AGENT_PATTERN).cast("double")).alias("automated_agent"),
+    )
+    distinct = rows.groupBy("mid").agg(
         F.count_distinct("log_date").alias("active_days"),
-        F.count_distinct("target").alias("targets"),
         F.count_distinct("http_referer").alias("referers"),
-        F.avg(F.col("http_referer").isin("", "-").cast("double")).alias("no_referer_share"),
-        F.avg((F.col("user_id") == "0").cast("double")).alias("anonymous_share"),
         F.count_distinct(F.when(F.col("user_id") != "0", F.col("user_id"))).alias("accounts"),
-        F.avg((F.col("status") != 200).cast("double")).alias("error_share"),
-        F.count_distinct(F.when(F.col("timestamp_ms") >= 0, event_hour())).alias("hours"),
-        F.avg(browser_struct("user_agent").getField("browser_type").isNull().cast("double")).alias("no_browser_share"),
-        F.count_distinct("user_agent").alias("agents"),
-        F.avg(F.length("user_agent")).alias("agent_length"),
-        F.max(F.col("user_agent").rlike(AUTOMATED_AGENT_PATTERN).cast("double")).alias("automated_agent"),
     )
-    top_target = rows.groupBy("mid", "target").agg(F.count(F.lit(1)).alias("n")).groupBy("mid").agg(
-        F.max("n").alias("top_target_hits")
+    by_target = rows.groupBy("mid", "target").agg(F.count(F.lit(1)).alias("n")).groupBy("mid").agg(
+        F.count("target").alias("targets"), F.max("n").alias("top_target_hits")
     )
-    feats = per.join(top_target, "mid")
+    feats = per.join(distinct, "mid").join(by_target, "mid")
     return feats.select(
         "mid",
         F.log1p("hits").alias("log_hits"),

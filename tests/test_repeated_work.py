@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from loglens.operators import cleaning
+from loglens.operators.models import device_features
 from loglens.operators.traffic import event_date
 
 LINES = "path string, line_no long, line string"
@@ -23,3 +24,14 @@ def test_a_line_is_split_once_however_often_its_fields_are_read(spark):
     dated = cleaning.coerce_numeric_fields(kept).select(event_date().alias("day")).filter("day IS NOT NULL")
     assert _plan(dated).count("split(") == 1
     assert dated.count() == 1
+
+
+def test_agents_of_devices_are_not_repeated_for_counting(spark):
+    lines = [_line(1, 2), _line(2, 4, "Mozilla", "/b"), _line(2, 6, "Mozilla", "/b"), _line(1, 1)]
+    features = device_features(cleaning.kept_access_lines(spark.createDataFrame(lines, LINES)))
+    repeated = [row for row in _plan(features).split("\n") if "Expand" in row]
+    assert repeated and not any("user_agent" in row for row in repeated)
+    one = features.filter("mid = 'm0'").first()
+    assert (one.active_days, one.targets, one.referers, one.accounts, one.hours, one.agents) == (2, 2, 1, 0, 1, 2)
+    assert (one.hits_per_day, one.target_share, one.agent_length, one.automated_agent) == (1.5, 2 / 3, 20 / 3, 1)
+    assert (one.no_referer_share, one.anonymous_share, one.error_share) == (1, 1, 0)
