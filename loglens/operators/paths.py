@@ -23,8 +23,10 @@ def frequent_page_paths(clean: DataFrame, k: int = 1000, gap_ms: int = VISIT_GAP
     length up to the longest frequent path, each over the places where the
     last one found something.
     """
-    page = F.substring_index("http_request", "?", 1)
-    lines = saved_table(visit_lines(clean, gap_ms).select("visit", "place", page.alias("page")), "visit-pages")
+    pages = clean.withColumn("http_request", F.substring_index("http_request", "?", 1))
+    # The digests are what takes most room in the tables below: bytes take half that of their digits.
+    visit = F.unhex("visit").alias("visit")
+    lines = saved_table(visit_lines(pages, gap_ms).select(visit, "place", F.col("http_request").alias("page")), "visit-pages")
     enough = max(2, -(-lines.filter("place = 1").count() // k))
 
     def frequent(places: DataFrame, *key: str) -> DataFrame:

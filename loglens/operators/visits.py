@@ -44,9 +44,10 @@ def visit_lines(clean: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     many tasks.
     """
     lines = _timed_lines(clean, gap_ms)
-    slots = _numbered_slots(lines, gap_ms).select(*VISITOR, "slot", "visit", "before")
-    first = slots.groupBy(*VISITOR, "visit").agg(F.min("before").alias("first"))
-    starts = slots.join(first, [*VISITOR, "visit"]).select(*VISITOR, "slot", "visit", (F.col("before") - F.col("first")).alias("before"))
+    # Lines before a slot only grow, so the last slot that began a visit has the most so far.
+    so_far = Window.partitionBy(*VISITOR).orderBy("slot")
+    first = F.coalesce(F.max(F.when(F.col("begins") == 1, F.col("before"))).over(so_far), F.lit(0))
+    starts = _numbered_slots(lines, gap_ms).select(*VISITOR, "slot", "visit", (F.col("before") - first).alias("before"))
     in_slot = F.row_number().over(Window.partitionBy(*VISITOR, "slot").orderBy("timestamp_ms", "path", "line_no"))
     placed = lines.select(*VISITOR, "slot", "http_request", in_slot.alias("n")).join(starts, [*VISITOR, "slot"])
     name = F.md5(F.concat_ws("\t", *VISITOR, F.col("visit").cast("string")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from loglens.operators import cleaning
 from loglens.operators.models import device_features
 from loglens.operators.traffic import event_date
+from loglens.operators.visits import visit_lines
 
 LINES = "path string, line_no long, line string"
 
@@ -35,3 +36,11 @@ def test_agents_of_devices_are_not_repeated_for_counting(spark):
     assert (one.active_days, one.targets, one.referers, one.accounts, one.hours, one.agents) == (2, 2, 1, 0, 1, 2)
     assert (one.hits_per_day, one.target_share, one.agent_length, one.automated_agent) == (1.5, 2 / 3, 20 / 3, 1)
     assert (one.no_referer_share, one.anonymous_share, one.error_share) == (1, 1, 0)
+
+
+def test_visits_are_numbered_in_one_pass_over_their_slots(spark):
+    rows = [("p", n, "m", "0", "/a", "-", at) for n, at in enumerate([0, 5, 50, 55, 58, 200])]
+    log = spark.createDataFrame(rows, "path string, line_no int, mid string, user_id string, http_request string, http_referer string, timestamp_ms long")
+    placed = visit_lines(log, 10)
+    assert _plan(placed).count("Join Inner") == 1
+    assert sorted(row.place for row in placed.collect()) == [1, 1, 1, 2, 2, 3]
