@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from loglens import storage
 from loglens.functions.text import path_day
 from loglens.operators import cleaning
+from loglens.operators.joins import DEFAULT_BROADCAST_ROWS
 from loglens.session import checkpoint_root
 from loglens.sources.geo import geo_table
 from loglens.sources.lines import expand_inputs, read_lines
@@ -87,11 +88,14 @@ def backfill_clean(
         if (first_day is None or day >= first_day) and (last_day is None or day <= last_day) and day.isoformat() not in done
     ]
 
+    # Each day's job sends the location table anew, so the days share the limit on what is sent.
+    geo_rows = DEFAULT_BROADCAST_ROWS // max(1, len(todo))
+
     def clean_day(day: dt.date) -> dt.date:
         key = day.isoformat()
         folder = f"attempt-{uuid.uuid4().hex[:12]}"
         day_lines = lines.filter(F.col("path").between(*by_day[day]) & (path_day("path") == day))
-        clean = cleaning.clean_records(cleaning.kept_access_lines(day_lines, strict_day=True), geo)
+        clean = cleaning.clean_records(cleaning.kept_access_lines(day_lines, strict_day=True), geo, max_broadcast_rows=geo_rows)
         clean.write.parquet(os.path.join(output, DAYS, key, folder))
         storage.write_marker(spark, os.path.join(output, DONE, key), folder)
         return day

@@ -6,6 +6,7 @@ from loglens.operators import cleaning
 from loglens.operators.models import device_features
 from loglens.operators.traffic import event_date
 from loglens.operators.visits import visit_lines
+from loglens.plans import backfill
 
 LINES = "path string, line_no long, line string"
 
@@ -44,3 +45,20 @@ def test_visits_are_numbered_in_one_pass_over_their_slots(spark):
     placed = visit_lines(log, 10)
     assert _plan(placed).count("Join Inner") == 1
     assert sorted(row.place for row in placed.collect()) == [1, 1, 1, 2, 2, 3]
+
+
+def test_days_share_the_limit_on_what_is_sent(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([_line(day, n) for day in (1, 2, 3) for n in (1, 2)], LINES).write.parquet(str(tmp_path / "logs"))
+    places = [("/data/geo/base/a.data", n, f"10.0.0.{n}\tP\tC{n}") for n in (1, 2)]
+    spark.createDataFrame(places, LINES).write.parquet(str(tmp_path / "geo"))
+    joined, join = [], cleaning.enrich_geo
+
+    def noted(*args, **options):
+        joined.append(join(*args, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(cleaning, "enrich_geo", noted)
+    monkeypatch.setattr(backfill, "DEFAULT_BROADCAST_ROWS", 5)
+    clean = backfill.backfill_clean(spark, str(tmp_path / "logs"), str(tmp_path / "geo"), str(tmp_path / "out"))
+    assert sorted(row.city for row in clean.collect()) == ["C1"] * 3 + ["C2"] * 3
+    assert len(joined) == 3 and not any("broadcast" in _plan(df) for df in joined)
